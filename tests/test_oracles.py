@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelmart.plans import extract, extract_sql, marts, marts_sql
+from reelmart.plans import extract, extract_sql, marts, marts_sql, reports, reports_sql
 from tests.compare import assert_same
 
 CASES = [
@@ -31,3 +31,25 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, job, sql, scale):
     sf_dir = f"{data_root}/{scale}"
     assert_same(job(spark, sf_dir), sql, sf_dir)
+
+
+REPORT_CASES = [
+    (reports.report_producer_history, reports_sql.REPORT_PRODUCER_HISTORY),
+    (reports.report_long_history_producers, reports_sql.REPORT_LONG_HISTORY_PRODUCERS),
+    (reports.report_long_history_directors, reports_sql.REPORT_LONG_HISTORY_DIRECTORS),
+    (reports.report_genre_volume, reports_sql.REPORT_GENRE_VOLUME),
+    (reports.report_star_view, reports_sql.REPORT_STAR_VIEW),
+    (reports.producer_rankings, reports_sql.PRODUCER_RANKINGS),
+    (reports.director_rankings, reports_sql.DIRECTOR_RANKINGS),
+    (reports.genre_profit, reports_sql.GENRE_PROFIT),
+    (reports.yearly_producer_totals, reports_sql.YEARLY_PRODUCER_TOTALS),
+    (reports.producer_director_pairs, reports_sql.PRODUCER_DIRECTOR_PAIRS),
+    (reports.unmatched_fact_keys, reports_sql.UNMATCHED_FACT_KEYS),
+]
+
+
+@pytest.mark.parametrize("job,sql", REPORT_CASES, ids=[c[0].__name__ for c in REPORT_CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reports_match_reference_sql(spark, data_root, job, sql, scale):
+    sf_dir = f"{data_root}/{scale}"
+    assert_same(job(spark, sf_dir), sql, sf_dir)
