@@ -58,7 +58,8 @@ def director_bridge_frame(raw: r.RawTables, run_date: dt.date) -> DataFrame:
     to a shuffle join (with skew splitting) otherwise.
     """
     counts = seed_director_counts(raw, run_date)
-    directed = person_directed(raw.day(r.PERSON_CREDITS, run_date)).distinct()
+    # Partitioned by title so that the fact's join on the title reuses it.
+    directed = person_directed(raw.day(r.PERSON_CREDITS, run_date)).repartition("movie_id").distinct()
     scoped = directed.join(counts, "director_id", "inner")
     return (scoped
             .select("movie_id", "director_id",

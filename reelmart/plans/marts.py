@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions import dates, literals
@@ -77,26 +77,24 @@ def fact_from(details: DataFrame, bridge: DataFrame, dedupe_bridge: bool = False
     row per decoded company (titles whose list is null, empty or undecodable
     drop out), then a left join to the bridge gives producer x director rows
     (no director: one row with a null director).  The divisor of a title is
-    companies x max(1, bridge rows), computed from two partial aggregations
-    rather than a window, so a title with very many rows is never gathered
-    into a single task.  The detail rows are hash-partitioned by id once;
-    deduplication, the company count and the bridge join all reuse it.
+    its number of rows.
+
+    Plan shape: detail rows are hash-partitioned by id once; deduplication,
+    the company explode, the bridge join and the per-title row count all
+    reuse that partitioning, so the only other shuffle is the bridge's.  A
+    title's rows are its companies times its bridge rows, so the per-title
+    window stays small however skewed producers or directors are.
     """
     records = details.select(*r.DETAIL_FIELDS).repartition("id").distinct()
     by_company = (records
                   .select(*[c for c in r.DETAIL_FIELDS if c != "production_companies"],
                           F.explode(literals.companies(F.col("production_companies"))).alias("c"))
                   .withColumn("producer_id", F.col("c.id")).drop("c"))
+    bridge = bridge.select("movie_id", "director_id")
     if dedupe_bridge:
         bridge = bridge.distinct()
-    bridge = bridge.select("movie_id", "director_id")
-    companies_per_title = by_company.groupBy("id").agg(F.count(F.lit(1)).alias("companies"))
-    directors_per_title = bridge.groupBy(F.col("movie_id").alias("id")).agg(
-        F.count(F.lit(1)).alias("directors"))
-    parts = (companies_per_title.join(directors_per_title, "id", "left")
-             .select("id", (F.col("companies") * F.coalesce("directors", F.lit(1))).alias("parts")))
-    rows = (by_company.join(bridge, by_company["id"] == bridge["movie_id"], "left")
-            .drop("movie_id").join(parts, "id", "inner"))
+    rows = (by_company.join(bridge, by_company["id"] == bridge["movie_id"], "left").drop("movie_id")
+            .withColumn("parts", F.count(F.lit(1)).over(Window.partitionBy("id"))))
     budget = rounded_share("budget", "parts")
     revenue = rounded_share("revenue", "parts")
     return rows.select(

@@ -43,6 +43,42 @@ RAW_TABLES = [
     PERSON_CREDITS, COMPANY_RESULTS, GENRE_LIST, GENRE_TOTALS,
 ]
 
+_LISTING_DDL = (
+    "id BIGINT, ingest_date DATE, page INT, genre_ids ARRAY<BIGINT>, original_language STRING, "
+    "original_title STRING, popularity DOUBLE, release_date STRING, title STRING, "
+    "vote_average DOUBLE, vote_count BIGINT, adult BOOLEAN, video BOOLEAN, overview STRING, "
+    "poster_path STRING, backdrop_path STRING, fetched_at TIMESTAMP")
+
+# Declared schemas of the landed tables: reads bind columns by name, skip
+# schema inference and ignore fields a newer landing may add.
+SCHEMAS = {
+    NOW_PLAYING: _LISTING_DDL,
+    UPCOMING: _LISTING_DDL,
+    MOVIE_DETAILS: (
+        "id BIGINT, ingest_date DATE, budget BIGINT, genres STRING, original_title STRING, "
+        "production_companies STRING, production_countries STRING, release_date STRING, "
+        "revenue BIGINT, title STRING, fetched_at TIMESTAMP"),
+    MOVIE_CREDITS: (
+        "id BIGINT, ingest_date DATE, crew ARRAY<STRUCT<id: BIGINT, name: STRING, "
+        "department: STRING, job: STRING>>, fetched_at TIMESTAMP"),
+    PERSON_DETAILS: (
+        "id BIGINT, ingest_date DATE, adult BOOLEAN, also_known_as ARRAY<STRING>, biography STRING, "
+        "birthday STRING, deathday STRING, gender BIGINT, homepage STRING, imdb_id STRING, "
+        "known_for_department STRING, name STRING, place_of_birth STRING, popularity DOUBLE, "
+        "profile_path STRING, fetched_at TIMESTAMP"),
+    PERSON_CREDITS: (
+        "id BIGINT, ingest_date DATE, crew ARRAY<STRUCT<id: BIGINT, title: STRING, "
+        "release_date: STRING, department: STRING, job: STRING>>, fetched_at TIMESTAMP"),
+    COMPANY_RESULTS: (
+        "producer_id BIGINT, ingest_date DATE, page INT, total_pages INT, total_results BIGINT, "
+        "position INT, id BIGINT, title STRING, original_language STRING, release_date STRING, "
+        "popularity DOUBLE, vote_count BIGINT, vote_average DOUBLE, genre_ids ARRAY<BIGINT>, "
+        "overview STRING, poster_path STRING, fetched_at TIMESTAMP"),
+    GENRE_LIST: "id BIGINT, name STRING, ingest_date DATE, fetched_at TIMESTAMP",
+    GENRE_TOTALS: (
+        "genre_id BIGINT, year INT, total_results BIGINT, ingest_date DATE, fetched_at TIMESTAMP"),
+}
+
 # Listing name as reported by the jobs, per source table.
 LISTING_NAMES = {NOW_PLAYING: "now_playing", UPCOMING: "upcoming"}
 
@@ -59,12 +95,19 @@ class RawTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The whole table (file listing and schema are read once per instance)."""
+        if name not in self._tables:
+            reader = self.spark.read
+            if name in SCHEMAS:
+                reader = reader.schema(SCHEMAS[name])
+            self._tables[name] = reader.parquet(self.path(name))
+        return self._tables[name]
 
     def day(self, name: str, run_date: dt.date) -> DataFrame:
         """Rows landed into one day partition (pushed to the scan)."""
