@@ -116,3 +116,15 @@ def company_name_conflicts(spark: SparkSession, raw_root: str) -> DataFrame:
              .where(F.size("names") >= 2))
     titles = elements.groupBy("company_id").agg(F.count_distinct("movie_id").alias("titles"))
     return names.join(titles, "company_id").select("company_id", "names", "titles")
+
+
+def undecodable_detail_lists(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per day and list column: detail rows whose list text does not decode, and distinct titles."""
+    raw = r.RawTables(spark, raw_root)
+    details = raw.table(r.MOVIE_DETAILS)
+    bad = None
+    for column in LIST_DECODERS:
+        part = quarantined_lists(details, column)
+        bad = part if bad is None else bad.unionByName(part)
+    return bad.groupBy("ingest_date", "column_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("titles"))

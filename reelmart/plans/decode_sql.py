@@ -43,3 +43,10 @@ names AS (
 SELECT n.company_id, n.names, (SELECT count(DISTINCT movie_id) FROM elements e
                                WHERE e.company_id = n.company_id) AS titles
 FROM names n"""
+
+UNDECODABLE_DETAIL_LISTS = " UNION ALL ".join(
+    f"SELECT ingest_date, '{column}' AS column_name, count(*) AS rows, count(DISTINCT id) AS titles "
+    f"FROM movie_details_raw WHERE {column} IS NOT NULL AND {decode(column, structure)} IS NULL "
+    f"GROUP BY ingest_date"
+    for column, structure in [("genres", GENRE_JSON), ("production_companies", COMPANY_JSON),
+                              ("production_countries", COUNTRY_JSON)])

@@ -189,3 +189,21 @@ def unmatched_fact_keys(spark: SparkSession, raw_root: str, run_date=None) -> Da
             F.count_distinct(F.when(missing, F.col(key))).alias("unmatched_keys"))
             .select(F.lit(name).alias("dimension"), "fact_rows", "unmatched_rows", "unmatched_keys"))
     return parts[0].unionByName(parts[1])
+
+
+def genre_count_gap(spark: SparkSession, raw_root: str, run_date=None) -> DataFrame:
+    """Per listed genre: the service's five-year total next to the titles counted from details.
+
+    The service counts a title once per year it matches, the catalogue
+    count once per title, and the catalogue only holds titles the pipeline
+    looked up; the gap shows how much of each genre the landed details cover.
+    """
+    raw = r.RawTables(spark, raw_root)
+    day = raw.run_date(run_date)
+    service = marts.genre_counts_frame(raw, day).withColumnRenamed("count", "service_count")
+    counted = report_genre_volume(spark, raw_root, day).withColumnRenamed("count", "catalogue_count")
+    return (service.join(counted, ["id", "name"], "full_outer")
+            .select("id", "name", F.coalesce("service_count", F.lit(0)).alias("service_count"),
+                    F.coalesce("catalogue_count", F.lit(0)).alias("catalogue_count"),
+                    (F.coalesce("service_count", F.lit(0)) - F.coalesce("catalogue_count", F.lit(0)))
+                    .alias("gap")))

@@ -1,6 +1,7 @@
 """DuckDB reference SQL for the reports in :mod:`reelmart.plans.reports`."""
 
 from reelmart.plans.duck import COMPANY_JSON, GENRE_JSON, RUN_DAY, decode, fact_ctes, strict_date
+from reelmart.plans.marts_sql import BUILD_GENRES
 
 
 def _history(key: str, years: int) -> str:
@@ -101,3 +102,9 @@ SELECT 'director', count(*),
        count(*) FILTER (WHERE director_id NOT IN (SELECT id FROM dirs)),
        count(DISTINCT director_id) FILTER (WHERE director_id NOT IN (SELECT id FROM dirs))
 FROM fact WHERE director_id IS NOT NULL"""
+
+GENRE_COUNT_GAP = f"""WITH service AS ({BUILD_GENRES}),
+counted AS ({REPORT_GENRE_VOLUME})
+SELECT coalesce(s.id, c.id) AS id, coalesce(s.name, c.name) AS name, coalesce(s.count, 0) AS service_count,
+       coalesce(c.count, 0) AS catalogue_count, coalesce(s.count, 0) - coalesce(c.count, 0) AS gap
+FROM service s FULL OUTER JOIN counted c ON s.id = c.id AND s.name = c.name"""

@@ -45,6 +45,7 @@ REPORT_CASES = [
     (reports.yearly_producer_totals, reports_sql.YEARLY_PRODUCER_TOTALS),
     (reports.producer_director_pairs, reports_sql.PRODUCER_DIRECTOR_PAIRS),
     (reports.unmatched_fact_keys, reports_sql.UNMATCHED_FACT_KEYS),
+    (reports.genre_count_gap, reports_sql.GENRE_COUNT_GAP),
 ]
 
 

@@ -12,6 +12,7 @@ CASES = [
     (decode.typed_movie_details, decode_sql.TYPED_MOVIE_DETAILS),
     (decode.typed_people, decode_sql.TYPED_PEOPLE),
     (decode.company_name_conflicts, decode_sql.COMPANY_NAME_CONFLICTS),
+    (decode.undecodable_detail_lists, decode_sql.UNDECODABLE_DETAIL_LISTS),
     (quality.release_date_quality, quality_sql.RELEASE_DATE_QUALITY),
     (quality.duplicate_rows_report, quality_sql.DUPLICATE_ROWS_REPORT),
     (quality.late_rows_report, quality_sql.LATE_ROWS_REPORT),
