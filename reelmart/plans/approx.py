@@ -30,7 +30,8 @@ def approx_genre_volume(spark: SparkSession, raw_root: str, run_date=None,
     y = as_of or day.year
     details = raw.day(r.MOVIE_DETAILS, day).select("id", "genres", "release_date")
     year = F.year(dates.strict_date(F.col("release_date")))
-    pairs = (details.where((year >= y - 4) & (year <= y))
+    pairs = (details.where((year >= y - 4) & (year <= y)).select("id", "genres")
+             .repartition("id").distinct()
              .select("id", F.explode(literals.genres(F.col("genres"))).alias("g"))
              .select(F.col("g.id").alias("genre_id"), "id").where(F.col("genre_id").isNotNull()))
     estimates = pairs.groupBy(F.col("genre_id").alias("id")).agg(
@@ -43,7 +44,8 @@ def approx_budget_quantiles(spark: SparkSession, raw_root: str, run_date=None) -
     """Approximate median and 90th percentile of known budgets per genre on the run day."""
     raw = r.RawTables(spark, raw_root)
     day = raw.run_date(run_date, r.MOVIE_DETAILS)
-    details = raw.day(r.MOVIE_DETAILS, day).where(F.col("budget") > 0).select("id", "budget", "genres")
+    details = (raw.day(r.MOVIE_DETAILS, day).where(F.col("budget") > 0).select("id", "budget", "genres")
+               .repartition("id").distinct())
     values = (details.select("id", "budget", F.explode(literals.genres(F.col("genres"))).alias("g"))
               .select(F.col("g.id").alias("genre_id"), "id", "budget")
               .where(F.col("genre_id").isNotNull()).distinct())

@@ -16,6 +16,16 @@ LIST_DECODERS = {
 }
 
 
+def distinct_texts(rows: DataFrame, keys: list[str], *texts: str) -> DataFrame:
+    """Distinct (keys, texts) rows, hash-partitioned by ``keys``.
+
+    List text is decoded after this step: repeated landings are decoded
+    once, the decoding runs spread over the shuffle partitions, and any later
+    deduplication that includes ``keys`` reuses the partitioning.
+    """
+    return rows.select(*keys, *texts).repartition(*keys).distinct()
+
+
 def quarantined_lists(details: DataFrame, column: str) -> DataFrame:
     """Rows whose list text in ``column`` is present but does not decode."""
     decoded = LIST_DECODERS[column](F.col(column))
@@ -33,7 +43,8 @@ def write_quarantine(spark: SparkSession, rows: DataFrame, name: str) -> str:
 
 def company_elements(details: DataFrame) -> DataFrame:
     """(ingest_date, movie_id, company fields) for every decoded list element."""
-    elements = details.select("ingest_date", F.col("id").alias("movie_id"),
+    texts = distinct_texts(details, ["ingest_date", "id"], "production_companies")
+    elements = texts.select("ingest_date", F.col("id").alias("movie_id"),
                               F.explode(literals.companies(F.col("production_companies"))).alias("c"))
     return (elements.where(F.col("c").isNotNull())
             .select("ingest_date", "movie_id", F.col("c.id").alias("company_id"),
@@ -53,7 +64,8 @@ def movie_companies(spark: SparkSession, raw_root: str, quarantine: bool = True)
 def movie_genres(spark: SparkSession, raw_root: str) -> DataFrame:
     """One row per title, day and decoded genre."""
     raw = r.RawTables(spark, raw_root)
-    rows = raw.table(r.MOVIE_DETAILS).select(
+    texts = distinct_texts(raw.table(r.MOVIE_DETAILS), ["ingest_date", "id"], "genres")
+    rows = texts.select(
         "ingest_date", F.col("id").alias("movie_id"), F.explode(literals.genres(F.col("genres"))).alias("g"))
     return (rows.where(F.col("g").isNotNull())
             .select("ingest_date", "movie_id", F.col("g.id").alias("genre_id"),
@@ -63,7 +75,8 @@ def movie_genres(spark: SparkSession, raw_root: str) -> DataFrame:
 def movie_countries(spark: SparkSession, raw_root: str) -> DataFrame:
     """One row per title, day and decoded production country."""
     raw = r.RawTables(spark, raw_root)
-    rows = raw.table(r.MOVIE_DETAILS).select(
+    texts = distinct_texts(raw.table(r.MOVIE_DETAILS), ["ingest_date", "id"], "production_countries")
+    rows = texts.select(
         "ingest_date", F.col("id").alias("movie_id"),
         F.explode(literals.countries(F.col("production_countries"))).alias("c"))
     return (rows.where(F.col("c").isNotNull())
@@ -72,7 +85,8 @@ def movie_countries(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def typed_details_frame(details: DataFrame) -> DataFrame:
-    records = details.select("ingest_date", *r.DETAIL_FIELDS).distinct()
+    records = distinct_texts(details, ["ingest_date", "id"],
+                             *[c for c in r.DETAIL_FIELDS if c != "id"])
     return records.select(
         "id", "ingest_date", "budget", "revenue", "title", "original_title",
         dates.strict_date(F.col("release_date")).alias("release_date"),

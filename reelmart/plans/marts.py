@@ -44,7 +44,8 @@ def movies_frame(raw: r.RawTables, run_date: dt.date, today: dt.date | None = No
 def producers_frame(raw: r.RawTables, run_date: dt.date) -> DataFrame:
     """Distinct (id, name) of companies credited on the run day's seed titles."""
     details = raw.day(r.MOVIE_DETAILS, run_date).select("id", "production_companies")
-    seeded = details.join(extract.seed_titles(raw, run_date), "id", "left_semi")
+    seeded = (details.join(extract.seed_titles(raw, run_date), "id", "left_semi")
+              .repartition("id").distinct())
     companies = seeded.select(F.explode(literals.companies(F.col("production_companies"))).alias("c"))
     return (companies.where(F.col("c.id").isNotNull())
             .select(F.col("c.id").alias("id"), F.col("c.name").alias("name")).distinct())

@@ -70,7 +70,8 @@ def genre_volume_pairs(raw: r.RawTables, run_date: dt.date, years: int = 5,
     y = as_of or run_date.year
     details = raw.day(r.MOVIE_DETAILS, run_date).select("id", "genres", "release_date")
     year = F.year(dates.strict_date(F.col("release_date")))
-    recent = details.where((year >= y - years + 1) & (year <= y))
+    recent = details.where((year >= y - years + 1) & (year <= y)).select("id", "genres")
+    recent = recent.repartition("id").distinct()
     return (recent.select("id", F.explode(literals.genres(F.col("genres"))).alias("g"))
             .select(F.col("g.id").alias("genre_id"), "id").where(F.col("genre_id").isNotNull())
             .distinct())
