@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions import dates
 from reelmart.sources import raw as r
+from reelmart.sources.storage import Warehouse, default_warehouse
 
 DIRECTOR_JOB = "Director"
 
@@ -109,10 +110,18 @@ def seed_director_ids(spark: SparkSession, raw_root: str, run_date=None) -> Data
     return seed_director_counts(raw, raw.run_date(run_date))
 
 
-def director_bridge(spark: SparkSession, raw_root: str, run_date=None) -> DataFrame:
-    """Every title the seed directors directed, once per seed title they direct."""
+def director_bridge(spark: SparkSession, raw_root: str, run_date=None,
+                    warehouse: Warehouse | None = None) -> DataFrame:
+    """Every title the seed directors directed, once per seed title they direct.
+
+    Writes the run day's ``movies_x_director_raw`` partition and returns it.
+    """
     raw = r.RawTables(spark, raw_root)
-    return director_bridge_frame(raw, raw.run_date(run_date))
+    day = raw.run_date(run_date)
+    wh = warehouse or default_warehouse(spark, raw_root)
+    wh.replace_day("movies_x_director_raw", director_bridge_frame(raw, day), day)
+    return (wh.raw("movies_x_director_raw").where(F.col("ingest_date") == F.lit(day))
+            .select("movie_id", "director_id"))
 
 
 def producer_history(spark: SparkSession, raw_root: str, run_date=None, years: int = 10) -> DataFrame:
@@ -127,10 +136,23 @@ def history_movie_ids(spark: SparkSession, raw_root: str, run_date=None) -> Data
     return history_ids_frame(raw, raw.run_date(run_date))
 
 
-def history_details_lookup(spark: SparkSession, raw_root: str, run_date=None) -> DataFrame:
-    """Whether each history title's details landed on the run day."""
+def history_details_lookup(spark: SparkSession, raw_root: str, run_date=None,
+                           warehouse: Warehouse | None = None) -> DataFrame:
+    """Whether each history title's details landed on the run day.
+
+    The found details go to the day's ``movies_details_raw`` partition and
+    the rejected ids to the day's ``rejected_history_ids`` partition, so the
+    two are reported apart.
+    """
     raw = r.RawTables(spark, raw_root)
-    return history_lookup_frame(raw, raw.run_date(run_date))
+    day = raw.run_date(run_date)
+    wh = warehouse or default_warehouse(spark, raw_root)
+    lookup = history_lookup_frame(raw, day)
+    found = (raw.day(r.MOVIE_DETAILS, day).select(*r.DETAIL_FIELDS)
+             .join(lookup.where("found").select(F.col("movie_id").alias("id")), "id", "left_semi"))
+    wh.replace_day("movies_details_raw", found, day)
+    wh.replace_day("rejected_history_ids", lookup.where(~F.col("found")).select("movie_id"), day)
+    return lookup
 
 
 def listing_first_pages(spark: SparkSession, raw_root: str, run_date=None,

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions import dates
+from reelmart.operators.ranking import top_k_per_group
 from reelmart.operators.versions import best_row, day_runs, nulls_last
 from reelmart.plans.extract import DIRECTOR_JOB
+from reelmart.session import job_dir
 from reelmart.sources import raw as r
 
 CURRENT_FIELDS = ["title", "original_language", "release_date", "popularity", "vote_average", "vote_count"]
@@ -184,10 +188,19 @@ def change_feed_frame(details: DataFrame) -> DataFrame:
     return pairs.select("ingest_date", "id", change.alias("change")).where(F.col("change").isNotNull())
 
 
-def details_change_feed(spark: SparkSession, raw_root: str) -> DataFrame:
-    """New, changed and vanished title records between consecutive days."""
+def details_change_feed(spark: SparkSession, raw_root: str, out_dir: str | None = None) -> DataFrame:
+    """New, changed and vanished title records between consecutive days.
+
+    The feed is written partitioned by ingest_date (a rerun replaces the days
+    it holds) and read back, so downstream merges can pick up one day.
+    """
     raw = r.RawTables(spark, raw_root)
-    return change_feed_frame(raw.table(r.MOVIE_DETAILS))
+    key = hashlib.sha1(raw.root.encode()).hexdigest()[:12]
+    out_dir = out_dir or job_dir(spark, "details_change_feed", key)
+    feed = change_feed_frame(raw.table(r.MOVIE_DETAILS))
+    (feed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("ingest_date").parquet(out_dir))
+    return spark.read.parquet(out_dir).select("ingest_date", "id", "change")
 
 
 VERSION_FIELDS = ["name", "also_known_as", "biography", "birthday", "deathday", "gender", "homepage",
@@ -224,3 +237,19 @@ def producer_catalogue_by_year(spark: SparkSession, raw_root: str) -> DataFrame:
     return (dated.where(F.col("release_year").isNotNull())
             .groupBy("producer_id", "release_year")
             .agg(F.count_distinct("id").alias("titles"), F.count_distinct("ingest_date").alias("days")))
+
+
+def listing_top_titles(spark: SparkSession, raw_root: str, k: int = 10) -> DataFrame:
+    """The ``k`` most popular titles of each listing on each day.
+
+    A title's popularity on a day is the largest value among its rows.  The
+    rank filter lets Spark keep only each group's best ``k`` rows per task
+    before the shuffle (a partial window group limit), so a large listing day
+    never has to meet in one task whole.
+    """
+    raw = r.RawTables(spark, raw_root)
+    best = (raw.listings().where(F.col("id").isNotNull() & F.col("popularity").isNotNull())
+            .groupBy("listing", "ingest_date", "id").agg(F.max("popularity").alias("popularity")))
+    return (top_k_per_group(best, k, ["listing", "ingest_date"],
+                            [F.col("popularity").desc(), F.col("id").asc()])
+            .select("listing", "ingest_date", F.col("rank").cast("int").alias("rank"), "id", "popularity"))

@@ -133,3 +133,16 @@ PRODUCER_CATALOGUE_BY_YEAR = f"""SELECT producer_id, CAST(year({strict_date('rel
 FROM company_results_raw
 WHERE page >= 1 AND page <= total_pages AND id IS NOT NULL AND {strict_date('release_date')} IS NOT NULL
 GROUP BY ALL"""
+
+LISTING_TOP_TITLES = """WITH best AS (
+  SELECT 'now_playing' AS listing, ingest_date, id, max(popularity) AS popularity FROM now_playing_raw
+  WHERE id IS NOT NULL AND popularity IS NOT NULL GROUP BY ingest_date, id
+  UNION ALL
+  SELECT 'upcoming', ingest_date, id, max(popularity) FROM upcoming_movies_raw
+  WHERE id IS NOT NULL AND popularity IS NOT NULL GROUP BY ingest_date, id),
+ranked AS (
+  SELECT listing, ingest_date,
+         CAST(row_number() OVER (PARTITION BY listing, ingest_date ORDER BY popularity DESC, id) AS INTEGER) AS rank,
+         id, popularity
+  FROM best)
+SELECT * FROM ranked WHERE rank <= 10"""

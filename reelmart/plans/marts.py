@@ -17,6 +17,7 @@ from reelmart.operators.allocation import rounded_share
 from reelmart.operators.merge import merge_with_flags
 from reelmart.plans import extract
 from reelmart.sources import raw as r
+from reelmart.sources.storage import Warehouse, default_warehouse
 
 FACT_COLUMNS = [
     "budget", "genres", "id", "original_title", "production_countries", "revenue",
@@ -124,36 +125,70 @@ def shares_by(fact: DataFrame, key: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- queries
+#
+# The query functions below build a table for the run day, store it the way
+# the warehouse keeps it (curated tables as a new committed version, raw
+# layers as a replaced day partition) and return what was stored.  Pass a
+# ``warehouse`` to choose where; the default lives under the shared folder.
 
 
-def build_movies(spark: SparkSession, raw_root: str, run_date=None, today=None) -> DataFrame:
-    """Merged title table of the run day with listing flags and audit dates."""
+def _stored(raw: r.RawTables, warehouse: Warehouse | None) -> Warehouse:
+    return warehouse or default_warehouse(raw.spark, raw.root)
+
+
+def build_movies(spark: SparkSession, raw_root: str, run_date=None, today=None,
+                 warehouse: Warehouse | None = None) -> DataFrame:
+    """Merged title table of the run day with listing flags and audit dates; replaces ``movies``."""
     raw = r.RawTables(spark, raw_root)
-    return movies_frame(raw, raw.run_date(run_date), r.as_date(today))
+    movies = movies_frame(raw, raw.run_date(run_date), r.as_date(today))
+    return spark.read.parquet(_stored(raw, warehouse).publish("movies", movies))
+
 
+def build_producers(spark: SparkSession, raw_root: str, run_date=None,
+                    warehouse: Warehouse | None = None) -> DataFrame:
+    """Producer dimension: companies credited on the run day's listed titles.
 
-def build_producers(spark: SparkSession, raw_root: str, run_date=None) -> DataFrame:
-    """Producer dimension: companies credited on the run day's listed titles."""
+    Writes the day's ``producers_details_raw`` partition and replaces
+    ``producers_details``.
+    """
     raw = r.RawTables(spark, raw_root)
-    return producers_frame(raw, raw.run_date(run_date))
+    day = raw.run_date(run_date)
+    wh = _stored(raw, warehouse)
+    wh.replace_day("producers_details_raw", producers_frame(raw, day), day)
+    day_rows = wh.raw("producers_details_raw").where(F.col("ingest_date") == F.lit(day)).select("id", "name")
+    return spark.read.parquet(wh.publish("producers_details", day_rows))
+
 
+def build_genres(spark: SparkSession, raw_root: str, run_date=None,
+                 warehouse: Warehouse | None = None) -> DataFrame:
+    """Genre dimension with five-year title totals.
 
-def build_genres(spark: SparkSession, raw_root: str, run_date=None) -> DataFrame:
-    """Genre dimension with five-year title totals."""
+    Writes the day's ``genres_with_counts_raw`` partition and replaces
+    ``genres_with_counts``.
+    """
     raw = r.RawTables(spark, raw_root)
-    return genre_counts_frame(raw, raw.run_date(run_date, r.GENRE_LIST))
+    day = raw.run_date(run_date, r.GENRE_LIST)
+    wh = _stored(raw, warehouse)
+    wh.replace_day("genres_with_counts_raw", genre_counts_frame(raw, day), day)
+    day_rows = (wh.raw("genres_with_counts_raw").where(F.col("ingest_date") == F.lit(day))
+                .select("id", "name", "count"))
+    return spark.read.parquet(wh.publish("genres_with_counts", day_rows))
 
 
-def build_directors(spark: SparkSession, raw_root: str, run_date=None, today=None) -> DataFrame:
-    """Director dimension: distinct person records of the run day."""
+def build_directors(spark: SparkSession, raw_root: str, run_date=None, today=None,
+                    warehouse: Warehouse | None = None) -> DataFrame:
+    """Director dimension: distinct person records of the run day; replaces ``director_details``."""
     raw = r.RawTables(spark, raw_root)
-    return directors_frame(raw, raw.run_date(run_date, r.PERSON_DETAILS), r.as_date(today))
+    people = directors_frame(raw, raw.run_date(run_date, r.PERSON_DETAILS), r.as_date(today))
+    return spark.read.parquet(_stored(raw, warehouse).publish("director_details", people))
 
 
-def build_fact(spark: SparkSession, raw_root: str, run_date=None) -> DataFrame:
-    """Fact table of the run day: amounts split over producer x director rows."""
+def build_fact(spark: SparkSession, raw_root: str, run_date=None,
+               warehouse: Warehouse | None = None) -> DataFrame:
+    """Fact table of the run day, amounts split over producer x director rows; replaces ``movies_details``."""
     raw = r.RawTables(spark, raw_root)
-    return fact_frame(raw, raw.run_date(run_date))
+    fact = fact_frame(raw, raw.run_date(run_date))
+    return spark.read.parquet(_stored(raw, warehouse).publish("movies_details", fact))
 
 
 def build_fact_distinct_bridge(spark: SparkSession, raw_root: str, run_date=None) -> DataFrame:

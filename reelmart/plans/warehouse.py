@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from reelmart.plans import extract, marts
 from reelmart.session import fresh_dir, job_dir
 from reelmart.sources import raw as r
-from reelmart.sources.storage import Warehouse, committed, row_counts
+from reelmart.sources.storage import Warehouse, committed, default_warehouse, row_counts
 
 # Raw tables of the warehouse, as the daily extraction writes them.
 RAW_LAYER = {
@@ -34,11 +34,6 @@ RAW_LAYER = {
 CURATED_LAYER = ["movies", "producers_details", "genres_with_counts", "director_details", "movies_details"]
 
 
-def default_warehouse(spark: SparkSession, raw_root: str) -> Warehouse:
-    key = hashlib.sha1(raw_root.rstrip("/").encode()).hexdigest()[:12]
-    return Warehouse(spark, job_dir(spark, "warehouse", key))
-
-
 def raw_day_frames(raw: r.RawTables, run_date: dt.date) -> dict[str, DataFrame]:
     """The seven raw partitions of one day, derived from the landed responses."""
     directors = extract.seed_director_counts(raw, run_date)

@@ -22,6 +22,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.session import job_dir
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -106,8 +108,10 @@ class Warehouse:
         return self.spark.read.parquet(self.raw_path(name))
 
     def raw_days(self, name: str) -> list[dt.date]:
-        """Day partitions present in a raw table (one value per day)."""
-        rows = self.spark.table(self.raw_table_name(name)).select("ingest_date").distinct().collect()
+        """Day partitions present in storage (one value per day), whichever session wrote them."""
+        if not list_dirs(self.spark, self.raw_path(name)):
+            return []
+        rows = self.raw(name).select("ingest_date").distinct().collect()
         return sorted(row[0] for row in rows)
 
     def expire_before(self, name: str, keep_from: dt.date) -> list[dt.date]:
@@ -146,6 +150,12 @@ class Warehouse:
         return self.spark.read.parquet(path)
 
 
+def default_warehouse(spark: SparkSession, raw_root: str) -> Warehouse:
+    """The warehouse kept for one raw folder under the session's shared folder."""
+    key = hashlib.sha1(raw_root.rstrip("/").encode()).hexdigest()[:12]
+    return Warehouse(spark, job_dir(spark, "warehouse", key))
+
+
 def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
     """One (table_name, row_count) row per frame, counted by Spark."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions import dates, literals
 from reelmart.plans import marts
-from reelmart.sources.raw import DETAIL_FIELDS, LISTING_FIELDS, SCHEMAS
+from reelmart.sources.raw import LISTING_FIELDS, SCHEMAS, RawTables
 
 DETAIL_DDL = ("budget BIGINT, genres STRING, id BIGINT, original_title STRING, production_companies STRING, "
               "production_countries STRING, release_date STRING, revenue BIGINT, title STRING")
@@ -183,7 +183,8 @@ def _formatted_plan(df) -> str:
 
 
 def test_fact_plan_prunes_and_stays_in_jvm(spark, sf_dir):
-    fact = marts.build_fact(spark, sf_dir)
+    raw = RawTables(spark, sf_dir)
+    fact = marts.fact_frame(raw, raw.latest_day())
     fact.write.format("noop").mode("overwrite").save()
     plan = _formatted_plan(fact)
     # The day filter reaches every raw scan and only needed columns are read.

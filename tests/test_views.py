@@ -30,6 +30,7 @@ CASES = [
     (history.details_change_feed, history_sql.DETAILS_CHANGE_FEED),
     (history.director_versions, history_sql.DIRECTOR_VERSIONS),
     (history.producer_catalogue_by_year, history_sql.PRODUCER_CATALOGUE_BY_YEAR),
+    (history.listing_top_titles, history_sql.LISTING_TOP_TITLES),
 ]
 
 

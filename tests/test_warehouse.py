@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.plans import extract, marts, warehouse, warehouse_sql
+from reelmart.plans import extract, history, marts, warehouse, warehouse_sql
 from reelmart.sources.storage import Warehouse
 from tests.compare import assert_same, spark_rows
 
@@ -93,3 +93,30 @@ def test_extract_raw_day_writes_seven_partitions(spark, sf_dir, scratch):
     assert counts["movies_x_director_raw"] == extract.director_bridge(spark, sf_dir).count()
     again = {r.table_name: r.row_count for r in warehouse.extract_raw_day(spark, sf_dir, warehouse=wh).collect()}
     assert again == counts
+
+
+def test_bridge_and_lookup_store_their_day_partitions(spark, sf_dir, scratch):
+    wh = Warehouse(spark, scratch)
+    bridge = spark_rows(extract.director_bridge(spark, sf_dir, warehouse=wh))
+    assert bridge == spark_rows(extract.director_bridge(spark, sf_dir, warehouse=wh))
+    lookup = extract.history_details_lookup(spark, sf_dir, warehouse=wh).collect()
+    rejected = {r.movie_id for r in wh.raw("rejected_history_ids").collect()}
+    found_details = {r.id for r in wh.raw("movies_details_raw").collect()}
+    assert rejected == {r.movie_id for r in lookup if not r.found}
+    assert found_details == {r.movie_id for r in lookup if r.found}
+    assert rejected and found_details
+
+
+def test_dimensions_are_replaced_not_appended(spark, sf_dir, scratch):
+    wh = Warehouse(spark, scratch)
+    first = spark_rows(marts.build_producers(spark, sf_dir, warehouse=wh))
+    second = spark_rows(marts.build_producers(spark, sf_dir, warehouse=wh))
+    assert first == second == spark_rows(wh.curated("producers_details"))
+    assert sum(first.values()) == wh.raw("producers_details_raw").count()
+
+
+def test_change_feed_is_stored_by_day(spark, sf_dir, scratch):
+    out = os.path.join(scratch, "feed")
+    feed = spark_rows(history.details_change_feed(spark, sf_dir, out_dir=out))
+    assert any(name.startswith("ingest_date=") for name in os.listdir(out))
+    assert spark_rows(history.details_change_feed(spark, sf_dir, out_dir=out)) == feed
