@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,19 +15,13 @@ def rounded_share(amount: str, parts: str) -> Column:
     return F.expr(f"CASE WHEN {amount} < 0 THEN -{magnitude} ELSE {magnitude} END")
 
 
-def equal_split(rows: DataFrame, key: str, measures: list[str],
-                part_counts: DataFrame | None = None, suffix: str = "_split") -> DataFrame:
-    """Add ``<measure>_split`` = measure divided equally over rows sharing ``key``.
+def equal_split(rows: DataFrame, key: str, measures: list[str], suffix: str = "_split") -> DataFrame:
+    """Add ``<measure><suffix>`` = the measure divided equally over the rows sharing ``key``.
 
-    The number of rows per key comes from ``part_counts`` (columns ``key`` and
-    ``parts``) when the caller can compute it from pre-aggregated inputs, else
-    from a grouped count of ``rows``.  Both are partial aggregations joined
-    back on the key, so a hot key never has to sit in one window partition.
+    The divisor is a window count over ``key``.  When ``rows`` comes out of a
+    join or aggregation on ``key`` the window reuses that partitioning and
+    adds no shuffle; it suits keys whose row groups are bounded (a title's
+    producer x director rows), not keys that may hold a large share of all rows.
     """
-    if part_counts is None:
-        part_counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("parts"))
-    joined = rows.join(part_counts, key, "inner")
-    return joined.select(
-        *[F.col(c) for c in rows.columns],
-        *[rounded_share(m, "parts").alias(m + suffix) for m in measures],
-    )
+    counted = rows.withColumn("_parts", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    return counted.select(*rows.columns, *[rounded_share(m, "_parts").alias(m + suffix) for m in measures])

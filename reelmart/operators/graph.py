@@ -14,37 +14,56 @@ from pyspark.sql import functions as F
 from reelmart.session import ensure_checkpoint_dir
 
 
-def bipartite_min_labels(edges: DataFrame, left: str, right: str,
-                         max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
-    """Connected components of a bipartite graph, labelled by their smallest left node.
-
-    ``edges`` holds (left, right) pairs.  Each round, right nodes take the
-    smallest label among their left neighbours and left nodes the smallest
-    among their right neighbours.  Labels are pre-aggregated per node with
-    ``min`` before every shuffle, so a node with very many edges costs one
-    partial aggregate per partition.  Returns (left, label) and (right, label).
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    # Every node links its larger neighbours to the smallest node of its neighbourhood.
+    sym = _both_ways(edges)
+    smallest = sym.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    linked = sym.where(F.col("dst") > F.col("src")).join(smallest, "src")
+    return linked.select(F.col("dst").alias("src"), F.col("m").alias("dst")).where(
+        F.col("src") != F.col("dst")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    # Every node links itself and its smaller neighbours to the smallest of them.
+    sym = _both_ways(edges).where(F.col("dst") <= F.col("src"))
+    smallest = sym.groupBy("src").agg(F.min("dst").alias("m"))
+    linked = sym.join(smallest, "src")
+    out = (linked.select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+           .unionByName(smallest.select("src", F.col("m").alias("dst"))))
+    return out.where(F.col("src") != F.col("dst")).distinct()
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Label every node of an undirected graph with the smallest node of its component.
+
+    ``edges`` holds (src, dst) pairs of any orderable type.  Alternating
+    large-star and small-star rounds (Kiveris et al., "Connected Components
+    in MapReduce and Beyond", 2014) turn each component into a star around
+    its smallest node in O(log^2 n) rounds.  Neighbourhood minima are
+    partial aggregates, so a hub node costs one small buffer per task.
+    Returns (node, component).
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    pairs = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
-    pairs = pairs.checkpoint()
-    left_labels = pairs.select(left).distinct().withColumn("label", F.col(left)).checkpoint()
+    current = (edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()
+                                                & (F.col("src") != F.col("dst")))
+               .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+               .distinct().checkpoint())
     for _ in range(max_rounds):
-        right_labels = (pairs.join(left_labels, left).groupBy(right)
-                        .agg(F.min("label").alias("label")))
-        offered = pairs.join(right_labels, right).groupBy(left).agg(F.min("label").alias("offer"))
-        updated = (left_labels.join(offered, left, "left")
-                   .select(left, F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_moved"))).checkpoint()
-        moved = updated.where(F.col("_moved")).count()
-        left_labels = updated.drop("_moved")
-        if moved == 0:
+        following = _small_star(_large_star(current)).checkpoint()
+        changed = following.exceptAll(current).limit(1).count() + current.exceptAll(following).limit(1).count()
+        current = following
+        if changed == 0:
             break
     else:
-        raise RuntimeError("labels did not settle")
-    right_labels = (pairs.join(left_labels, left).groupBy(right)
-                    .agg(F.min("label").alias("label")))
-    return left_labels, right_labels
+        raise RuntimeError("components did not settle")
+    stars = _both_ways(current)
+    return stars.groupBy(F.col("src").alias("node")).agg(
+        F.least(F.min("dst"), F.col("src")).alias("component"))
 
 
 def bipartite_hops(links: DataFrame, item: str, via: str, sources: DataFrame,

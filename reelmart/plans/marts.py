@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions import dates, literals
-from reelmart.operators.allocation import rounded_share
+from reelmart.operators.allocation import equal_split
 from reelmart.operators.merge import merge_with_flags
 from reelmart.plans import extract
 from reelmart.sources import raw as r
@@ -95,16 +95,12 @@ def fact_from(details: DataFrame, bridge: DataFrame, dedupe_bridge: bool = False
     bridge = bridge.select("movie_id", "director_id")
     if dedupe_bridge:
         bridge = bridge.distinct()
-    rows = (by_company.join(bridge, by_company["id"] == bridge["movie_id"], "left").drop("movie_id")
-            .withColumn("parts", F.count(F.lit(1)).over(Window.partitionBy("id"))))
-    budget = rounded_share("budget", "parts")
-    revenue = rounded_share("revenue", "parts")
-    return rows.select(
+    rows = by_company.join(bridge, by_company["id"] == bridge["movie_id"], "left").drop("movie_id")
+    split = equal_split(rows, "id", ["budget", "revenue"])
+    return split.select(
         "budget", "genres", "id", "original_title", "production_countries", "revenue", "title",
-        "producer_id", "director_id",
-        budget.alias("budget_split"),
-        revenue.alias("revenue_split"),
-        (revenue - budget).alias("profit_split"),
+        "producer_id", "director_id", "budget_split", "revenue_split",
+        (F.col("revenue_split") - F.col("budget_split")).alias("profit_split"),
         dates.strict_date(F.col("release_date")).alias("release_date"),
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.graph import bipartite_hops, bipartite_min_labels
+from reelmart.operators.graph import bipartite_hops, connected_components
 from reelmart.plans import extract, marts
 from reelmart.sources import raw as r
 
@@ -14,12 +14,15 @@ def collaboration_components(spark: SparkSession, raw_root: str, run_date=None)
     """Producers and directors connected through shared titles of the run day's fact."""
     raw = r.RawTables(spark, raw_root)
     fact = marts.fact_frame(raw, raw.run_date(run_date))
-    producers, directors = bipartite_min_labels(fact, "producer_id", "director_id")
-    return (producers.select(F.lit("producer").alias("node_type"),
-                             F.col("producer_id").alias("node_id"), F.col("label").alias("component_id"))
-            .unionByName(directors.select(F.lit("director").alias("node_type"),
-                                          F.col("director_id").alias("node_id"),
-                                          F.col("label").alias("component_id"))))
+    # Producers sort before directors, so a component's smallest node is its
+    # smallest producer.
+    edges = fact.where(F.col("producer_id").isNotNull() & F.col("director_id").isNotNull()).select(
+        F.struct(F.lit(0).alias("kind"), F.col("producer_id").alias("id")).alias("src"),
+        F.struct(F.lit(1).alias("kind"), F.col("director_id").alias("id")).alias("dst"))
+    labels = connected_components(edges)
+    return labels.select(
+        F.when(F.col("node.kind") == 0, "producer").otherwise("director").alias("node_type"),
+        F.col("node.id").alias("node_id"), F.col("component.id").alias("component_id"))
 
 
 def director_links(raw: r.RawTables, run_date) -> DataFrame:

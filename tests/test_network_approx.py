@@ -6,6 +6,7 @@ from collections import defaultdict, deque
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.operators.graph import connected_components
 from reelmart.plans import approx, marts, network
 from reelmart.plans.duck import GENRE_JSON, decode
 from reelmart.plans.reports_sql import REPORT_GENRE_VOLUME
@@ -120,3 +121,15 @@ def test_budget_quantiles_within_rank_tolerance(spark, data_root, scale):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == value]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1, (genre, q)
+
+
+def test_components_of_a_long_chain_and_odd_edges(spark):
+    # Made-up graph: a 300-node path given in shuffled direction, a repeated
+    # edge, a self-loop, an edge with a null end, and a separate triangle.
+    chain = [(i + 1, i) if i % 2 else (i, i + 1) for i in range(299)]
+    odd = [(5, 6), (6, 5), (7, 7), (None, 3), (1000, 1001), (1001, 1002), (1002, 1000)]
+    edges = spark.createDataFrame(chain + odd, "src BIGINT, dst BIGINT")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    expected = {i: 0 for i in range(300)}
+    expected.update({1000: 1000, 1001: 1000, 1002: 1000})
+    assert got == expected
