@@ -55,7 +55,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
                .distinct().checkpoint())
     for _ in range(max_rounds):
         following = _small_star(_large_star(current)).checkpoint()
-        changed = following.exceptAll(current).limit(1).count() + current.exceptAll(following).limit(1).count()
+        # One job compares the edge sets: any edge on one side only means another round.
+        compared = (following.withColumn("_new", F.lit(True))
+                    .join(current.withColumn("_old", F.lit(True)), ["src", "dst"], "full_outer"))
+        changed = compared.where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
         current = following
         if changed == 0:
             break
