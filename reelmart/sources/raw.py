@@ -83,6 +83,11 @@ SCHEMAS = {
 LISTING_NAMES = {NOW_PLAYING: "now_playing", UPCOMING: "upcoming"}
 
 
+def columns_of(spark: SparkSession, name: str) -> list[str]:
+    """Column names of a landed table, in stored order."""
+    return spark.createDataFrame([], SCHEMAS[name]).columns
+
+
 def as_date(value: dt.date | str | None) -> dt.date | None:
     if value is None or isinstance(value, dt.date):
         return value

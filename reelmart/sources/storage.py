@@ -88,6 +88,19 @@ class Warehouse:
         finally:
             self.spark.catalog.dropTempView(view)
 
+    def append_day(self, name: str, batch: DataFrame, day: dt.date) -> None:
+        """Append ``batch`` to the day partition of ``name`` (a retried append lands twice)."""
+        table = self.create_raw(name, batch)
+        columns = [f.name for f in self.spark.table(table).schema.fields if f.name != "ingest_date"]
+        view = f"{table}_append_{uuid.uuid4().hex[:8]}"
+        batch.select(*columns).createOrReplaceTempView(view)
+        try:
+            self.spark.sql(
+                f"INSERT INTO TABLE {table} PARTITION (ingest_date = DATE'{day.isoformat()}') "
+                f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {view}")
+        finally:
+            self.spark.catalog.dropTempView(view)
+
     def replace_days(self, name: str, rows: DataFrame) -> None:
         """Replace every day partition that ``rows`` holds (dynamic partitions)."""
         table = self.create_raw(name, rows)

@@ -120,3 +120,15 @@ def test_change_feed_is_stored_by_day(spark, sf_dir, scratch):
     feed = spark_rows(history.details_change_feed(spark, sf_dir, out_dir=out))
     assert any(name.startswith("ingest_date=") for name in os.listdir(out))
     assert spark_rows(history.details_change_feed(spark, sf_dir, out_dir=out)) == feed
+
+
+def test_append_adds_and_replace_restores_one_copy(spark, sf_dir, scratch):
+    wh = Warehouse(spark, scratch)
+    rows = spark.read.parquet(f"{sf_dir}/genre_list_raw.parquet")
+    day = rows.agg(F.max("ingest_date")).first()[0]
+    batch = rows.where(F.col("ingest_date") == F.lit(day))
+    wh.append_day("genre_list_raw", batch, day)
+    wh.append_day("genre_list_raw", batch, day)
+    assert wh.raw("genre_list_raw").count() == 2 * batch.count()
+    wh.replace_day("genre_list_raw", batch, day)
+    assert spark_rows(wh.raw("genre_list_raw").select(*batch.columns)) == spark_rows(batch)
