@@ -7,6 +7,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
+from reelmart.plans import history
 from reelmart.streaming import jobs, jobs_sql
 from tests.compare import assert_same, spark_rows
 
@@ -92,3 +95,28 @@ def test_company_results_survive_restart(spark, data_root, scratch, scale):
         {"company_results_raw": sf_dir}, scratch,
         lambda f: jobs.clean_company_results(spark, f["company_results_raw"], paths, max_files=2))
     assert_same(result, jobs_sql.STREAM_COMPANY_RESULTS, sf_dir)
+
+
+def test_upsert_state_ignores_replays_and_batch_order(spark, sf_dir, scratch):
+    raw_rows = (spark.read.parquet(f"{sf_dir}/now_playing_raw.parquet").withColumn("listing", F.lit("now_playing"))
+                .unionByName(spark.read.parquet(f"{sf_dir}/upcoming_movies_raw.parquet")
+                             .withColumn("listing", F.lit("upcoming"))))
+    rows = raw_rows.select("listing", "id", "ingest_date", "fetched_at", *history.CURRENT_FIELDS)
+    days = sorted(r[0] for r in rows.select("ingest_date").distinct().collect())
+    early, late = rows.where(F.col("ingest_date") <= days[4]), rows.where(F.col("ingest_date") > days[4])
+
+    def table(state_dir):
+        return spark_rows(history.current_table(spark.read.parquet(state_dir).drop("bucket")))
+
+    in_order = os.path.join(scratch, "in_order")
+    write = jobs._state_writer(spark, in_order, 8)
+    write(early, 0)
+    write(late, 1)
+    write(late, 1)
+    reversed_dir = os.path.join(scratch, "reversed")
+    write_reversed = jobs._state_writer(spark, reversed_dir, 8)
+    write_reversed(late, 0)
+    write_reversed(early, 1)
+    expected = spark_rows(history.movies_current(spark, sf_dir))
+    assert table(in_order) == expected
+    assert table(reversed_dir) == expected
