@@ -198,3 +198,36 @@ def test_fact_plan_prunes_and_stays_in_jvm(spark, sf_dir):
     # One window for the divisor; shuffles stay few.
     assert plan.count("Window (") == 1
     assert plan.count("Exchange (") <= 8
+
+
+_TITLE = st.tuples(
+    st.integers(1, 40),                                   # title id
+    st.one_of(st.none(), st.integers(-10**9, 10**12)),    # budget
+    st.one_of(st.none(), st.integers(0, 10**12)),         # revenue
+    st.lists(st.integers(1, 9), max_size=4),              # company ids
+)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(_TITLE, min_size=1, max_size=25, unique_by=lambda t: t[0]),
+       st.lists(st.tuples(st.integers(1, 45), st.integers(100, 104)), max_size=40))
+def test_fact_rows_and_shares_follow_the_split_rule(spark, titles, bridge_rows):
+    rows = [(i, "2020-01-01", b, rev, repr([{"id": c, "name": f"c{c}"} for c in companies]))
+            for i, b, rev, companies in titles]
+    details = _details(spark, rows)
+    bridge = spark.createDataFrame(bridge_rows, "movie_id BIGINT, director_id BIGINT")
+    fact = marts.fact_from(details, bridge).collect()
+    per_title = {}
+    for row in fact:
+        per_title.setdefault(row.id, []).append(row)
+    for i, budget, revenue, companies in titles:
+        directors = sum(1 for m, _ in bridge_rows if m == i)
+        expected_rows = len(companies) * max(1, directors)
+        got = per_title.get(i, [])
+        assert len(got) == expected_rows
+        for amount, column in ((budget, "budget_split"), (revenue, "revenue_split")):
+            shares = [row[column] for row in got]
+            if amount is None or not got:
+                assert all(s is None for s in shares)
+            else:
+                assert abs(sum(shares) - amount) <= len(got) / 2

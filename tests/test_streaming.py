@@ -6,7 +6,6 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-
 from pyspark.sql import functions as F
 
 from reelmart.plans import history

@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.plans import extract, history, marts, warehouse, warehouse_sql
+from reelmart.plans import extract, extract_sql, history, marts, marts_sql, warehouse, warehouse_sql
+from reelmart.sources.raw import LISTING_FIELDS as LISTING
 from reelmart.sources.storage import Warehouse
-from tests.compare import assert_same, spark_rows
+from tests.compare import assert_same, duck_rows, spark_rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -132,3 +133,21 @@ def test_append_adds_and_replace_restores_one_copy(spark, sf_dir, scratch):
     assert wh.raw("genre_list_raw").count() == 2 * batch.count()
     wh.replace_day("genre_list_raw", batch, day)
     assert spark_rows(wh.raw("genre_list_raw").select(*batch.columns)) == spark_rows(batch)
+
+
+def test_extract_raw_day_partitions_match_their_jobs(spark, sf_dir, scratch):
+    wh = Warehouse(spark, scratch)
+    warehouse.extract_raw_day(spark, sf_dir, warehouse=wh)
+    day = spark.read.parquet(f"{sf_dir}/now_playing_raw.parquet").agg(F.max("ingest_date")).first()[0]
+
+    def stored(name, *columns):
+        return wh.raw(name).where(F.col("ingest_date") == F.lit(day)).select(*columns)
+
+    assert_same(stored("movies_x_director_raw", "movie_id", "director_id"), extract_sql.DIRECTOR_BRIDGE, sf_dir)
+    assert_same(stored("producers_details_raw", "id", "name"), marts_sql.BUILD_PRODUCERS, sf_dir)
+    assert_same(stored("genres_with_counts_raw", "id", "name", "count"), marts_sql.BUILD_GENRES, sf_dir)
+    listing = extract_sql.LISTING_FIRST_PAGES
+    both = spark_rows(stored("now_playing_raw", *LISTING).unionByName(stored("upcoming_movies_raw", *LISTING)))
+    assert both == Counter(row[1:] for row in duck_rows(listing, sf_dir).elements())
+    found = {r.movie_id for r in extract.history_details_lookup(spark, sf_dir).collect() if r.found}
+    assert {r.id for r in stored("movies_details_raw", "id").collect()} == found
