@@ -11,7 +11,8 @@ from reelmart.functions import dates
 from reelmart.operators.ranking import top_k_per_group
 from reelmart.operators.versions import best_row, day_runs, nulls_last
 from reelmart.plans.extract import DIRECTOR_JOB
-from reelmart.session import job_dir
+from reelmart.session import ensure_checkpoint_dir, job_dir
+from reelmart.sources.storage import list_dirs
 from reelmart.sources import raw as r
 
 CURRENT_FIELDS = ["title", "original_language", "release_date", "popularity", "vote_average", "vote_count"]
@@ -74,6 +75,54 @@ def merge_states(*states: DataFrame) -> DataFrame:
         F.min("best").alias("best"))
 
 
+# Hash buckets of a stored current-state table; an upsert rewrites only the
+# buckets holding its ids.
+STATE_BUCKETS = 64
+
+
+def _state_bucket(buckets: int):
+    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+
+
+def has_state(spark: SparkSession, state_dir: str) -> bool:
+    return any(d.startswith("bucket=") for d in list_dirs(spark, state_dir))
+
+
+def upsert_listing_rows(rows: DataFrame, state_dir: str, buckets: int = STATE_BUCKETS) -> None:
+    """Fold listing rows into the stored current-state table under ``state_dir``.
+
+    Only the id buckets the rows touch are read, merged and rewritten
+    (dynamic partition overwrite).  The fold is associative and idempotent,
+    so days may arrive in any order, a day may be loaded twice, and a write
+    that stopped halfway is repaired by running it again.
+    """
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    fresh = current_state(rows).withColumn("bucket", _state_bucket(buckets))
+    touched = [row[0] for row in fresh.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    merged = fresh.drop("bucket")
+    if has_state(spark, state_dir):
+        old = spark.read.parquet(state_dir).where(F.col("bucket").isin(touched)).drop("bucket")
+        merged = merge_states(old, merged)
+    # Materialise before overwriting the buckets it was read from.
+    merged = merged.withColumn("bucket", _state_bucket(buckets)).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(state_dir))
+
+
+def stored_current_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    return current_table(spark.read.parquet(state_dir).drop("bucket"))
+
+
+def upsert_listing_day(spark: SparkSession, raw_root: str, day, state_dir: str) -> None:
+    """Merge one ingest day of both listings into the stored current-state table."""
+    raw = r.RawTables(spark, raw_root)
+    rows = raw.listings().where(F.col("ingest_date") == F.lit(r.as_date(day)))
+    upsert_listing_rows(rows.select("listing", "id", "ingest_date", "fetched_at", *CURRENT_FIELDS), state_dir)
+
+
 def current_table(state: DataFrame) -> DataFrame:
     """The current-state title table from a folded state."""
     last_listing = (F.when(F.col("np_last") == F.col("up_last"), "both")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.plans import history
-from reelmart.session import ensure_checkpoint_dir, job_dir
+from reelmart.session import job_dir
 from reelmart.sources import raw as r
 from reelmart.sources.storage import _hadoop_path, committed, list_dirs
 
@@ -148,38 +148,14 @@ def stream_listing_counts(spark: SparkSession, raw_root: str) -> DataFrame:
 
 # ------------------------------------------------------------------- upsert
 
-# Hash buckets of the upsert state; a micro-batch rewrites only the buckets
-# holding its ids.
-STATE_BUCKETS = 64
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-
-
-def _has_state(spark: SparkSession, state_dir: str) -> bool:
-    return any(d.startswith("bucket=") for d in list_dirs(spark, state_dir))
-
-
-def _state_writer(spark: SparkSession, state_dir: str, buckets: int):
+def _upsert_writer(state_dir: str, buckets: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = history.current_state(batch).withColumn("bucket", _bucket(buckets))
-        touched = [row[0] for row in fresh.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        merged = fresh.drop("bucket")
-        if _has_state(spark, state_dir):
-            old = spark.read.parquet(state_dir).where(F.col("bucket").isin(touched)).drop("bucket")
-            merged = history.merge_states(old, merged)
-        # Materialise before overwriting the buckets it was read from.
-        merged = merged.withColumn("bucket", _bucket(buckets)).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(state_dir))
+        history.upsert_listing_rows(batch, state_dir, buckets)
     return write
 
 
 def upsert_movies(spark: SparkSession, sources: dict[str, str], paths: StreamPaths,
-                  max_files: int | None = None, buckets: int = STATE_BUCKETS) -> DataFrame:
+                  max_files: int | None = None, buckets: int = history.STATE_BUCKETS) -> DataFrame:
     """Merge arriving listing rows into the current-state title table keyed by id.
 
     The state is stored in hash buckets of the id; each micro-batch folds
@@ -188,13 +164,12 @@ def upsert_movies(spark: SparkSession, sources: dict[str, str], paths: StreamPat
     replayed batch or a batch whose write stopped halfway all end in the
     same table.
     """
-    ensure_checkpoint_dir(spark)
     rows = listing_streams(spark, sources, max_files).select(
         "listing", "id", "ingest_date", "fetched_at", *history.CURRENT_FIELDS)
-    _run(rows.writeStream.foreachBatch(_state_writer(spark, paths.output, buckets)), paths.checkpoint)
-    if not _has_state(spark, paths.output):
+    _run(rows.writeStream.foreachBatch(_upsert_writer(paths.output, buckets)), paths.checkpoint)
+    if not history.has_state(spark, paths.output):
         raise FileNotFoundError("no state written yet")
-    return history.current_table(spark.read.parquet(paths.output).drop("bucket"))
+    return history.stored_current_table(spark, paths.output)
 
 
 def stream_movies_upsert(spark: SparkSession, raw_root: str) -> DataFrame:

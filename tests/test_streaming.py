@@ -103,19 +103,20 @@ def test_upsert_state_ignores_replays_and_batch_order(spark, sf_dir, scratch):
     rows = raw_rows.select("listing", "id", "ingest_date", "fetched_at", *history.CURRENT_FIELDS)
     days = sorted(r[0] for r in rows.select("ingest_date").distinct().collect())
     early, late = rows.where(F.col("ingest_date") <= days[4]), rows.where(F.col("ingest_date") > days[4])
-
-    def table(state_dir):
-        return spark_rows(history.current_table(spark.read.parquet(state_dir).drop("bucket")))
-
-    in_order = os.path.join(scratch, "in_order")
-    write = jobs._state_writer(spark, in_order, 8)
-    write(early, 0)
-    write(late, 1)
-    write(late, 1)
-    reversed_dir = os.path.join(scratch, "reversed")
-    write_reversed = jobs._state_writer(spark, reversed_dir, 8)
-    write_reversed(late, 0)
-    write_reversed(early, 1)
+    in_order, reversed_dir = os.path.join(scratch, "in_order"), os.path.join(scratch, "reversed")
+    for part in (early, late, late):
+        history.upsert_listing_rows(part, in_order, 8)
+    for part in (late, early):
+        history.upsert_listing_rows(part, reversed_dir, 8)
     expected = spark_rows(history.movies_current(spark, sf_dir))
-    assert table(in_order) == expected
-    assert table(reversed_dir) == expected
+    assert spark_rows(history.stored_current_table(spark, in_order)) == expected
+    assert spark_rows(history.stored_current_table(spark, reversed_dir)) == expected
+
+
+def test_daily_upserts_in_any_order_match_current_table(spark, sf_dir, scratch):
+    days = sorted(r[0] for r in spark.read.parquet(f"{sf_dir}/now_playing_raw.parquet")
+                  .select("ingest_date").distinct().collect())
+    state = os.path.join(scratch, "state")
+    for day in days[::-1] + days[:1]:
+        history.upsert_listing_day(spark, sf_dir, day, state)
+    assert spark_rows(history.stored_current_table(spark, state)) == spark_rows(history.movies_current(spark, sf_dir))
