@@ -175,7 +175,7 @@ def upsert_movies(spark: SparkSession, sources: dict[str, str], paths: StreamPat
 def stream_movies_upsert(spark: SparkSession, raw_root: str) -> DataFrame:
     """Streaming upsert of listing rows into the current-state title table."""
     return upsert_movies(spark, default_listing_sources(raw_root),
-                         StreamPaths.under(spark, "movies_upsert", raw_root))
+                         StreamPaths.under(spark, "movies_upsert_by_bucket", raw_root))
 
 
 # ---------------------------------------------------------------- dedup
