@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions import dates, literals
-from reelmart.operators.allocation import equal_split
+from reelmart.operators.allocation import rounded_share
 from reelmart.operators.merge import merge_with_flags
 from reelmart.plans import extract
 from reelmart.sources import raw as r
@@ -79,28 +79,33 @@ def fact_from(details: DataFrame, bridge: DataFrame, dedupe_bridge: bool = False
     row per decoded company (titles whose list is null, empty or undecodable
     drop out), then a left join to the bridge gives producer x director rows
     (no director: one row with a null director).  The divisor of a title is
-    its number of rows.
-
-    Plan shape: detail rows are hash-partitioned by id once; deduplication,
-    the company explode, the bridge join and the per-title row count all
-    reuse that partitioning, so the only other shuffle is the bridge's.  A
-    title's rows are its companies times its bridge rows, so the per-title
-    window stays small however skewed producers or directors are.
+    its number of rows: companies x max(1, bridge rows).
+
+    Plan shape: detail rows are hash-partitioned by id once, and the bridge
+    by title; deduplication, the company explode and both per-title counts
+    reuse those partitionings.  The counts are taken on each input before
+    the join (a title's companies, a title's bridge rows) and multiplied per
+    row afterwards, so the joined producer x director rows are never
+    regrouped and adaptive execution may split a very large title's join.
     """
     records = details.select(*r.DETAIL_FIELDS).repartition("id").distinct()
+    per_title = Window.partitionBy("id")
     by_company = (records
                   .select(*[c for c in r.DETAIL_FIELDS if c != "production_companies"],
                           F.explode(literals.companies(F.col("production_companies"))).alias("c"))
-                  .withColumn("producer_id", F.col("c.id")).drop("c"))
+                  .withColumn("producer_id", F.col("c.id")).drop("c")
+                  .withColumn("_companies", F.count(F.lit(1)).over(per_title)))
     bridge = bridge.select("movie_id", "director_id")
     if dedupe_bridge:
         bridge = bridge.distinct()
-    rows = by_company.join(bridge, by_company["id"] == bridge["movie_id"], "left").drop("movie_id")
-    split = equal_split(rows, "id", ["budget", "revenue"])
-    return split.select(
+    bridge = bridge.withColumn("_directors", F.count(F.lit(1)).over(Window.partitionBy("movie_id")))
+    rows = (by_company.join(bridge, by_company["id"] == bridge["movie_id"], "left")
+            .withColumn("_parts", F.col("_companies") * F.coalesce("_directors", F.lit(1))))
+    budget, revenue = rounded_share("budget", "_parts"), rounded_share("revenue", "_parts")
+    return rows.select(
         "budget", "genres", "id", "original_title", "production_countries", "revenue", "title",
-        "producer_id", "director_id", "budget_split", "revenue_split",
-        (F.col("revenue_split") - F.col("budget_split")).alias("profit_split"),
+        "producer_id", "director_id", budget.alias("budget_split"), revenue.alias("revenue_split"),
+        (revenue - budget).alias("profit_split"),
         dates.strict_date(F.col("release_date")).alias("release_date"),
     )
 

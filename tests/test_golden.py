@@ -5,6 +5,7 @@ import contextlib
 import datetime as dt
 import io
 import os
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reelmart.functions import dates, literals
+from reelmart.operators.allocation import equal_split
 from reelmart.plans import marts
 from reelmart.sources.raw import LISTING_FIELDS, SCHEMAS, RawTables
 
@@ -196,8 +198,10 @@ def test_fact_plan_prunes_and_stays_in_jvm(spark, sf_dir):
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in plan
     # One window for the divisor; shuffles stay few.
-    assert plan.count("Window (") == 1
-    assert plan.count("Exchange (") <= 8
+    # Per-title counts are windows on the two inputs, never on the joined rows.
+    assert plan.count("Window (") == 2
+    shuffles = re.findall(r"(?<!Broadcast)Exchange \(", plan)
+    assert len(shuffles) <= 6, plan
 
 
 _TITLE = st.tuples(
@@ -231,3 +235,10 @@ def test_fact_rows_and_shares_follow_the_split_rule(spark, titles, bridge_rows):
                 assert all(s is None for s in shares)
             else:
                 assert abs(sum(shares) - amount) <= len(got) / 2
+
+
+def test_equal_split_operator(spark):
+    rows = spark.createDataFrame([(1, 10), (1, 10), (1, 10), (2, 5), (3, None), (4, -5), (4, -5)],
+                                 "k INT, amount BIGINT")
+    got = sorted((r.k, r.amount_split) for r in equal_split(rows, "k", ["amount"]).collect())
+    assert got == [(1, 3), (1, 3), (1, 3), (2, 5), (3, None), (4, -3), (4, -3)]
