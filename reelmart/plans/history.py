@@ -214,7 +214,8 @@ def title_revenue_growth(spark: SparkSession, raw_root: str) -> DataFrame:
 def record_sets(records: DataFrame, key: str, fields: list[str], day: str = "ingest_date") -> DataFrame:
     """Per key and day, the sorted set of distinct records (one small array per pair)."""
     keep = [day] + ([key] if key not in fields else []) + fields
-    distinct = records.select(*keep).distinct()
+    # Partitioned by (key, day): the deduplication and the grouping share one shuffle.
+    distinct = records.select(*keep).repartition(key, day).distinct()
     return distinct.groupBy(key, day).agg(
         F.array_sort(F.collect_list(F.struct(*fields))).alias("records"))
 

@@ -64,7 +64,9 @@ def late_rows_report(spark: SparkSession, raw_root: str) -> DataFrame:
 def movie_version_conflicts(spark: SparkSession, raw_root: str) -> DataFrame:
     """Titles landed in two or more versions on the same day."""
     raw = r.RawTables(spark, raw_root)
-    records = raw.table(r.MOVIE_DETAILS).select("ingest_date", *r.DETAIL_FIELDS).distinct()
+    # Partitioned by (day, title): the deduplication and the count share one shuffle.
+    records = (raw.table(r.MOVIE_DETAILS).select("ingest_date", *r.DETAIL_FIELDS)
+               .repartition("ingest_date", "id").distinct())
     return (records.groupBy("ingest_date", "id").agg(F.count(F.lit(1)).alias("versions"))
             .where(F.col("versions") >= 2))
 
