@@ -198,6 +198,12 @@ def build_fact_distinct_bridge(spark: SparkSession, raw_root: str, run_date=None
     return fact_frame(raw, raw.run_date(run_date), dedupe_bridge=True)
 
 
+def director_shares(spark: SparkSession, raw_root: str, run_date=None) -> DataFrame:
+    """Budget, revenue and profit of the run day's fact per director (bridge repeats included)."""
+    raw = r.RawTables(spark, raw_root)
+    return shares_by(fact_frame(raw, raw.run_date(run_date)), "director_id")
+
+
 def producer_shares(spark: SparkSession, raw_root: str, run_date=None) -> DataFrame:
     """Budget, revenue and profit of the run day's fact per producer."""
     raw = r.RawTables(spark, raw_root)

@@ -52,3 +52,8 @@ BUILD_DIRECTORS = f"""WITH {run_day_of('person_details_raw')}
 SELECT DISTINCT adult, also_known_as, biography, birthday, deathday, gender, homepage, id, imdb_id,
        known_for_department, name, place_of_birth, popularity, profile_path, run.d AS created_at
 FROM person_details_raw, run WHERE ingest_date = run.d"""
+
+DIRECTOR_SHARES = f"""WITH {fact_ctes()}
+SELECT director_id, count(DISTINCT id) AS movies, CAST(sum(budget_split) AS BIGINT) AS budget,
+       CAST(sum(revenue_split) AS BIGINT) AS revenue, CAST(sum(profit_split) AS BIGINT) AS profit
+FROM fact WHERE director_id IS NOT NULL GROUP BY director_id"""

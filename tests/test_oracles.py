@@ -23,6 +23,7 @@ CASES = [
     (marts.build_fact, marts_sql.BUILD_FACT),
     (marts.build_fact_distinct_bridge, marts_sql.BUILD_FACT_DISTINCT_BRIDGE),
     (marts.producer_shares, marts_sql.PRODUCER_SHARES),
+    (marts.director_shares, marts_sql.DIRECTOR_SHARES),
 ]
 
 
