@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,8 +131,8 @@ def expire_raw_partitions(spark: SparkSession, raw_root: str, today=None, keep_d
     return out
 
 
-def backfill_fact_days(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
-    """Build the fact for every landed day, skipping days already written; report daily totals.
+def backfilled_facts(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
+    """The fact of every landed day with a ``run_date`` column, building days not yet written.
 
     Each day is written to its own ``run_date=`` folder; a day counts as done
     once its write committed, so a stopped backfill resumes where it left off.
@@ -147,12 +147,33 @@ def backfill_fact_days(spark: SparkSession, raw_root: str, target: str | None =
             marts.fact_frame(raw, day).write.mode("overwrite").parquet(path)
     facts = spark.read.option("basePath", target).parquet(
         *[f"{target}/run_date={d.isoformat()}" for d in days])
-    return (facts.groupBy("run_date").agg(
+    return facts.withColumn("run_date", F.col("run_date").cast("date"))
+
+
+def backfill_fact_days(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
+    """Build the fact for every landed day, skipping days already written; report daily totals."""
+    facts = backfilled_facts(spark, raw_root, target)
+    return facts.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("fact_rows"), F.count_distinct("id").alias("movies"),
         F.sum("budget_split").alias("budget"), F.sum("revenue_split").alias("revenue"),
         F.sum("profit_split").alias("profit"))
-        .select(F.col("run_date").cast("date").alias("run_date"), "fact_rows", "movies", "budget",
-                "revenue", "profit"))
+
+
+def producer_share_changes(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
+    """Each producer's daily shares next to its previous landed day's, from the backfilled facts.
+
+    A producer's days form one small window (one row per day after the
+    aggregation), so even the busiest company is a short ordered list.
+    """
+    facts = backfilled_facts(spark, raw_root, target).where(F.col("producer_id").isNotNull())
+    daily = facts.groupBy("producer_id", "run_date").agg(
+        F.count_distinct("id").alias("movies"), F.sum("budget_split").alias("budget"),
+        F.sum("revenue_split").alias("revenue"), F.sum("profit_split").alias("profit"))
+    by_day = Window.partitionBy("producer_id").orderBy("run_date")
+    out = daily.withColumn("previous_run_date", F.lag("run_date").over(by_day))
+    for measure in ("movies", "budget", "revenue", "profit"):
+        out = out.withColumn(f"{measure}_change", F.col(measure) - F.lag(measure).over(by_day))
+    return out
 
 
 # Options that make the flat files round-trip: nulls are written as \N so

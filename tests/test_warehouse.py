@@ -151,3 +151,27 @@ def test_extract_raw_day_partitions_match_their_jobs(spark, sf_dir, scratch):
     assert both == Counter(row[1:] for row in duck_rows(listing, sf_dir).elements())
     found = {r.movie_id for r in extract.history_details_lookup(spark, sf_dir).collect() if r.found}
     assert {r.id for r in stored("movies_details_raw", "id").collect()} == found
+
+
+def test_producer_share_changes_follow_daily_shares(spark, sf_dir, scratch):
+    got = {(r.producer_id, r.run_date): r for r in
+           warehouse.producer_share_changes(spark, sf_dir, target=os.path.join(scratch, "facts")).collect()}
+    days = sorted({d for _, d in got})
+    daily = {}
+    for day in days:
+        for row in marts.producer_shares(spark, sf_dir, run_date=day).collect():
+            daily[(row.producer_id, day)] = row
+    assert set(got) == set(daily)
+    last_seen = {}
+    for producer, day in sorted(daily, key=lambda k: (k[0], k[1])):
+        row, before = daily[(producer, day)], last_seen.get(producer)
+        out = got[(producer, day)]
+        assert (out.movies, out.budget, out.revenue, out.profit) == (row.movies, row.budget, row.revenue, row.profit)
+        if before is None:
+            assert out.previous_run_date is None and out.profit_change is None
+        else:
+            assert out.previous_run_date == before[0]
+            assert out.movies_change == row.movies - before[1].movies
+            expected = None if row.profit is None or before[1].profit is None else row.profit - before[1].profit
+            assert out.profit_change == expected
+        last_seen[producer] = (day, row)
