@@ -30,6 +30,3 @@ def utc_day(ts: Column) -> Column:
     """Calendar day of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(_SECONDS_PER_DAY)).cast("int"))
 
-
-def year_start(year: int) -> Column:
-    return F.make_date(F.lit(year), F.lit(1), F.lit(1))

@@ -91,12 +91,15 @@ def undecodable(text: Column, decoded: Column) -> Column:
 
 
 def companies(text: Column) -> Column:
+    """Company list text -> array<struct<id, logo_path, name, origin_country>>."""
     return decode_list(text, COMPANY_TYPE)
 
 
 def genres(text: Column) -> Column:
+    """Genre list text -> array<struct<id, name>>."""
     return decode_list(text, GENRE_TYPE)
 
 
 def countries(text: Column) -> Column:
+    """Production country list text -> array<struct<iso_3166_1, name>>."""
     return decode_list(text, COUNTRY_TYPE)

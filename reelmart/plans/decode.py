@@ -85,6 +85,7 @@ def movie_countries(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def typed_details_frame(details: DataFrame) -> DataFrame:
+    """Distinct detail records per day with decoded lists and a strict release date."""
     records = distinct_texts(details, ["ingest_date", "id"],
                              *[c for c in r.DETAIL_FIELDS if c != "id"])
     return records.select(

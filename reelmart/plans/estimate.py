@@ -68,6 +68,7 @@ def features(details: DataFrame, languages: DataFrame) -> DataFrame:
 
 
 def revenue_pipeline(seed: int = 7) -> Pipeline:
+    """Feature encoders and the gradient-boosted regressor on log revenue."""
     return Pipeline(stages=[
         CountVectorizer(inputCol="genre_ids", outputCol="genre_vec", binary=True),
         CountVectorizer(inputCol="company_ids", outputCol="company_vec", binary=True,
@@ -81,10 +82,12 @@ def revenue_pipeline(seed: int = 7) -> Pipeline:
 
 
 def training_rows(feats: DataFrame) -> DataFrame:
+    """Titles with a known budget and a positive revenue."""
     return feats.where(F.col("label").isNotNull() & (F.col("budget") > 0))
 
 
 def fit_revenue_model(train: DataFrame) -> PipelineModel:
+    """Fit the revenue pipeline on training rows (distributed Spark ML)."""
     return revenue_pipeline().fit(train)
 
 

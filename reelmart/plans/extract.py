@@ -82,6 +82,7 @@ def producer_history_frame(raw: r.RawTables, run_date: dt.date, years: int = 10)
 
 
 def history_ids_frame(raw: r.RawTables, run_date: dt.date) -> DataFrame:
+    """Distinct titles of the producer histories and the director bridge."""
     producers = producer_history_frame(raw, run_date).select("movie_id")
     directors = director_bridge_frame(raw, run_date).select("movie_id")
     return producers.unionByName(directors).distinct()
@@ -200,6 +201,7 @@ def company_movie_results(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def clean_company_pairs(results: DataFrame) -> DataFrame:
+    """In-range result rows as (day, company, title) with the first page showing the title."""
     pages = results.where((F.col("page") >= 1) & (F.col("page") <= F.col("total_pages"))
                           & F.col("id").isNotNull())
     return (pages.groupBy("ingest_date", "producer_id", F.col("id").alias("movie_id"))

@@ -85,6 +85,7 @@ def _state_bucket(buckets: int):
 
 
 def has_state(spark: SparkSession, state_dir: str) -> bool:
+    """Whether a current-state table has been stored under ``state_dir``."""
     return any(d.startswith("bucket=") for d in list_dirs(spark, state_dir))
 
 
@@ -113,6 +114,7 @@ def upsert_listing_rows(rows: DataFrame, state_dir: str, buckets: int = STATE_BU
 
 
 def stored_current_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current-state title table kept under ``state_dir``."""
     return current_table(spark.read.parquet(state_dir).drop("bucket"))
 
 
@@ -221,6 +223,7 @@ def record_sets(records: DataFrame, key: str, fields: list[str], day: str = "ing
 
 
 def change_feed_frame(details: DataFrame) -> DataFrame:
+    """'new', 'gone' or 'changed' per title and day, comparing each day's record set with the day before."""
     sets = record_sets(details, "id", r.DETAIL_FIELDS)
     today = sets.select("id", "ingest_date", F.col("records").alias("now"))
     before = sets.select("id", F.date_add("ingest_date", 1).alias("ingest_date"),

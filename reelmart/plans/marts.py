@@ -111,6 +111,7 @@ def fact_from(details: DataFrame, bridge: DataFrame, dedupe_bridge: bool = False
 
 
 def fact_frame(raw: r.RawTables, run_date: dt.date, dedupe_bridge: bool = False) -> DataFrame:
+    """The run day's fact from its detail records and director bridge."""
     details = raw.day(r.MOVIE_DETAILS, run_date)
     bridge = extract.director_bridge_frame(raw, run_date)
     return fact_from(details, bridge, dedupe_bridge)

@@ -78,6 +78,7 @@ def genre_volume_pairs(raw: r.RawTables, run_date: dt.date, years: int = 5,
 
 
 def listed_genres(raw: r.RawTables, run_date: dt.date) -> DataFrame:
+    """Distinct (id, name) of the genre list landed on the run day."""
     return raw.day(r.GENRE_LIST, run_date).select("id", "name").distinct()
 
 

@@ -76,6 +76,7 @@ def extract_raw_day(spark: SparkSession, raw_root: str, run_date=None,
 
 
 def curated_frames(raw: r.RawTables, run_date: dt.date, today: dt.date | None = None) -> dict[str, DataFrame]:
+    """The five curated tables of one run day, by table name."""
     return {
         "movies": marts.movies_frame(raw, run_date, today),
         "producers_details": marts.producers_frame(raw, run_date),

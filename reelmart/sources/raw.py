@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Field lists of the landed records, in the order the curated tables use.
@@ -89,6 +89,7 @@ def columns_of(spark: SparkSession, name: str) -> list[str]:
 
 
 def as_date(value: dt.date | str | None) -> dt.date | None:
+    """A date from a date or ISO text; None stays None."""
     if value is None or isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(str(value))
@@ -145,9 +146,3 @@ class RawTables:
         """The given run date, or the latest landed day of the tables."""
         return as_date(run_date) or self.latest_day(*names)
 
-
-def non_null(*cols: str) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond

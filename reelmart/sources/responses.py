@@ -75,4 +75,5 @@ def genre_list_rows(responses: DataFrame) -> DataFrame:
 
 
 def genre_total_rows(responses: DataFrame) -> DataFrame:
+    """Genre-year totals in the raw table's columns."""
     return responses.select("genre_id", "year", "total_results", "ingest_date", "fetched_at")

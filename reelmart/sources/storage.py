@@ -39,6 +39,7 @@ def committed(spark: SparkSession, path: str) -> bool:
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (none when it does not exist)."""
     fs, p = _hadoop_path(spark, path)
     if not fs.exists(p):
         return []

@@ -90,6 +90,7 @@ def listing_streams(spark: SparkSession, sources: dict[str, str], max_files: int
 
 
 def default_listing_sources(raw_root: str) -> dict[str, str]:
+    """Listing name -> path of its landed table under ``raw_root``."""
     raw_root = raw_root.rstrip("/")
     return {"now_playing": f"{raw_root}/{r.NOW_PLAYING}.parquet",
             "upcoming": f"{raw_root}/{r.UPCOMING}.parquet"}
