@@ -30,11 +30,15 @@ def listing_membership_daily(spark: SparkSession, raw_root: str) -> DataFrame:
     per_title = listing_ids(raw).groupBy("ingest_date", "id").agg(
         F.max(F.col("listing") == "now_playing").alias("np"),
         F.max(F.col("listing") == "upcoming").alias("up"))
-    return per_title.groupBy("ingest_date").agg(
+    counts = per_title.groupBy("ingest_date").agg(
         F.count(F.when(F.col("np"), 1)).alias("now_playing"),
         F.count(F.when(F.col("up"), 1)).alias("upcoming"),
         F.count(F.when(F.col("np") & F.col("up"), 1)).alias("both"),
         F.count(F.lit(1)).alias("either"))
+    # A day whose rows all lack an id is still a landed day, with zero titles.
+    days = raw.listings().select("ingest_date").distinct()
+    return days.join(counts, "ingest_date", "left").select(
+        "ingest_date", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("now_playing", "upcoming", "both", "either")])
 
 
 def current_state(rows: DataFrame) -> DataFrame:
@@ -169,7 +173,7 @@ def listing_turnover(spark: SparkSession, raw_root: str) -> DataFrame:
         F.count(F.when(F.col("_today") & F.col("_yesterday").isNull(), 1)).alias("entered"),
         F.count(F.when(F.col("_today").isNull() & F.col("_yesterday"), 1)).alias("left"),
         F.count(F.when(F.col("_today") & F.col("_yesterday"), 1)).alias("stayed"))
-    present = listing_ids(raw).select("listing", "ingest_date").distinct()
+    present = raw.listings().select("listing", "ingest_date").distinct()
     first = present.groupBy("listing").agg(F.min("ingest_date").alias("_first"))
     days = present.join(first, "listing").where(F.col("ingest_date") > F.col("_first")).select(
         "listing", "ingest_date")

@@ -7,14 +7,19 @@ _LISTING_IDS = """ids AS (
   UNION
   SELECT DISTINCT 'upcoming', ingest_date, id FROM upcoming_movies_raw WHERE id IS NOT NULL)"""
 
-LISTING_MEMBERSHIP_DAILY = f"""WITH {_LISTING_IDS}
+LISTING_MEMBERSHIP_DAILY = f"""WITH {_LISTING_IDS},
+landed AS (SELECT ingest_date FROM now_playing_raw UNION SELECT ingest_date FROM upcoming_movies_raw),
+counted AS (
 SELECT ingest_date,
        count(DISTINCT id) FILTER (WHERE listing = 'now_playing') AS now_playing,
        count(DISTINCT id) FILTER (WHERE listing = 'upcoming') AS upcoming,
        count(*) FILTER (WHERE listing = 'now_playing'
                         AND id IN (SELECT id FROM ids i WHERE i.listing = 'upcoming' AND i.ingest_date = ids.ingest_date)) AS both,
        count(DISTINCT id) AS either
-FROM ids GROUP BY ingest_date"""
+FROM ids GROUP BY ingest_date)
+SELECT l.ingest_date, coalesce(c.now_playing, 0) AS now_playing, coalesce(c.upcoming, 0) AS upcoming,
+       coalesce(c.both, 0) AS both, coalesce(c.either, 0) AS either
+FROM landed l LEFT JOIN counted c USING (ingest_date)"""
 
 MOVIES_CURRENT = """WITH rows AS (
   SELECT 'now_playing' AS listing, 0 AS listing_rank, * FROM now_playing_raw WHERE id IS NOT NULL
@@ -52,7 +57,8 @@ SELECT id, ingest_date, popularity,
 FROM daily"""
 
 LISTING_TURNOVER = f"""WITH {_LISTING_IDS},
-days AS (SELECT DISTINCT listing, ingest_date FROM ids),
+days AS (SELECT DISTINCT 'now_playing' AS listing, ingest_date FROM now_playing_raw
+         UNION SELECT DISTINCT 'upcoming', ingest_date FROM upcoming_movies_raw),
 eligible AS (SELECT listing, ingest_date FROM days d
              WHERE ingest_date > (SELECT min(ingest_date) FROM days x WHERE x.listing = d.listing))
 SELECT e.listing, e.ingest_date,

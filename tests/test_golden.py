@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions import dates, literals
 from reelmart.operators.allocation import equal_split
-from reelmart.plans import marts
+from reelmart.plans import history, marts
 from reelmart.sources.raw import LISTING_FIELDS, SCHEMAS, RawTables
 
 DETAIL_DDL = ("budget BIGINT, genres STRING, id BIGINT, original_title STRING, production_companies STRING, "
@@ -242,3 +242,16 @@ def test_equal_split_operator(spark):
                                  "k INT, amount BIGINT")
     got = sorted((r.k, r.amount_split) for r in equal_split(rows, "k", ["amount"]).collect())
     assert got == [(1, 3), (1, 3), (1, 3), (2, 5), (3, None), (4, -3), (4, -3)]
+
+
+def test_a_day_with_only_null_ids_is_still_a_listing_day(spark, scratch):
+    d1, d2, d3 = dt.date(2021, 6, 1), dt.date(2021, 6, 2), dt.date(2021, 6, 3)
+    _write_listing(spark, os.path.join(scratch, "now_playing_raw.parquet"), [
+        (1, d1, 1.0, 1), (2, d1, 1.0, 1), (None, d2, 1.0, 1), (2, d3, 1.0, 1), (3, d3, 1.0, 1)])
+    _write_listing(spark, os.path.join(scratch, "upcoming_movies_raw.parquet"), [(2, d1, 1.0, 1)])
+    membership = {r.ingest_date: (r.now_playing, r.upcoming, r.both, r.either)
+                  for r in history.listing_membership_daily(spark, scratch).collect()}
+    assert membership == {d1: (2, 1, 1, 2), d2: (0, 0, 0, 0), d3: (2, 0, 0, 2)}
+    turnover = {(r.listing, r.ingest_date): (r.entered, r.left, r.stayed)
+                for r in history.listing_turnover(spark, scratch).collect()}
+    assert turnover == {("now_playing", d2): (0, 2, 0), ("now_playing", d3): (2, 0, 0)}
