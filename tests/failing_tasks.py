@@ -25,7 +25,9 @@ def _fail_first_attempt(value):
 
 
 def main(raw_root: str, scratch: str) -> None:
-    spark = build_session("failing-tasks", master="local[4,3]", extra={"spark.sql.shuffle.partitions": "4"})
+    spark = build_session("failing-tasks", master="local[4,3]",
+                          extra={"spark.sql.shuffle.partitions": "4",
+                                 "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="failing-tasks-warehouse-")})
     spark.sparkContext.setLogLevel("OFF")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="failing-tasks-"))
