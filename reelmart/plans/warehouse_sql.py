@@ -10,8 +10,10 @@ REFRESH_WAREHOUSE = " UNION ALL ".join(
                       ("genres_with_counts", BUILD_GENRES), ("director_details", BUILD_DIRECTORS),
                       ("movies_details", BUILD_FACT)])
 
+# Timestamps are returned as naive UTC values, as Spark returns them in a UTC session.
 LOAD_RAW_DAY = """SELECT id, ingest_date, budget, genres, original_title, production_companies,
-       production_countries, release_date, revenue, title, fetched_at FROM movie_details_raw"""
+       production_countries, release_date, revenue, title, fetched_at AT TIME ZONE 'UTC' AS fetched_at
+FROM movie_details_raw"""
 
 _LATEST = "(SELECT max(d) FROM (" + " UNION ALL ".join(
     f"SELECT max(ingest_date) AS d FROM {t}" for t in RAW_TABLES) + "))"
