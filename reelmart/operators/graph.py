@@ -54,12 +54,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
                .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
                .distinct().checkpoint())
     for _ in range(max_rounds):
-        following = _small_star(_large_star(current)).checkpoint()
-        # One job compares the edge sets: any edge on one side only means another round.
-        compared = (following.withColumn("_new", F.lit(True))
-                    .join(current.withColumn("_old", F.lit(True)), ["src", "dst"], "full_outer"))
+        # The round's edges are stored next to the previous round's so that one
+        # checkpoint holds both the new edge set and whether anything changed.
+        following = _small_star(_large_star(current)).withColumn("_new", F.lit(True))
+        compared = following.join(current.withColumn("_old", F.lit(True)), ["src", "dst"], "full_outer")
+        compared = compared.checkpoint()
         changed = compared.where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
-        current = following
+        current = compared.where(F.col("_new")).select("src", "dst")
         if changed == 0:
             break
     else:
