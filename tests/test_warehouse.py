@@ -175,3 +175,13 @@ def test_producer_share_changes_follow_daily_shares(spark, sf_dir, scratch):
             expected = None if row.profit is None or before[1].profit is None else row.profit - before[1].profit
             assert out.profit_change == expected
         last_seen[producer] = (day, row)
+
+
+def test_create_warehouse_tables_partitions_raw_tables_by_day(spark, sf_dir, scratch):
+    wh = Warehouse(spark, scratch)
+    tables = warehouse.create_warehouse_tables(spark, sf_dir, warehouse=wh)
+    assert len(tables) == len(warehouse.RAW_LAYER)
+    for table in tables:
+        partitions = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+        assert partitions == ["ingest_date"]
+        assert spark.table(table).count() == 0
