@@ -20,8 +20,10 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     # Every node links its larger neighbours to the smallest node of its neighbourhood.
+    # The minima are stored first: Spark splits a hot node's join only when both
+    # sides come straight from a shuffle, not from an aggregate.
     sym = _both_ways(edges)
-    smallest = sym.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    smallest = sym.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m")).checkpoint()
     linked = sym.where(F.col("dst") > F.col("src")).join(smallest, "src")
     return linked.select(F.col("dst").alias("src"), F.col("m").alias("dst")).where(
         F.col("src") != F.col("dst")).distinct()
@@ -29,42 +31,43 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     # Every node links itself and its smaller neighbours to the smallest of them.
-    sym = _both_ways(edges).where(F.col("dst") <= F.col("src"))
-    smallest = sym.groupBy("src").agg(F.min("dst").alias("m"))
-    linked = sym.join(smallest, "src")
+    down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    smallest = down.groupBy("src").agg(F.min("dst").alias("m")).checkpoint()
+    linked = down.join(smallest, "src")
     out = (linked.select(F.col("dst").alias("src"), F.col("m").alias("dst"))
            .unionByName(smallest.select("src", F.col("m").alias("dst"))))
     return out.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _digest(edges: DataFrame) -> tuple:
+    """Count and order-free hashes of an edge set; equal sets have equal digests."""
+    h = F.xxhash64(F.greatest("src", "dst"), F.least("src", "dst"))
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(h.cast("decimal(20,0)")), F.bit_xor(h)).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the smallest node of its component.
 
     ``edges`` holds (src, dst) pairs of any orderable type.  Alternating
     large-star and small-star rounds (Kiveris et al., "Connected Components
     in MapReduce and Beyond", 2014) turn each component into a star around
-    its smallest node in O(log^2 n) rounds.  Neighbourhood minima are
-    partial aggregates, so a hub node costs one small buffer per task.
-    Returns (node, component).
+    its smallest node in O(log^2 n) rounds; they go on until a round leaves
+    the edges as they were.  Neighbourhood minima are partial aggregates, so
+    a hub node costs one small buffer per task.  Returns (node, component).
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(edges.sparkSession)
     current = (edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()
                                                 & (F.col("src") != F.col("dst")))
-               .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+               .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
                .distinct().checkpoint())
-    for _ in range(max_rounds):
-        # The round's edges are stored next to the previous round's so that one
-        # checkpoint holds both the new edge set and whether anything changed.
-        following = _small_star(_large_star(current)).withColumn("_new", F.lit(True))
-        compared = following.join(current.withColumn("_old", F.lit(True)), ["src", "dst"], "full_outer")
-        compared = compared.checkpoint()
-        changed = compared.where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
-        current = compared.where(F.col("_new")).select("src", "dst")
-        if changed == 0:
+    before = _digest(current)
+    while before[0]:
+        large = _large_star(current).checkpoint()
+        current = _small_star(large).checkpoint()
+        after = _digest(current)
+        if after == before:
             break
-    else:
-        raise RuntimeError("components did not settle")
+        before = after
     stars = _both_ways(current)
     return stars.groupBy(F.col("src").alias("node")).agg(
         F.least(F.min("dst"), F.col("src")).alias("component"))
