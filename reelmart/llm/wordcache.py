@@ -13,7 +13,7 @@ class WordCache(dict):
     the cache starts afresh, which bounds its memory and changes no result.
     """
 
-    def __init__(self, compute: Callable[[bytes], object], limit: int = 400_000):
+    def __init__(self, compute: Callable[[bytes], object], limit: int = 1_000_000):
         super().__init__()
         self._compute, self._limit = compute, limit
 
