@@ -130,7 +130,9 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     """
     masks = F.array(*[F.struct(F.lit(keep).cast("long").alias("keep"), F.lit(flip).cast("long").alias("flip"))
                       for keep, flip in ball_masks(max_bits)])
-    variants = (fingerprints.select("fingerprint", F.explode(masks).alias("m"))
+    # Spread by number: each fingerprint becomes many rows, so few partitions would be too few tasks.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = (fingerprints.repartition(tasks, "fingerprint").select("fingerprint", F.explode(masks).alias("m"))
                 .select(F.col("fingerprint").bitwiseAND(F.col("m.keep")).bitwiseXOR(F.col("m.flip")).alias("variant"),
                         "fingerprint"))
     return (variants.repartition("variant").sortWithinPartitions("variant")
