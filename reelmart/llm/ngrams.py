@@ -171,7 +171,7 @@ def held_out(doc_id: Column, parts: int, part: int) -> Column:
 
 
 def scored(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-           classes: int = 1024, known_words: int = 200_000) -> DataFrame:
+           classes: int = 1024, known_words: int = 100_000) -> DataFrame:
     """One row per row of ``docs``: (id, n_tokens, n_known, train_tokens, base_score, score).
 
     Scores are log10 probabilities of the whole text and its end.  ``base_score``
@@ -184,7 +184,9 @@ def scored(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_co
     """
     counts = stored(word_counts(training, text_col), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    top = [(bytes(r["word"]), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(known_words).collect()]
+    # Stored first: collected directly, every task would send the driver as many words.
+    frequent = stored(counts.orderBy(F.desc("n"), "word").limit(known_words), "frequent-words")
+    top = sorted(((bytes(r["word"]), r["n"]) for r in frequent.collect()), key=lambda w: (-w[1], w[0]))
     # END is class 0 and words without a class share the last one.
     own = [END] + [w for w, _ in top if w != END][:classes - 2]
     place = {w: i for i, w in enumerate(own)}

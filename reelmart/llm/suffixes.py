@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from reelmart.llm.passages import SPAN, WIDTH, merged_spans, window_places
 from reelmart.llm.text import lower_words, read_table, stored
 
-#: Words carried on either side.  A longer match holds another selected place.
-REACH = SPAN + 6
-SUFFIXES = "window long, after binary, before binary, first {id}, last {id}"
+#: Words carried on either side of a window.  A longer match holds another selected place.
+REACH = SPAN
 
 
 def _common(a: bytes, b: bytes) -> int:
@@ -34,34 +33,37 @@ def _common(a: bytes, b: bytes) -> int:
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Longest match of each sorted suffix with a neighbour: words ``left`` of the place and ``right`` from it.
+    """Longest match of each sorted suffix with a neighbour from another document.
 
-    ``edge`` marks the first and the last suffix of a task, which have another neighbour elsewhere.
+    ``left`` and ``right`` are the words matched before and after the window.  The
+    first and the last suffixes of a task have another neighbour elsewhere; they
+    keep their words and are marked by ``edge``.
     """
-    def match(a: dict, b: dict) -> tuple[int, int]:
-        if a["window"] != b["window"] or (a["first"] == a["last"] == b["first"] == b["last"]):
-            return 0, 0
-        return _common(a["before"], b["before"]), _common(a["after"], b["after"])
-
-    def result(row: dict, found: list[tuple[int, int]], edge: bool) -> dict:
-        if row["first"] != row["last"]:  # other documents have the very same words around the place
-            found = [*found, (_common(row["before"], row["before"]), _common(row["after"], row["after"]))]
-        left, right = max(found, key=sum, default=(0, 0))
-        return row | {"left": left, "right": right, "edge": edge}
-
-    held, with_last, first, kinds = None, [], True, None
-    for batch in batches:
-        kinds = batch.schema
+    before: dict | None = None  # the last suffix of the document that came before
+    run: list[dict] = []  # suffixes of one window and document, next to each other
+    first = True
+
+    def matched(after: dict | None) -> list[dict]:
         out = []
+        for row in run:
+            found = [(_common(row["before"], other["before"]), _common(row["after"], other["after"]))
+                     for other in (before, after) if other and other["window"] == row["window"]]
+            left, right = max(found, key=sum, default=(-1, -1))
+            edge = first or after is None
+            out.append(row | {"left": left, "right": right, "edge": edge} | ({} if edge else {"before": None, "after": None}))
+        return out
+
+    kinds = None
+    for batch in batches:
+        kinds, out = batch.schema, []
         for row in batch.to_pylist():
-            if held is not None:
-                found = match(held, row)
-                out.append(result(held, [*with_last, found], first))
-                with_last, first = [found], False
-            held = row
+            if run and (row["window"], row["id"]) != (run[0]["window"], run[0]["id"]):
+                out += matched(row)
+                before, run, first = run[-1], [], False
+            run.append(row)
         yield _batch(out, kinds)
-    if held is not None:
-        yield _batch([result(held, with_last, True)], kinds)
+    if run:
+        yield _batch(matched(None), kinds)
 
 
 def _batch(rows: list[dict], kinds: pa.Schema) -> pa.RecordBatch:
@@ -69,26 +71,29 @@ def _batch(rows: list[dict], kinds: pa.Schema) -> pa.RecordBatch:
 
 
 def _contexts(docs: DataFrame, places: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, at, window, after, before) for each place: the suffix and, last word first, what stands before it."""
+    """(id, at, window, first_id, after, before) for each place: the words that follow its
+    window and, last word first, those that stand before it."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    wanted = stored(places.groupBy("id").agg(F.collect_set(F.struct("at", "window")).alias("places")), "repeated-places")
+    wanted = stored(places.groupBy("id").agg(F.collect_set(F.struct("at", "window", "first_id")).alias("places")), "repeated-places")
     kind = texts.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            key = batch.schema.field("id").type
+            schema = pa.schema([("id", key), ("at", pa.int32()), ("window", pa.int64()), ("first_id", key),
+                                ("after", pa.binary()), ("before", pa.binary())])
             for i in range(0, batch.num_rows, 256):  # long texts at many places make large batches
                 rows = []
                 for row in batch.slice(i, 256).to_pylist():
                     found = lower_words(row["text"])
                     for place in row["places"]:
                         at = place["at"]
-                        rows.append({"id": row["id"], **place, "after": b" ".join(found[at:at + WIDTH + REACH]),
+                        rows.append({"id": row["id"], **place, "after": b" ".join(found[at + WIDTH:at + WIDTH + REACH]),
                                      "before": b" ".join(found[max(0, at - REACH):at][::-1])})
-                yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                    ("id", batch.schema.field("id").type), ("at", pa.int32()), ("window", pa.int64()),
-                    ("after", pa.binary()), ("before", pa.binary())]))
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return texts.join(wanted, "id").mapInArrow(cut, f"id {kind}, at int, window long, after binary, before binary")
+    return texts.join(wanted, "id").mapInArrow(
+        cut, f"id {kind}, at int, window long, first_id {kind}, after binary, before binary")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50) -> DataFrame:
@@ -103,25 +108,22 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     if least_words < SPAN + WIDTH - 1:
         raise ValueError(f"passages under {SPAN + WIDTH - 1} words are not found reliably")
-    places = window_places(docs, id_col, text_col)
-    shared = stored(places.groupBy("window").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-                    .where("first_id <> last_id").drop("last_id"), "shared-windows")
-    around = stored(_contexts(docs, places.join(shared, "window", "left_semi"), id_col, text_col), "suffixes")
-
-    # Suffixes with the same words on both sides are one row, however many documents hold them.
-    kind = around.schema["id"].dataType.simpleString()
-    suffixes = stored(around.groupBy("window", "after", "before").agg(F.min("id").alias("first"), F.max("id").alias("last")),
-                      "distinct-suffixes")
-    order = ["window", "after", "before"]
-    schema = SUFFIXES.format(id=kind) + ", left int, right int, edge boolean"
+    places = stored(window_places(docs, id_col, text_col), "window-places")
+    shared = (places.groupBy("window").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+              .where("first_id <> last_id").drop("last_id"))
+    # Stored first, so that Spark can split the join at a window that very many documents hold.
+    suffixes = stored(_contexts(docs, places.join(stored(shared, "shared-windows"), "window"), id_col, text_col), "suffixes")
+
+    # Ranges of the whole sort key split even a window that a third of all documents hold.
+    order = ["window", "after", "before", "id", "at"]
+    kind = suffixes.schema["id"].dataType.simpleString()
+    schema = f"id {kind}, at int, window long, first_id {kind}, after binary, before binary, left int, right int, edge boolean"
     compared = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compared, schema), "compared")
-    # Two suffixes per task have a neighbour in another task: few enough to compare in one.
+    # The suffixes at both ends of each task are few enough to compare in one.
     edges = compared.where("edge").select(*suffixes.columns).coalesce(1).sortWithinPartitions(*order).mapInArrow(_compared, schema)
-    matches = (compared.unionByName(edges).groupBy(*order).agg(F.max(F.struct(
-        (F.col("left") + F.col("right")).alias("words"), "left", "right")).alias("m"))
-        .where(F.col("m.words") >= least_words).select(*order, "m.left", "m.right"))
-    spans = (around.join(stored(matches, "matches"), order).join(shared, "window")
-             .select("id", (F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right")).alias("end"), "first_id"))
+    spans = (compared.unionByName(edges).where(F.col("left") + WIDTH + F.col("right") >= least_words)
+             .select("id", (F.col("at") - F.col("left")).alias("start"),
+                     (F.col("at") + WIDTH + F.col("right")).alias("end"), "first_id"))
     return merged_spans(spans, "first_id").withColumnRenamed("id", id_col)
 
 

@@ -42,5 +42,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     what came before, and two readers see the same rows.
     """
     path = fresh_dir(df.sparkSession, "llm", name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
