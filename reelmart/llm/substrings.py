@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from reelmart.llm.passages import GRAM, WIDTH, merged_spans, selected, window_places
 from reelmart.llm.text import lower_words, read_table, stored
@@ -32,14 +34,15 @@ def tuned_bands(similarity: float, recall: float, most: int = 12) -> tuple[int,
 
 
 def _shingled(docs: DataFrame, id_col: str, text_col: str, bands: int, rows: int) -> DataFrame:
-    """(window, id, bands) of every paragraph."""
+    """(id, at, window, bands) of every paragraph."""
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col(id_col).isNotNull())
     rng = np.random.default_rng(17)
     factors = rng.integers(1, 1 << 63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            taken, windows, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros((0, bands), np.uint64)]
+            taken, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            windows, keys = [np.zeros(0, np.uint64)], [np.zeros((0, bands), np.uint64)]
             for i, text in enumerate(batch.column(1)):
                 places, hashes, grams = selected(lower_words(text.as_py()))
                 if not len(places):
@@ -51,15 +54,17 @@ def _shingled(docs: DataFrame, id_col: str, text_col: str, bands: int, rows: int
                     key = (key ^ least[:, :, r]) * np.uint64(0x9E3779B97F4A7C15)
                     key ^= key >> np.uint64(29)
                 taken.append(np.full(len(places), i))
+                starts.append(places)
                 windows.append(hashes)
                 keys.append(key)
             flat = np.concatenate(keys).view(np.int64).ravel()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(np.concatenate(taken))), pa.array(np.concatenate(windows).view(np.int64)),
+                [batch.column(0).take(pa.array(np.concatenate(taken))), pa.array(np.concatenate(starts).astype(np.int32)),
+                 pa.array(np.concatenate(windows).view(np.int64)),
                  pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, bands, dtype=np.int32)), pa.array(flat))],
-                ["id", "window", "bands"])
+                ["id", "at", "window", "bands"])
 
-    return source.mapInArrow(find, f"id {source.schema['id'].dataType.simpleString()}, window long, bands array<long>")
+    return source.mapInArrow(find, f"id {source.schema['id'].dataType.simpleString()}, at int, window long, bands array<long>")
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,25 +85,37 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["src", "dst"])
 
 
-def _contents(docs: DataFrame, samples: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(window, shingles) for one place (id, window) of each paragraph asked for."""
+def _contents(docs: DataFrame, places: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(window, words) read at one place (id, at, window) of each paragraph asked for."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    wanted = stored(samples.groupBy("id").agg(F.collect_set("window").alias("windows")), "candidate-places")
+    wanted = stored(places.groupBy("id").agg(F.collect_list(F.struct("at", "window")).alias("places")), "candidate-places")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: dict[int, list[bytes]] = {}
-            for row in batch.to_pylist():
-                found, asked = lower_words(row["text"]), set(row["windows"])
-                places, hashes, _ = selected(found)
-                for at, window in zip(places.tolist(), hashes.view(np.int64).tolist()):
-                    if window in asked:
-                        out[window] = [b" ".join(found[k:k + GRAM]) for k in range(at, at + SHINGLES)]
-            yield pa.RecordBatch.from_arrays([pa.array(out.keys(), pa.int64()), pa.array(out.values(), pa.list_(pa.binary()))],
-                                             ["window", "shingles"])
+            windows, contents = [], []
+            for text, places in zip(batch.column("text"), batch.column("places")):
+                found = lower_words(text.as_py())
+                for place in places.as_py():
+                    windows.append(place["window"])
+                    contents.append(b" ".join(found[place["at"]:place["at"] + WIDTH]))
+            yield pa.RecordBatch.from_arrays([pa.array(windows, pa.int64()), pa.array(contents, pa.binary())], ["window", "words"])
 
-    found = texts.join(wanted, "id").mapInArrow(cut, "window long, shingles array<binary>")
-    return found.dropDuplicates(["window"])
+    return texts.join(wanted, "id").mapInArrow(cut, "window long, words binary")
+
+
+def shingle_set(words: bytes) -> set[tuple]:
+    found = words.split(b" ")
+    return set(zip(*(found[k:] for k in range(GRAM))))
+
+
+@F.pandas_udf(DoubleType())
+def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Exact similarity of the five-word shingles of two paragraphs."""
+    out = []
+    for x, y in zip(map(shingle_set, map(bytes, a)), map(shingle_set, map(bytes, b))):
+        shared = len(x & y)
+        out.append(shared / max(1, len(x) + len(y) - shared))
+    return pd.Series(out, dtype="float64")
 
 
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -115,17 +132,17 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     bands, rows = tuned_bands(similarity, recall)
     # Exact copies of a paragraph are one row from here on, however many there are.
     distinct = stored(_shingled(docs, id_col, text_col, bands, rows).groupBy("window").agg(
-        F.min("id").alias("first"), F.max("id").alias("last"), F.first("bands").alias("bands")), "paragraphs")
+        F.min(F.struct("id", "at")).alias("place"), F.max("id").alias("last"), F.first("bands").alias("bands"))
+        .withColumn("first", F.col("place.id")), "paragraphs")
     meeting = (distinct.select(F.explode("bands").alias("band"), "window").repartition("band")
                .sortWithinPartitions("band", "window").mapInArrow(_met, "src long, dst long").distinct())
     meeting = stored(meeting, "candidate-pairs")
     asked = meeting.select(F.col("src").alias("window")).union(meeting.select("dst")).distinct()
-    samples = distinct.join(stored(asked, "candidates"), "window").select(F.col("first").alias("id"), "window")
-    contents = stored(_contents(docs, samples, id_col, text_col), "candidate-contents")
-    sides = [contents.select(F.col("window").alias(side), F.array_distinct("shingles").alias(f"{side}_set")) for side in ("src", "dst")]
-    shared = F.size(F.array_intersect("src_set", "dst_set"))
+    places = distinct.join(stored(asked, "candidates"), "window").select("place.id", "place.at", "window")
+    contents = stored(_contents(docs, places, id_col, text_col), "candidate-contents")
+    sides = [contents.select(F.col("window").alias(side), F.col("words").alias(f"{side}_words")) for side in ("src", "dst")]
     links = (meeting.join(sides[0], "src").join(sides[1], "dst")
-             .where(shared >= similarity * (F.size("src_set") + F.size("dst_set") - shared)).select("src", "dst"))
+             .where(jaccard("src_words", "dst_words") >= similarity).select("src", "dst"))
     members = connected_components(links).withColumnRenamed("node", "window")
     classed = distinct.select("window", "first", "last").join(members, "window", "left").withColumn(
         "class_id", F.coalesce("component", "window"))
