@@ -52,6 +52,9 @@ _QUOTED = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+\""""
 # Python constants and their JSON spelling.
 _CONSTANTS = (("None", "null"), ("True", "true"), ("False", "false"))
 
+# \\U escapes have no JSON form; text with one does not decode.
+_WIDE_ESCAPE = r"(?<!\\)(?:\\\\)*+\\U[0-9a-fA-F]{8}"
+
 _JSON_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowBackslashEscapingAnyCharacter": "true",
@@ -81,8 +84,10 @@ def _looks_like_list(text: Column) -> Column:
 
 def decode_list(text: Column, data_type: T.ArrayType) -> Column:
     """Parse a Python-literal list into a typed array; null if it does not parse."""
-    parsed = F.from_json(literal_to_json(text), data_type.simpleString(), _JSON_OPTIONS)
-    return F.when(_looks_like_list(text), parsed)
+    # Inside an object, text that goes on after the list makes the whole fail.
+    wrapped = F.concat(F.lit('{"v":'), literal_to_json(text), F.lit("}"))
+    parsed = F.from_json(wrapped, f"struct<v:{data_type.simpleString()}>", _JSON_OPTIONS)["v"]
+    return F.when(_looks_like_list(text) & ~text.rlike(_WIDE_ESCAPE), parsed)
 
 
 def undecodable(text: Column, decoded: Column) -> Column:

@@ -8,6 +8,8 @@ values that reach the driver are per-round change counts.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,8 +75,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.least(F.min("dst"), F.col("src")).alias("component"))
 
 
-def bipartite_hops(links: DataFrame, item: str, via: str, sources: DataFrame,
-                   max_rounds: int = 10_000) -> DataFrame:
+def bipartite_hops(links: DataFrame, item: str, via: str, sources: DataFrame) -> DataFrame:
     """Breadth-first walk item -> via -> item from ``sources``; the fewest ``via`` steps per item.
 
     ``links`` holds (item, via) pairs and ``sources`` one ``item`` column.
@@ -89,7 +90,7 @@ def bipartite_hops(links: DataFrame, item: str, via: str, sources: DataFrame,
         "hops", F.lit(0)).checkpoint()
     frontier = reached
     seen_via = spark.createDataFrame([], links.select(via).schema)
-    for step in range(1, max_rounds + 1):
+    for step in count(1):
         new_via = (frontier.join(links, item).select(via).distinct()
                    .join(seen_via, via, "left_anti")).checkpoint()
         if new_via.isEmpty():

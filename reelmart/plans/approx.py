@@ -26,13 +26,11 @@ def approx_genre_volume(spark: SparkSession, raw_root: str, run_date=None,
                         as_of: int | None = None) -> DataFrame:
     """Estimated titles per listed genre over the last five calendar years."""
     raw = r.RawTables(spark, raw_root)
-    day = raw.run_date(run_date)
+    day = raw.run_date(run_date, r.MOVIE_DETAILS, r.GENRE_LIST)
     y = as_of or day.year
     details = raw.day(r.MOVIE_DETAILS, day).select("id", "genres", "release_date")
     year = F.year(dates.strict_date(F.col("release_date")))
-    pairs = (details.where((year >= y - 4) & (year <= y)).select("id", "genres")
-             .repartition("id").distinct()
-             .select("id", F.explode(literals.genres(F.col("genres"))).alias("g"))
+    pairs = (details.where((year >= y - 4) & (year <= y)).select("id", F.explode(literals.genres(F.col("genres"))).alias("g"))
              .select(F.col("g.id").alias("genre_id"), "id").where(F.col("genre_id").isNotNull()))
     estimates = pairs.groupBy(F.col("genre_id").alias("id")).agg(
         F.approx_count_distinct("id", DISTINCT_RSD).alias("n"))

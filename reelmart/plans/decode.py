@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +36,9 @@ def quarantined_lists(details: DataFrame, column: str) -> DataFrame:
                     F.col(column).alias("text")))
 
 
-def write_quarantine(spark: SparkSession, rows: DataFrame, name: str) -> str:
-    """Store set-aside rows under the shared folder; returns the folder."""
-    path = job_dir(spark, "quarantine", name)
+def write_quarantine(spark: SparkSession, rows: DataFrame, name: str, raw_root: str) -> str:
+    """Store rows set aside from one raw folder under the shared folder; returns the folder."""
+    path = job_dir(spark, "quarantine", name, hashlib.sha1(raw_root.rstrip("/").encode()).hexdigest()[:12])
     rows.write.mode("overwrite").parquet(path)
     return path
 
@@ -57,7 +59,7 @@ def movie_companies(spark: SparkSession, raw_root: str, quarantine: bool = True)
     raw = r.RawTables(spark, raw_root)
     details = raw.table(r.MOVIE_DETAILS).select("id", "ingest_date", "production_companies")
     if quarantine:
-        write_quarantine(spark, quarantined_lists(details, "production_companies"), "movie_companies")
+        write_quarantine(spark, quarantined_lists(details, "production_companies", raw_root), "movie_companies")
     return company_elements(details).distinct()
 
 
@@ -105,7 +107,7 @@ def typed_movie_details(spark: SparkSession, raw_root: str, quarantine: bool = T
         for column in LIST_DECODERS:
             part = quarantined_lists(details, column)
             bad = part if bad is None else bad.unionByName(part)
-        write_quarantine(spark, bad.distinct(), "typed_movie_details")
+        write_quarantine(spark, bad.distinct(), "typed_movie_details", raw_root)
     return typed_details_frame(details)
 
 

@@ -220,8 +220,8 @@ def title_revenue_growth(spark: SparkSession, raw_root: str) -> DataFrame:
 def record_sets(records: DataFrame, key: str, fields: list[str], day: str = "ingest_date") -> DataFrame:
     """Per key and day, the sorted set of distinct records (one small array per pair)."""
     keep = [day] + ([key] if key not in fields else []) + fields
-    # Partitioned by (key, day): the deduplication and the grouping share one shuffle.
-    distinct = records.select(*keep).repartition(key, day).distinct()
+    # Partitioned by key: deduplication, grouping and windows over a key's days share one shuffle.
+    distinct = records.select(*keep).repartition(key).distinct()
     return distinct.groupBy(key, day).agg(
         F.array_sort(F.collect_list(F.struct(*fields))).alias("records"))
 
@@ -229,35 +229,38 @@ def record_sets(records: DataFrame, key: str, fields: list[str], day: str = "ing
 def change_feed_frame(details: DataFrame) -> DataFrame:
     """'new', 'gone' or 'changed' per title and day, comparing each day's record set with the day before."""
     sets = record_sets(details, "id", r.DETAIL_FIELDS)
-    today = sets.select("id", "ingest_date", F.col("records").alias("now"))
-    before = sets.select("id", F.date_add("ingest_date", 1).alias("ingest_date"),
-                         F.col("records").alias("before"))
+    by_day = Window.partitionBy("id").orderBy("ingest_date")
+    held = sets.select("id", "ingest_date", "records", F.lag("ingest_date").over(by_day).alias("last_day"),
+                       F.lag("records").over(by_day).alias("last_records"),
+                       F.lead("ingest_date").over(by_day).alias("next_day"))
+    kept_on = F.col("last_day").eqNullSafe(F.date_sub("ingest_date", 1))
+    change = F.when(~kept_on, "new").when(~F.col("records").eqNullSafe(F.col("last_records")), "changed")
+    following = F.date_add("ingest_date", 1)
+    gone = F.when(~F.col("next_day").eqNullSafe(following), "gone")
+    changes = held.select("id", F.explode(F.array(
+        F.struct("ingest_date", change.alias("change")),
+        F.struct(following.alias("ingest_date"), gone.alias("change")))).alias("c")).select(
+            "c.ingest_date", "id", "c.change").where(F.col("change").isNotNull())
     # The earliest day and the set of landed days are one scalar and one
     # row per day: tiny next to the records, whatever the scale.
     earliest = details.agg(F.min("ingest_date")).first()[0]
-    landed_days = details.select("ingest_date").distinct()
-    pairs = (today.join(before, ["id", "ingest_date"], "full_outer")
-             .where(F.col("ingest_date") > F.lit(earliest))
-             .join(landed_days, "ingest_date", "left_semi"))
-    change = (F.when(F.col("before").isNull(), "new")
-              .when(F.col("now").isNull(), "gone")
-              .when(~F.col("now").eqNullSafe(F.col("before")), "changed"))
-    return pairs.select("ingest_date", "id", change.alias("change")).where(F.col("change").isNotNull())
+    return (changes.where(F.col("ingest_date") > F.lit(earliest))
+            .join(details.select("ingest_date").distinct(), "ingest_date", "left_semi"))
 
 
 def details_change_feed(spark: SparkSession, raw_root: str, out_dir: str | None = None) -> DataFrame:
     """New, changed and vanished title records between consecutive days.
 
-    The feed is written partitioned by ingest_date (a rerun replaces the days
-    it holds) and read back, so downstream merges can pick up one day.
+    The feed is written partitioned by ingest_date and read back, so downstream
+    merges can pick up one day.  A rerun replaces it as a whole.
     """
     raw = r.RawTables(spark, raw_root)
     key = hashlib.sha1(raw.root.encode()).hexdigest()[:12]
     out_dir = out_dir or job_dir(spark, "details_change_feed", key)
     feed = change_feed_frame(raw.table(r.MOVIE_DETAILS))
-    (feed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (feed.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("ingest_date").parquet(out_dir))
-    return spark.read.parquet(out_dir).select("ingest_date", "id", "change")
+    return spark.read.schema("id bigint, change string, ingest_date date").parquet(out_dir).select("ingest_date", "id", "change")
 
 
 VERSION_FIELDS = ["name", "also_known_as", "biography", "birthday", "deathday", "gender", "homepage",

@@ -86,7 +86,7 @@ def report_genre_volume(spark: SparkSession, raw_root: str, run_date=None,
                         as_of: int | None = None) -> DataFrame:
     """Titles per listed genre released in the last five calendar years."""
     raw = r.RawTables(spark, raw_root)
-    day = raw.run_date(run_date)
+    day = raw.run_date(run_date, r.MOVIE_DETAILS, r.GENRE_LIST)
     counts = (genre_volume_pairs(raw, day, 5, as_of).groupBy(F.col("genre_id").alias("id"))
               .agg(F.count(F.lit(1)).alias("n")))
     return (listed_genres(raw, day).join(counts, "id", "left")

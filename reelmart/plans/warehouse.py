@@ -34,11 +34,15 @@ RAW_LAYER = {
 CURATED_LAYER = ["movies", "producers_details", "genres_with_counts", "director_details", "movies_details"]
 
 
-def raw_day_frames(raw: r.RawTables, run_date: dt.date) -> dict[str, DataFrame]:
-    """The seven raw partitions of one day, derived from the landed responses."""
+def raw_day_frames(raw: r.RawTables, run_date: dt.date, pages: int | None = None) -> dict[str, DataFrame]:
+    """The seven raw partitions of one day, derived from the landed responses.
+
+    ``pages`` limits the listings to their first pages; by default all are kept.
+    """
+    listed = F.lit(True) if pages is None else F.col("page") <= pages
     directors = extract.seed_director_counts(raw, run_date)
     history = extract.history_ids_frame(raw, run_date)
-    listing = {name: raw.day(name, run_date).where(F.col("page") <= 1).select(*r.LISTING_FIELDS)
+    listing = {name: raw.day(name, run_date).where(listed).select(*r.LISTING_FIELDS)
                for name in (r.NOW_PLAYING, r.UPCOMING)}
     return {
         "now_playing_raw": listing[r.NOW_PLAYING],
@@ -63,12 +67,12 @@ def create_warehouse_tables(spark: SparkSession, raw_root: str, warehouse: Wareh
 
 
 def extract_raw_day(spark: SparkSession, raw_root: str, run_date=None,
-                    warehouse: Warehouse | None = None) -> DataFrame:
+                    warehouse: Warehouse | None = None, pages: int | None = None) -> DataFrame:
     """Write the seven raw partitions of the run day; report their row counts."""
     raw = r.RawTables(spark, raw_root)
     day = raw.run_date(run_date)
     warehouse = warehouse or default_warehouse(spark, raw_root)
-    frames = raw_day_frames(raw, day)
+    frames = raw_day_frames(raw, day, pages)
     for name, df in frames.items():
         warehouse.replace_day(name, df, day)
     written = {name: warehouse.raw(name).where(F.col("ingest_date") == F.lit(day)) for name in frames}
@@ -132,32 +136,54 @@ def expire_raw_partitions(spark: SparkSession, raw_root: str, today=None, keep_d
     return out
 
 
+# Tables that a day's fact is built from.
+FACT_SOURCES = [r.NOW_PLAYING, r.UPCOMING, r.MOVIE_DETAILS, r.MOVIE_CREDITS, r.PERSON_CREDITS]
+
+
+def source_digests(raw: r.RawTables) -> dict[dt.date, str]:
+    """Per landed day of the details, a digest of all rows its fact may read."""
+    found: dict[dt.date, list[str]] = {}
+    for name in FACT_SOURCES:
+        table = raw.table(name)
+        digest = F.sum(F.xxhash64(*table.columns).cast("decimal(20,0)"))
+        for day, rows, total in table.groupBy("ingest_date").agg(F.count(F.lit(1)), digest).collect():
+            found.setdefault(day, []).append(f"{name}:{rows}:{total}")
+    days = [row[0] for row in raw.table(r.MOVIE_DETAILS).select("ingest_date").distinct().collect()]
+    return {day: hashlib.sha1("|".join(found[day]).encode()).hexdigest()[:16] for day in sorted(days)}
+
+
 def backfilled_facts(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
     """The fact of every landed day with a ``run_date`` column, building days not yet written.
 
-    Each day is written to its own ``run_date=`` folder; a day counts as done
-    once its write committed, so a stopped backfill resumes where it left off.
+    Each day is written to a folder named after the day and a digest of its
+    source rows; a day counts as done once that write committed.  A stopped
+    backfill resumes where it left off, and a day whose source was reloaded
+    with other rows is built again.
     """
     raw = r.RawTables(spark, raw_root)
     key = hashlib.sha1(raw.root.encode()).hexdigest()[:12]
     target = (target or job_dir(spark, "backfill_fact", key)).rstrip("/")
-    days = sorted(row[0] for row in raw.table(r.MOVIE_DETAILS).select("ingest_date").distinct().collect())
-    for day in days:
-        path = f"{target}/run_date={day.isoformat()}"
+    paths = {day: f"{target}/run_date={day.isoformat()}/source={digest}" for day, digest in source_digests(raw).items()}
+    for day, path in paths.items():
         if not committed(spark, path):
             marts.fact_frame(raw, day).write.mode("overwrite").parquet(path)
-    facts = spark.read.option("basePath", target).parquet(
-        *[f"{target}/run_date={d.isoformat()}" for d in days])
-    return facts.withColumn("run_date", F.col("run_date").cast("date"))
+    schema = marts.fact_frame(raw, next(iter(paths))).schema
+    facts = spark.read.schema(schema).option("basePath", target).parquet(*paths.values())
+    return facts.withColumn("run_date", F.col("run_date").cast("date")).drop("source")
 
 
 def backfill_fact_days(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
-    """Build the fact for every landed day, skipping days already written; report daily totals."""
+    """Build the fact for every landed day, skipping days already written; report daily totals.
+
+    A day without facts has a row too, with counts of zero and null sums.
+    """
     facts = backfilled_facts(spark, raw_root, target)
-    return facts.groupBy("run_date").agg(
+    days = r.RawTables(spark, raw_root).table(r.MOVIE_DETAILS).select(F.col("ingest_date").alias("run_date")).distinct()
+    totals = facts.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("fact_rows"), F.count_distinct("id").alias("movies"),
         F.sum("budget_split").alias("budget"), F.sum("revenue_split").alias("revenue"),
         F.sum("profit_split").alias("profit"))
+    return days.join(totals, "run_date", "left").na.fill(0, ["fact_rows", "movies"])
 
 
 def producer_share_changes(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:

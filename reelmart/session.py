@@ -39,19 +39,12 @@ def apply_session_defaults(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir`` (or the checkpoint folder set on the
-    context).  Jobs never fall back to a machine-local folder: on a cluster
-    every executor must see what the others wrote.
+    ``spark.checkpoint.dir``, or else a folder of the warehouse.  Both stay the
+    same from session to session, so streams and backfills go on where they
+    stopped, and every executor sees what the others wrote.
     """
-    sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return (configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_jobs").rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -119,7 +119,12 @@ class Warehouse:
             self.spark.catalog.dropTempView(view)
 
     def raw(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.raw_path(name))
+        """The stored table; its catalog schema also reads a table whose days are all empty."""
+        table = self.raw_table_name(name)
+        reader = self.spark.read
+        if self.spark.catalog.tableExists(table):
+            reader = reader.schema(self.spark.table(table).schema)
+        return reader.parquet(self.raw_path(name))
 
     def raw_days(self, name: str) -> list[dt.date]:
         """Day partitions present in storage (one value per day), whichever session wrote them."""

@@ -8,13 +8,12 @@ Results leave the stream in one of two exactly-once ways:
 
 * append-only landing uses the Parquet file sink, whose commit log makes a
   replayed micro-batch invisible;
-* stateful jobs write each micro-batch's output with ``foreachBatch`` to a
-  folder named after the batch id, overwriting it on replay, and readers
-  fold the batch folders with an idempotent merge (latest, smallest, ...).
+* aggregating jobs reduce each micro-batch by itself and write the partial
+  aggregate with ``foreachBatch`` to a folder named after the batch id,
+  overwriting it on replay; readers fold the batch folders (sums, minima).
 
-State is keyed by ingest day with a three-day watermark, so rows fetched
-up to three days after their day are still counted while old state is
-dropped.
+The batch folders are all the state there is, so a row counts however late
+it arrives: there is no watermark behind which rows are dropped.
 """
 
 from __future__ import annotations
@@ -31,8 +30,6 @@ from reelmart.session import job_dir
 from reelmart.sources import raw as r
 from reelmart.sources.storage import _hadoop_path, committed, list_dirs
 
-LATENESS = "3 days"
-
 
 @dataclass
 class StreamPaths:
@@ -54,7 +51,8 @@ def table_stream(spark: SparkSession, path: str, max_files: int | None = None) -
     the files present when the stream is defined.
     """
     fs, p = _hadoop_path(spark, path)
-    source = path if fs.exists(p) and fs.getFileStatus(p).isDirectory() else path + "*"
+    # A stream's source is a folder or a pattern; this one matches the one file only.
+    source = path if fs.exists(p) and fs.getFileStatus(p).isDirectory() else f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -66,9 +64,10 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _batch_folder_writer(output: str):
+def _batch_folder_writer(output: str, reduce_batch):
+    """Writes ``reduce_batch`` of each micro-batch to the batch's own folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        reduce_batch(batch).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
     return write
 
 
@@ -124,27 +123,24 @@ def count_listings(spark: SparkSession, sources: dict[str, str], paths: StreamPa
                    max_files: int | None = None) -> DataFrame:
     """Per listing and day: distinct titles and rows, updated as rows arrive.
 
-    The stateful step counts rows per (listing, day, id); its cumulative
-    counts are emitted per batch and the latest count per key wins.
+    Each batch counts its rows per (listing, day, id); the counts of all
+    batches add up.
     """
-    rows = (listing_streams(spark, sources, max_files)
-            .withColumn("event_day", F.col("ingest_date").cast("timestamp"))
-            .withWatermark("event_day", LATENESS))
-    per_title = rows.groupBy("listing", "event_day", "id").agg(F.count(F.lit(1)).alias("rows"))
-    _run(per_title.writeStream.outputMode("update").foreachBatch(_batch_folder_writer(paths.output)),
-         paths.checkpoint)
-    batches = read_batches(spark, paths.output,
-                           "listing string, event_day timestamp, id bigint, rows bigint")
-    latest = batches.groupBy("listing", "event_day", "id").agg(
-        F.max_by("rows", "batch_id").alias("rows"))
-    return (latest.groupBy("listing", F.to_date("event_day").alias("ingest_date"))
+    def per_title(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("listing", "ingest_date", "id").agg(F.count(F.lit(1)).alias("rows"))
+
+    _run(listing_streams(spark, sources, max_files).select("listing", "ingest_date", "id")
+         .writeStream.foreachBatch(_batch_folder_writer(paths.output, per_title)), paths.checkpoint)
+    batches = read_batches(spark, paths.output, "listing string, ingest_date date, id bigint, rows bigint")
+    per_id = batches.groupBy("listing", "ingest_date", "id").agg(F.sum("rows").alias("rows"))
+    return (per_id.groupBy("listing", "ingest_date")
             .agg(F.count("id").alias("titles"), F.sum("rows").cast("bigint").alias("rows")))
 
 
 def stream_listing_counts(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Streaming per-day listing counts that accept rows up to three days late."""
+    """Streaming per-day listing counts that accept rows however late they come."""
     return count_listings(spark, default_listing_sources(raw_root),
-                          StreamPaths.under(spark, "listing_counts", raw_root))
+                          StreamPaths.under(spark, "listing_counts_by_batch", raw_root))
 
 
 # ------------------------------------------------------------------- upsert
@@ -188,28 +184,24 @@ DETAIL_RECORD = ["id", "ingest_date", "budget", "genres", "original_title", "pro
 def dedup_details(spark: SparkSession, source: str, paths: StreamPaths,
                   max_files: int | None = None) -> DataFrame:
     """Distinct detail records with the earliest fetch time among their copies."""
-    rows = (table_stream(spark, source, max_files)
-            .withColumn("event_day", F.col("ingest_date").cast("timestamp"))
-            .withWatermark("event_day", LATENESS))
-    firsts = rows.groupBy("event_day", *DETAIL_RECORD).agg(F.min("fetched_at").alias("first_fetched_at"))
-    _run(firsts.writeStream.outputMode("update").foreachBatch(_batch_folder_writer(paths.output)),
-         paths.checkpoint)
+    def firsts(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*DETAIL_RECORD).agg(F.min("fetched_at").alias("first_fetched_at"))
+
+    _run(table_stream(spark, source, max_files).writeStream.foreachBatch(
+        _batch_folder_writer(paths.output, firsts)), paths.checkpoint)
     batches = read_batches(spark, paths.output, _detail_batch_schema(spark, source))
     return batches.groupBy(*DETAIL_RECORD).agg(F.min("first_fetched_at").alias("first_fetched_at"))
 
 
 def _detail_batch_schema(spark: SparkSession, source: str):
-    fs, p = _hadoop_path(spark, source)
-    path = source if fs.exists(p) and fs.getFileStatus(p).isDirectory() else source + "*"
-    sample = spark.read.parquet(path)
-    return sample.select(F.col("ingest_date").cast("timestamp").alias("event_day"), *DETAIL_RECORD,
+    return spark.read.parquet(source).select(*DETAIL_RECORD,
                          F.col("fetched_at").alias("first_fetched_at")).schema
 
 
 def stream_details_dedup(spark: SparkSession, raw_root: str) -> DataFrame:
     """Streaming removal of repeated title detail records across batches and restarts."""
     return dedup_details(spark, f"{raw_root.rstrip('/')}/{r.MOVIE_DETAILS}.parquet",
-                         StreamPaths.under(spark, "details_dedup", raw_root))
+                         StreamPaths.under(spark, "details_dedup_by_batch", raw_root))
 
 
 # ------------------------------------------------------------ company pages
@@ -217,21 +209,21 @@ def stream_details_dedup(spark: SparkSession, raw_root: str) -> DataFrame:
 def clean_company_results(spark: SparkSession, source: str, paths: StreamPaths,
                           max_files: int | None = None) -> DataFrame:
     """Company-to-title pairs per day with the first page showing them, as pages arrive."""
-    rows = (table_stream(spark, source, max_files)
-            .where((F.col("page") >= 1) & (F.col("page") <= F.col("total_pages")) & F.col("id").isNotNull())
-            .withColumn("event_day", F.col("ingest_date").cast("timestamp"))
-            .withWatermark("event_day", LATENESS))
-    pairs = rows.groupBy("event_day", "producer_id", F.col("id").alias("movie_id")).agg(
-        F.min("page").alias("first_page"))
-    _run(pairs.writeStream.outputMode("update").foreachBatch(_batch_folder_writer(paths.output)),
-         paths.checkpoint)
+    rows = table_stream(spark, source, max_files).where(
+        (F.col("page") >= 1) & (F.col("page") <= F.col("total_pages")) & F.col("id").isNotNull())
+
+    def pairs(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("ingest_date", "producer_id", F.col("id").alias("movie_id")).agg(
+            F.min("page").alias("first_page"))
+
+    _run(rows.writeStream.foreachBatch(_batch_folder_writer(paths.output, pairs)), paths.checkpoint)
     batches = read_batches(spark, paths.output,
-                           "event_day timestamp, producer_id bigint, movie_id bigint, first_page int")
-    return (batches.groupBy(F.to_date("event_day").alias("ingest_date"), "producer_id", "movie_id")
+                           "ingest_date date, producer_id bigint, movie_id bigint, first_page int")
+    return (batches.groupBy("ingest_date", "producer_id", "movie_id")
             .agg(F.min("first_page").alias("first_page")))
 
 
 def stream_company_results(spark: SparkSession, raw_root: str) -> DataFrame:
     """Streaming cleanup of company result pages into company-to-title pairs per day."""
     return clean_company_results(spark, f"{raw_root.rstrip('/')}/{r.COMPANY_RESULTS}.parquet",
-                                 StreamPaths.under(spark, "company_results", raw_root))
+                                 StreamPaths.under(spark, "company_results_by_batch", raw_root))

@@ -3,6 +3,7 @@ and the final result equals the whole-table reference."""
 
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -120,3 +121,28 @@ def test_daily_upserts_in_any_order_match_current_table(spark, sf_dir, scratch):
     for day in days[::-1] + days[:1]:
         history.upsert_listing_day(spark, sf_dir, day, state)
     assert spark_rows(history.stored_current_table(spark, state)) == spark_rows(history.movies_current(spark, sf_dir))
+
+
+def test_days_that_arrive_very_late_still_count(spark, sf_dir, scratch):
+    """The newest day lands first, then days three and nine days older, with a restart after each."""
+    jobs_of = {
+        "counts": (["now_playing_raw", "upcoming_movies_raw"], jobs_sql.STREAM_LISTING_COUNTS, lambda f, p: jobs.count_listings(
+            spark, {"now_playing": f["now_playing_raw"], "upcoming": f["upcoming_movies_raw"]}, p, max_files=1)),
+        "details": (["movie_details_raw"], jobs_sql.STREAM_DETAILS_DEDUP,
+                    lambda f, p: jobs.dedup_details(spark, f["movie_details_raw"], p, max_files=1)),
+        "companies": (["company_results_raw"], jobs_sql.STREAM_COMPANY_RESULTS,
+                      lambda f, p: jobs.clean_company_results(spark, f["company_results_raw"], p, max_files=1)),
+    }
+    for job, (tables, sql, run) in jobs_of.items():
+        folders = {t: os.path.join(scratch, job, t) for t in tables}
+        whole = {t: pq.read_table(os.path.join(sf_dir, f"{t}.parquet")) for t in tables}
+        days = sorted(set(whole[tables[0]]["ingest_date"].to_pylist()))
+        order = [[days[-1]], [days[-4]], [days[0]], [d for d in days[1:-1] if d != days[-4]]]
+        paths = jobs.StreamPaths(os.path.join(scratch, job, "out"), os.path.join(scratch, job, "cp"))
+        for n, landed in enumerate(order):
+            for t in tables:
+                os.makedirs(folders[t], exist_ok=True)
+                keep = pc.is_in(whole[t]["ingest_date"], value_set=pa.array(landed, pa.date32()))
+                pq.write_table(whole[t].filter(keep), os.path.join(folders[t], f"part-{n}.parquet"))
+            result = run(folders, paths)
+        assert_same(result, sql, sf_dir)

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.plans import extract, extract_sql, history, marts, marts_sql, warehouse, warehouse_sql
+from reelmart.sources import raw
 from reelmart.sources.raw import LISTING_FIELDS as LISTING
 from reelmart.sources.storage import Warehouse
-from tests.compare import assert_same, duck_rows, spark_rows
+from tests.compare import assert_same, spark_rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -81,12 +82,32 @@ def test_backfill_matches_daily_facts_and_resumes(spark, sf_dir, scratch):
                        F.sum("revenue_split"), F.sum("profit_split")).first()
         expected[(day.isoformat(), *row)] += 1
     assert first == expected
-    marker = os.path.join(target, f"run_date={days[0].isoformat()}", "_SUCCESS")
+    day_folder = os.path.join(target, f"run_date={days[0].isoformat()}")
+    marker = os.path.join(day_folder, *os.listdir(day_folder), "_SUCCESS")
     stamp = os.stat(marker).st_mtime_ns
     assert spark_rows(warehouse.backfill_fact_days(spark, sf_dir, target=target)) == first
     assert os.stat(marker).st_mtime_ns == stamp
 
 
+def test_backfill_builds_reloaded_days_again_and_reports_empty_ones(spark, sf_dir, scratch):
+    root, target = os.path.join(scratch, "raw"), os.path.join(scratch, "facts")
+    tables = raw.RawTables(spark, sf_dir)
+    last = tables.latest_day()
+    for name in warehouse.FACT_SOURCES:
+        tables.day(name, last).write.parquet(f"{root}/{name}.parquet")
+    # A day with details of a title that no listing or history leads to: it has no facts.
+    stray = tables.day(raw.MOVIE_DETAILS, last).limit(1).withColumn("id", F.lit(-1).cast("long")).withColumn(
+        "ingest_date", F.date_sub("ingest_date", 1)).withColumn("production_companies", F.lit("[]"))
+    details = f"{root}/{raw.MOVIE_DETAILS}.parquet"
+    stray.write.mode("append").parquet(details)
+    before = {r.run_date: r for r in warehouse.backfill_fact_days(spark, root, target=target).collect()}
+    assert len(before) == 2 and min(before.items())[1].fact_rows == 0
+    doubled = spark.read.parquet(details).withColumn("budget", F.col("budget") * 2).collect()
+    spark.createDataFrame(doubled, spark.read.parquet(details).schema).write.mode("overwrite").parquet(details)
+    after = {r.run_date: r for r in warehouse.backfill_fact_days(spark, root, target=target).collect()}
+    assert after[last].fact_rows == before[last].fact_rows and after[last].budget > 1.9 * before[last].budget
+
+
 def test_extract_raw_day_writes_seven_partitions(spark, sf_dir, scratch):
     wh = Warehouse(spark, scratch)
     counts = {r.table_name: r.row_count for r in warehouse.extract_raw_day(spark, sf_dir, warehouse=wh).collect()}
@@ -146,13 +167,23 @@ def test_extract_raw_day_partitions_match_their_jobs(spark, sf_dir, scratch):
     assert_same(stored("movies_x_director_raw", "movie_id", "director_id"), extract_sql.DIRECTOR_BRIDGE, sf_dir)
     assert_same(stored("producers_details_raw", "id", "name"), marts_sql.BUILD_PRODUCERS, sf_dir)
     assert_same(stored("genres_with_counts_raw", "id", "name", "count"), marts_sql.BUILD_GENRES, sf_dir)
-    listing = extract_sql.LISTING_FIRST_PAGES
-    both = spark_rows(stored("now_playing_raw", *LISTING).unionByName(stored("upcoming_movies_raw", *LISTING)))
-    assert both == Counter(row[1:] for row in duck_rows(listing, sf_dir).elements())
+    for name in ("now_playing_raw", "upcoming_movies_raw"):
+        landed = spark.read.parquet(f"{sf_dir}/{name}.parquet").where(F.col("ingest_date") == F.lit(day))
+        assert spark_rows(stored(name, *LISTING)) == spark_rows(landed.select(*LISTING))
     found = {r.movie_id for r in extract.history_details_lookup(spark, sf_dir).collect() if r.found}
     assert {r.id for r in stored("movies_details_raw", "id").collect()} == found
 
 
+def test_listings_keep_all_their_pages(spark, data_root):
+    tables = raw.RawTables(spark, f"{data_root}/sf0.1")
+    day = tables.latest_day()
+    listed = tables.day(raw.NOW_PLAYING, day)
+    assert listed.where("page > 1").count() > 0
+    assert warehouse.raw_day_frames(tables, day)["now_playing_raw"].count() == listed.count()
+    first = warehouse.raw_day_frames(tables, day, pages=1)["now_playing_raw"]
+    assert first.count() == listed.where("page = 1").count()
+
+
 def test_producer_share_changes_follow_daily_shares(spark, sf_dir, scratch):
     got = {(r.producer_id, r.run_date): r for r in
            warehouse.producer_share_changes(spark, sf_dir, target=os.path.join(scratch, "facts")).collect()}
