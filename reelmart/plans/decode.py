@@ -59,7 +59,7 @@ def movie_companies(spark: SparkSession, raw_root: str, quarantine: bool = True)
     raw = r.RawTables(spark, raw_root)
     details = raw.table(r.MOVIE_DETAILS).select("id", "ingest_date", "production_companies")
     if quarantine:
-        write_quarantine(spark, quarantined_lists(details, "production_companies", raw_root), "movie_companies")
+        write_quarantine(spark, quarantined_lists(details, "production_companies"), "movie_companies", raw_root)
     return company_elements(details).distinct()
 
 
