@@ -10,6 +10,7 @@ reads, a bounded pool at a time, and needs no shuffle.
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,6 +27,8 @@ from reelmart.llm.wordcache import WordCache
 
 PIECES = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "sequence_length long, step_group long")
+#: Marks that end words and are tokens apart from the letters before them.
+MARKS = b",.;:!?#*$%&"
 
 
 @lru_cache(maxsize=1)
@@ -41,16 +44,20 @@ def word_ids(tokenizer_file: str) -> WordCache:
     tokenizer.encode_special_tokens = True
     model, as_bytes = tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
+    def packed(numbers: list[int]) -> bytes:
+        return array("I", numbers).tobytes()
+
     def ids(word: bytes) -> bytes:
-        core = word.rstrip(b",.")
+        if word.isalpha() and word.islower():
+            # Nothing to normalise or to split: the merges alone decide, at a third of the time.
+            return packed([t.id for t in model.tokenize(word.decode())])
+        core = word.rstrip(MARKS)
         if core != word and core[-1:].isalpha():  # a letter and a mark are never one token
             return cache[core] + cache[word[len(core):]]
         text = word.decode("utf-8", "replace")
         if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
-            # Nothing to normalise or to split: the merges alone decide, at a third of the time.
-            written = text if text.isascii() else as_bytes.pre_tokenize_str(text)[0][0]
-            return np.array([t.id for t in model.tokenize(written)], "<u4").tobytes()
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return packed([t.id for t in model.tokenize(as_bytes.pre_tokenize_str(text)[0][0])])
+        return packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
     cache = WordCache(ids)
     return cache
