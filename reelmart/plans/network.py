@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.graph import bipartite_hops, connected_components
-from reelmart.plans import extract, marts
+from reelmart.plans import decode, extract, marts
 from reelmart.sources import raw as r
 
 
@@ -41,3 +41,31 @@ def filmography_closure(spark: SparkSession, raw_root: str, run_date=None) -> Da
     seeds = extract.seed_titles(raw, day).select(F.col("id").alias("movie_id"))
     reached = bipartite_hops(director_links(raw, day), "movie_id", "person_id", seeds)
     return reached.select("movie_id", F.col("hops").cast("int").alias("hops"))
+
+
+def company_groups(details: DataFrame) -> DataFrame:
+    """(company_id, group_id) of companies that share a name, also through chains of other companies.
+
+    Names are compared in lower case with white space reduced to single spaces.
+    Companies that share no name are left out.
+    """
+    name = F.trim(F.regexp_replace(F.lower("name"), r"(?U)\s+", " "))
+    names = (decode.company_elements(details).select("company_id", name.alias("name"))
+             .where("company_id is not null and name <> ''").distinct())
+    # Each company links to the smallest of its name, not to every other one.
+    links = names.select(F.col("company_id").alias("src"),
+                         F.min("company_id").over(Window.partitionBy("name")).alias("dst"))
+    return connected_components(links).withColumnsRenamed({"node": "company_id", "component": "group_id"})
+
+
+def producer_group_shares(spark: SparkSession, raw_root: str, run_date=None) -> DataFrame:
+    """Budget, revenue and profit of the run day's fact per group of companies with one name."""
+    raw = r.RawTables(spark, raw_root)
+    groups = company_groups(raw.table(r.MOVIE_DETAILS).select("id", "ingest_date", "production_companies")).checkpoint()
+    fact = marts.fact_frame(raw, raw.run_date(run_date)).where(F.col("producer_id").isNotNull())
+    grouped = fact.join(groups, fact["producer_id"] == groups["company_id"], "left").withColumn(
+        "group_id", F.coalesce("group_id", "producer_id"))
+    members = groups.groupBy("group_id").agg(F.array_sort(F.collect_set("company_id")).alias("producer_ids"))
+    return marts.shares_by(grouped, "group_id").join(members, "group_id", "left").select(
+        "group_id", F.coalesce("producer_ids", F.array("group_id")).alias("producer_ids"),
+        "movies", "budget", "revenue", "profit")

@@ -101,3 +101,28 @@ def company_page_completeness(spark: SparkSession, raw_root: str) -> DataFrame:
         F.col("landed_pages").cast("int"),
         (F.col("expected_pages") - F.col("landed_pages")).cast("int").alias("missing_pages"),
         F.col("repeated_pages").cast("bigint"), F.col("extra_pages").cast("int"))
+
+
+def company_page_gaps(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per company, day and release year: titles that later days list and this day misses.
+
+    Days are compared as short arrays per title, so no title is joined with other titles.
+    """
+    raw = r.RawTables(spark, raw_root)
+    rows = raw.table(r.COMPANY_RESULTS)
+    listed = rows.where("page between 1 and total_pages and id is not null").select(
+        "producer_id", "id", "ingest_date", F.year(dates.strict_date(F.col("release_date"))).alias("release_year"))
+    by_year = listed.groupBy("producer_id", "id", "release_year").agg(
+        F.max("ingest_date").alias("last_day"), F.collect_set("ingest_date").alias("days"))
+    titles = by_year.groupBy("producer_id", "id").agg(
+        F.flatten(F.collect_list("days")).alias("days"), F.collect_list(F.struct("release_year", "last_day")).alias("years"))
+    fetched = rows.groupBy("producer_id").agg(F.collect_set("ingest_date").alias("fetched"))
+    missed = (titles.join(fetched, "producer_id")
+              .select("producer_id", "id", F.array_except("fetched", "days").alias("absent"), F.inline("years"))
+              .where("release_year is not null")
+              .select("producer_id", "release_year", "last_day", F.explode("absent").alias("ingest_date"))
+              .where("ingest_date < last_day"))
+    key = ["producer_id", "ingest_date", "release_year"]
+    counts = listed.groupBy(*key).agg(F.count_distinct("id").alias("listed_titles"))
+    return (missed.groupBy(*key).agg(F.count(F.lit(1)).alias("missing_titles")).join(counts, key, "left")
+            .select(*key, F.coalesce("listed_titles", F.lit(0)).alias("listed_titles"), "missing_titles"))

@@ -49,3 +49,18 @@ SELECT e.producer_id, e.ingest_date, e.expected_pages,
        CAST(count(DISTINCT g.page) FILTER (WHERE g.page > e.expected_pages) AS INTEGER) AS extra_pages
 FROM expected e JOIN groups g ON e.producer_id = g.producer_id AND e.ingest_date = g.ingest_date
 GROUP BY e.producer_id, e.ingest_date, e.expected_pages"""
+
+COMPANY_PAGE_GAPS = f"""WITH listed AS (
+  SELECT DISTINCT producer_id, id, ingest_date, year({strict_date('release_date')}) AS y
+  FROM company_results_raw WHERE page BETWEEN 1 AND total_pages AND id IS NOT NULL),
+days AS (SELECT DISTINCT producer_id, ingest_date FROM company_results_raw),
+missed AS (
+  SELECT d.producer_id, d.ingest_date, l.y, count(DISTINCT l.id) AS missing
+  FROM days d JOIN listed l ON l.producer_id = d.producer_id AND l.ingest_date > d.ingest_date
+  WHERE l.y IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM listed o WHERE o.producer_id = d.producer_id AND o.ingest_date = d.ingest_date AND o.id = l.id)
+  GROUP BY ALL)
+SELECT m.producer_id, m.ingest_date, m.y,
+       (SELECT count(DISTINCT id) FROM listed l
+        WHERE l.producer_id = m.producer_id AND l.ingest_date = m.ingest_date AND l.y = m.y), m.missing
+FROM missed m"""

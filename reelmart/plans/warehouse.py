@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelmart.functions import dates, literals
 from reelmart.plans import extract, marts
 from reelmart.session import fresh_dir, job_dir
 from reelmart.sources import raw as r
@@ -203,6 +204,74 @@ def producer_share_changes(spark: SparkSession, raw_root: str, target: str | Non
     return out
 
 
+def bad_date_titles(details: DataFrame) -> DataFrame:
+    """Per day, the titles that would reach the fact with a malformed release date.
+
+    Titles without a decoded company never reach it, so they make no day bad.
+    """
+    text = F.col("release_date")
+    bad = text.isNotNull() & dates.strict_date(text).isNull()
+    credited = F.size(literals.companies(F.col("production_companies"))) > 0
+    return details.groupBy(F.col("ingest_date").alias("run_date")).agg(
+        F.count_distinct(F.when(bad, F.when(credited, F.col("id")))).alias("bad_titles"))
+
+
+def strict_fact_load(spark: SparkSession, raw_root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load each landed day's fact in turn, refusing days with a malformed release date.
+
+    A day is checked before the table is touched, so a refused day leaves the
+    last good fact in place.  Reports one row per day: whether it was loaded,
+    its bad titles, and the day and size of the table afterwards.
+    """
+    raw = r.RawTables(spark, raw_root)
+    warehouse = warehouse or default_warehouse(spark, raw_root)
+    report, table_date, table_rows = [], None, 0
+    for day, bad in sorted(tuple(row) for row in bad_date_titles(raw.table(r.MOVIE_DETAILS)).collect()):
+        if not bad:
+            path = warehouse.publish("movies_details_strict", marts.fact_frame(raw, day))
+            table_date, table_rows = day, spark.read.parquet(path).count()
+        report.append((day, not bad, bad, table_date, table_rows))
+    return spark.createDataFrame(
+        report, "run_date date, loaded boolean, bad_titles bigint, table_date date, table_rows bigint")
+
+
+def daily_frames(raw: r.RawTables, run_date: dt.date) -> dict[str, DataFrame]:
+    """The seven raw tables of a daily run: the day's rows as landed, and what is derived from them."""
+    landed = {name: raw.day(name, run_date).select(*r.LISTING_FIELDS) for name in (r.NOW_PLAYING, r.UPCOMING)}
+    return landed | {
+        "producers_details_raw": marts.producers_frame(raw, run_date),
+        "genres_with_counts_raw": marts.genre_counts_frame(raw, run_date),
+        "movies_x_director_raw": extract.director_bridge_frame(raw, run_date),
+        "director_details_raw": raw.day(r.PERSON_DETAILS, run_date).select(*r.PERSON_FIELDS),
+        "movies_details_raw": raw.day(r.MOVIE_DETAILS, run_date).select(*r.DETAIL_FIELDS),
+    }
+
+
+def daily_warehouse_run(spark: SparkSession, raw_root: str, run_date=None, schema: str = "film_warehouse") -> DataFrame:
+    """Rebuild all twelve warehouse tables for one day; report the columns and rows of each.
+
+    Tables are read by name, as ``<schema>.<table>``.  A run writes all of them
+    to a new folder and switches the names only when everything is written, so
+    a name always gives the newest complete rebuild.
+    """
+    raw = r.RawTables(spark, raw_root)
+    day = raw.run_date(run_date)
+    build = Warehouse(spark, fresh_dir(spark, "daily_warehouse"))
+    sources = {}
+    for name, df in daily_frames(raw, day).items():
+        build.replace_day(name, df, day)
+        sources[name] = build.raw_table_name(name)
+    for name, df in curated_frames(raw, day).items():
+        sources[name] = f"parquet.`{build.publish(name, df)}`"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
+    for name, source in sources.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM {source}")
+    tables = {name: spark.table(f"{schema}.{name}") for name in sources}
+    columns = spark.createDataFrame([(name, df.columns) for name, df in tables.items()],
+                                    "table_name string, columns array<string>")
+    return columns.join(row_counts(tables), "table_name")
+
+
 # Options that make the flat files round-trip: nulls are written as \N so
 # they stay apart from empty strings, surrounding spaces are kept and values
 # may span lines.

@@ -37,6 +37,8 @@ PERSON_CREDITS = "person_credits_raw"
 COMPANY_RESULTS = "company_results_raw"
 GENRE_LIST = "genre_list_raw"
 GENRE_TOTALS = "genre_year_totals_raw"
+# Archived responses as received; not part of the daily tables below.
+API_RESPONSES = "api_responses_raw"
 
 RAW_TABLES = [
     NOW_PLAYING, UPCOMING, MOVIE_DETAILS, MOVIE_CREDITS, PERSON_DETAILS,
@@ -77,6 +79,9 @@ SCHEMAS = {
     GENRE_LIST: "id BIGINT, name STRING, ingest_date DATE, fetched_at TIMESTAMP",
     GENRE_TOTALS: (
         "genre_id BIGINT, year INT, total_results BIGINT, ingest_date DATE, fetched_at TIMESTAMP"),
+    API_RESPONSES: (
+        "response_id BIGINT, ingest_date DATE, endpoint STRING, page INT, movie_id BIGINT, person_id BIGINT, "
+        "status INT, body STRING, fetched_at TIMESTAMP"),
 }
 
 # Listing name as reported by the jobs, per source table.

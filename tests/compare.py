@@ -9,13 +9,13 @@ from collections import Counter
 
 import duckdb
 
-from reelmart.sources.raw import RAW_TABLES
+from reelmart.sources.raw import API_RESPONSES, RAW_TABLES
 
 
 def duck_connection(sf_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in RAW_TABLES:
+    for name in [*RAW_TABLES, API_RESPONSES]:
         path = os.path.join(sf_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.graph import connected_components
 from reelmart.plans import approx, marts, network
+from reelmart.plans.decode import movie_companies
 from reelmart.plans.duck import GENRE_JSON, decode
 from reelmart.plans.reports_sql import REPORT_GENRE_VOLUME
 from reelmart.sources.raw import RawTables
@@ -133,3 +134,29 @@ def test_components_of_a_long_chain_and_odd_edges(spark):
     expected = {i: 0 for i in range(300)}
     expected.update({1000: 1000, 1001: 1000, 1002: 1000})
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_company_groups_match_merged_names(spark, data_root, scale):
+    raw = RawTables(spark, f"{data_root}/{scale}")
+    pairs = movie_companies(spark, raw.root, quarantine=False).select("company_id", "name").distinct().collect()
+    groups: list[tuple[set, set]] = []
+    for company, name in pairs:
+        name = " ".join((name or "").lower().split())
+        if company is None or not name:
+            continue
+        touched = [g for g in groups if company in g[0] or name in g[1]]
+        groups = [g for g in groups if g not in touched] + [
+            ({company}.union(*[g[0] for g in touched]), {name}.union(*[g[1] for g in touched]))]
+    group_of = {c: sorted(ids) for ids, _ in groups for c in ids}
+    expected: dict = {}
+    for row in marts.fact_frame(raw, raw.run_date(None)).where("producer_id is not null").collect():
+        ids = tuple(group_of.get(row["producer_id"], [row["producer_id"]]))
+        held = expected.setdefault(ids, (set(), []))
+        held[0].add(row["id"])
+        held[1].append(row["revenue_split"])
+    found = network.producer_group_shares(spark, raw.root).collect()
+    assert {tuple(r["producer_ids"]): (r["movies"], r["revenue"]) for r in found} == {
+        ids: (len(titles), sum(x for x in revenue if x is not None) if any(x is not None for x in revenue) else None)
+        for ids, (titles, revenue) in expected.items()}
+    assert all(r["group_id"] == r["producer_ids"][0] for r in found)

@@ -1,5 +1,6 @@
 """Warehouse jobs: reference counts, reruns, failed rebuilds and resumable backfills."""
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -216,3 +217,35 @@ def test_create_warehouse_tables_partitions_raw_tables_by_day(spark, sf_dir, scr
         partitions = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
         assert partitions == ["ingest_date"]
         assert spark.table(table).count() == 0
+
+
+def test_strict_load_refuses_bad_days(spark, data_root, scratch):
+    sf_dir = f"{data_root}/sf0.01"
+    days = [tuple(row) for row in warehouse.strict_fact_load(spark, sf_dir, Warehouse(spark, scratch)).orderBy("run_date").collect()]
+    good, rows = None, 0
+    for day, loaded, bad, table_date, table_rows in days:
+        fact = marts.fact_frame(raw.RawTables(spark, sf_dir), day)
+        texts = spark.read.parquet(f"{sf_dir}/movie_details_raw.parquet").where(F.col("ingest_date") == F.lit(day))
+        titles = {row[0] for row in fact.select("id").distinct().collect()}
+        assert bad == len({i for i, text in texts.select("id", "release_date").collect()
+                           if i in titles and text is not None and not is_iso_date(text)})
+        good, rows = (good, rows) if bad else (day, fact.count())
+        assert (loaded, table_date, table_rows) == (not bad, good, rows)
+
+
+def is_iso_date(text):
+    try:
+        return dt.date.fromisoformat(text).isoformat() == text
+    except ValueError:
+        return False
+
+
+def test_daily_run_is_read_by_name(spark, data_root):
+    sf_dir = f"{data_root}/odd"
+    first = {row[0]: (row[1], row[2]) for row in warehouse.daily_warehouse_run(spark, sf_dir, schema="daily_test").collect()}
+    again = {row[0]: (row[1], row[2]) for row in warehouse.daily_warehouse_run(spark, sf_dir, schema="daily_test").collect()}
+    assert first == again and len(first) == 12
+    fact = marts.build_fact(spark, sf_dir)
+    assert first["movies_details"] == (fact.columns, fact.count())
+    assert spark_rows(spark.table("daily_test.movies_details")) == spark_rows(fact)
+    assert all(columns[-1] == "ingest_date" for name, (columns, _) in first.items() if name.endswith("_raw"))
