@@ -22,7 +22,7 @@ from reelmart.functions import dates, literals
 from reelmart.operators.versions import best_row, nulls_last
 from reelmart.sources import raw as r
 
-# Companies credited on fewer titles than this share one "rare" bucket.
+# Companies credited on fewer titles than this are left out of the features.
 MIN_COMPANY_TITLES = 3
 FEATURE_COLUMNS = ["log_budget", "release_year", "release_month", "genre_vec", "company_vec", "language_vec"]
 

@@ -56,7 +56,7 @@ def director_bridge_frame(raw: r.RawTables, run_date: dt.date) -> DataFrame:
     their titles appears k times; the multiplicity is kept on purpose.  The
     per-director counts are one row per seed director; the join lets the
     optimizer broadcast them when their measured size allows and fall back
-    to a shuffle join (with skew splitting) otherwise.
+    to a shuffle join otherwise, in which a director's rows stay in one task.
     """
     counts = seed_director_counts(raw, run_date)
     # Partitioned by title so that the fact's join on the title reuses it.

@@ -19,12 +19,6 @@ from reelmart.plans import extract
 from reelmart.sources import raw as r
 from reelmart.sources.storage import Warehouse, default_warehouse
 
-FACT_COLUMNS = [
-    "budget", "genres", "id", "original_title", "production_countries", "revenue",
-    "title", "producer_id", "director_id", "budget_split", "revenue_split",
-    "profit_split", "release_date",
-]
-
 
 def movies_frame(raw: r.RawTables, run_date: dt.date, today: dt.date | None = None) -> DataFrame:
     """Both listings of the run day merged into one row per joined pair.
@@ -86,7 +80,7 @@ def fact_from(details: DataFrame, bridge: DataFrame, dedupe_bridge: bool = False
     reuse those partitionings.  The counts are taken on each input before
     the join (a title's companies, a title's bridge rows) and multiplied per
     row afterwards, so the joined producer x director rows are never
-    regrouped and adaptive execution may split a very large title's join.
+    regrouped.
     """
     records = details.select(*r.DETAIL_FIELDS).repartition("id").distinct()
     per_title = Window.partitionBy("id")

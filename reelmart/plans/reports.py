@@ -151,13 +151,14 @@ def yearly_producer_totals(spark: SparkSession, raw_root: str, run_date=None) ->
     raw = r.RawTables(spark, raw_root)
     fact = (marts.fact_frame(raw, raw.run_date(run_date)).where(F.col("producer_id").isNotNull())
             .withColumn("release_year", F.year("release_date")))
-    rolled = fact.rollup("producer_id", "release_year").agg(
+    levels = [["producer_id", "release_year"], ["producer_id"]]
+    rolled = fact.groupingSets(levels, "producer_id", "release_year").agg(
         F.grouping_id().alias("_level"),
         F.count_distinct("id").alias("movies"),
         F.sum("budget_split").alias("budget"),
         F.sum("revenue_split").alias("revenue"),
         F.sum("profit_split").alias("profit"))
-    # Level 0: producer and year; level 1: producer over all years; 3: grand total.
+    # Level 0: producer and year; level 1: producer over all years.
     keep = ((F.col("_level") == 0) & F.col("release_year").isNotNull()) | (F.col("_level") == 1)
     return rolled.where(keep).select("producer_id", "release_year", "movies", "budget", "revenue", "profit")
 
