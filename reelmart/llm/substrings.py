@@ -2,20 +2,20 @@
 
 Paragraphs are windows of 25 words at content-selected places, so a passage
 yields the same paragraphs in whatever text it stands.  Paragraphs that agree in
-a band of MinHash values are candidates; the exact Jaccard similarity of their
-five-word shingles decides; connected paragraphs form a class.
+a band of MinHash values are all compared with each other; the exact Jaccard
+similarity of their five-word shingles decides; connected paragraphs form a class.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from reelmart.llm.passages import GRAM, WIDTH, merged_spans, selected, window_places
 from reelmart.llm.text import lower_words, read_table, stored
@@ -67,26 +67,74 @@ def _shingled(docs: DataFrame, id_col: str, text_col: str, bands: int, rows: int
     return source.mapInArrow(find, f"id {source.schema['id'].dataType.simpleString()}, at int, window long, bands array<long>")
 
 
-def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidates from rows sorted by band: each paragraph with its band's first and with the one before it."""
-    band = first = last = None
-    for batch in batches:
-        a, b = [], []
-        for key, window in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            if key != band:
-                band, first = key, window
-            else:
-                a.append(window)
-                b.append(first)
-                if last != first:
-                    a.append(window)
-                    b.append(last)
-            last = window
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["src", "dst"])
+def parts_of(shingles: Column) -> Column:
+    """Into how many parts a band with so many shingles is cut: up to 8 to spread it, more only to fit in memory."""
+    return F.ceil(F.greatest(shingles / 500_000, F.least(shingles / 25_000, F.lit(8)))).cast("int")
+
+
+def similar_links(held: dict[int, set], similarity: float) -> list[tuple[int, int]]:
+    """Links that join all paragraphs (shingles by name) of at least ``similarity``, a spanning set only.
+
+    A paragraph once reached is not searched for again, so a group of near copies
+    takes about as many steps as it has members.
+    """
+    holders = defaultdict(set)
+    for name, shingles in held.items():
+        for shingle in shingles:
+            holders[shingle].add(name)
+    links, left, waiting = [], dict(held), []
+    while left or waiting:
+        if waiting:
+            name = waiting.pop()
+        else:
+            name, shingles = left.popitem()
+            for shingle in shingles:
+                holders[shingle].discard(name)
+        size = len(held[name])
+        shared = Counter(chain.from_iterable(holders[shingle] for shingle in held[name])) if left else {}
+        for other, n in shared.items():
+            if n >= similarity * (size + len(held[other]) - n):
+                links.append((name, other))
+                waiting.append(other)
+                for shingle in left.pop(other):
+                    holders[shingle].discard(other)
+    return links
+
+
+def band_links(members: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
+    """(src, dst) links between all paragraphs that share a band and have at least ``similarity``.
+
+    ``members`` has (band, window, parts).  A band of several parts is compared part
+    by part, each with itself and with every other, so that no task holds all of it.
+    """
+    part = F.pmod(F.xxhash64("window"), F.col("parts")).cast("int")
+    cells = members.withColumn("part", part).select(
+        "band", "window", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"), "part").select(
+        F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")).alias("cell"), "window")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, held = None, {}
+        for batch in batches:
+            links = []
+            for key, window, shingles in zip(*(column.to_pylist() for column in batch.columns)):
+                if key != cell:
+                    links += similar_links(held, similarity)
+                    cell, held = key, {}
+                held[window] = set(np.frombuffer(shingles, np.uint64).tolist())
+            yield _links(links)
+        yield _links(similar_links(held, similarity))
+
+    return (cells.join(contents, "window").select("cell", "window", "shingles").repartition("cell")
+            .sortWithinPartitions("cell").mapInArrow(compare, "src long, dst long").distinct())
+
+
+def _links(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([min(p) for p in links], pa.int64()),
+                                       pa.array([max(p) for p in links], pa.int64())], ["src", "dst"])
 
 
 def _contents(docs: DataFrame, places: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(window, words) read at one place (id, at, window) of each paragraph asked for."""
+    """(window, shingles) read at one place (id, at, window) of each paragraph asked for."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     wanted = stored(places.groupBy("id").agg(F.collect_list(F.struct("at", "window")).alias("places")), "candidate-places")
 
@@ -94,28 +142,13 @@ def _contents(docs: DataFrame, places: DataFrame, id_col: str, text_col: str) ->
         for batch in batches:
             windows, contents = [], []
             for text, places in zip(batch.column("text"), batch.column("places")):
-                found = lower_words(text.as_py())
+                _, _, grams = selected(lower_words(text.as_py()))
                 for place in places.as_py():
                     windows.append(place["window"])
-                    contents.append(b" ".join(found[place["at"]:place["at"] + WIDTH]))
-            yield pa.RecordBatch.from_arrays([pa.array(windows, pa.int64()), pa.array(contents, pa.binary())], ["window", "words"])
-
-    return texts.join(wanted, "id").mapInArrow(cut, "window long, words binary")
-
-
-def shingle_set(words: bytes) -> set[tuple]:
-    found = words.split(b" ")
-    return set(zip(*(found[k:] for k in range(GRAM))))
-
+                    contents.append(np.unique(grams[place["at"]:place["at"] + SHINGLES]).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(windows, pa.int64()), pa.array(contents, pa.binary())], ["window", "shingles"])
 
-@F.pandas_udf(DoubleType())
-def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Exact similarity of the five-word shingles of two paragraphs."""
-    out = []
-    for x, y in zip(map(shingle_set, map(bytes, a)), map(shingle_set, map(bytes, b))):
-        shared = len(x & y)
-        out.append(shared / max(1, len(x) + len(y) - shared))
-    return pd.Series(out, dtype="float64")
+    return texts.join(wanted, "id").mapInArrow(cut, "window long, shingles binary")
 
 
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -134,15 +167,13 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     distinct = stored(_shingled(docs, id_col, text_col, bands, rows).groupBy("window").agg(
         F.min(F.struct("id", "at")).alias("place"), F.max("id").alias("last"), F.first("bands").alias("bands"))
         .withColumn("first", F.col("place.id")), "paragraphs")
-    meeting = (distinct.select(F.explode("bands").alias("band"), "window").repartition("band")
-               .sortWithinPartitions("band", "window").mapInArrow(_met, "src long, dst long").distinct())
-    meeting = stored(meeting, "candidate-pairs")
-    asked = meeting.select(F.col("src").alias("window")).union(meeting.select("dst")).distinct()
-    places = distinct.join(stored(asked, "candidates"), "window").select("place.id", "place.at", "window")
+    banded = distinct.select(F.explode("bands").alias("band"), "window")
+    shared = stored(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+                    .select("band", parts_of(F.col("n") * SHINGLES).alias("parts")), "shared-bands")
+    meeting = stored(banded.join(shared, "band"), "candidates")
+    places = distinct.join(meeting.select("window").distinct(), "window").select("place.id", "place.at", "window")
     contents = stored(_contents(docs, places, id_col, text_col), "candidate-contents")
-    sides = [contents.select(F.col("window").alias(side), F.col("words").alias(f"{side}_words")) for side in ("src", "dst")]
-    links = (meeting.join(sides[0], "src").join(sides[1], "dst")
-             .where(jaccard("src_words", "dst_words") >= similarity).select("src", "dst"))
+    links = band_links(meeting, contents, similarity)
     members = connected_components(links).withColumnRenamed("node", "window")
     classed = distinct.select("window", "first", "last").join(members, "window", "left").withColumn(
         "class_id", F.coalesce("component", "window"))

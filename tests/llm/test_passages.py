@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from reelmart.llm.substrings import document_repeated_paragraphs, repeated_paragraphs, tuned_bands
+from reelmart.llm.substrings import band_links, document_repeated_paragraphs, repeated_paragraphs, similar_links, tuned_bands
 from reelmart.llm.suffixes import document_repeated_passages, repeated_passages
 
 rng = random.Random(9)
@@ -64,6 +65,23 @@ def test_near_copies_of_paragraphs_share_a_class(spark):
     assert len({r["class_id"] for r in found}) <= 1
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_all_paragraphs_of_a_band_are_compared(spark, parts):
+    # 40 groups of three in one band; in each only neighbours in the chain are similar.
+    held = {g + 40 * k: set(range(100 * g + 2 * k, 100 * g + 2 * k + 21)) for g in range(40) for k in range(3)}
+    members = spark.createDataFrame([(5, name, parts) for name in held], "band long, window long, parts int")
+    contents = spark.createDataFrame([(name, np.array(sorted(s), np.uint64).tobytes()) for name, s in held.items()],
+                                     "window long, shingles binary")
+    links = {tuple(r) for r in band_links(members, contents, 0.8).collect()}
+    assert links == {(g + 40 * k, g + 40 * k + 40) for g in range(40) for k in range(2)}
+
+
+def test_links_span_groups_of_near_copies():
+    held = {i: set(range(30)) - {i % 30} for i in range(500)} | {1000: {1, 2, 3}}
+    links = similar_links(held, 0.8)
+    assert len(links) == 499 and {i for pair in links for i in pair} == set(range(500))
+
+
 @pytest.mark.parametrize("job", [document_repeated_passages, document_repeated_paragraphs])
 def test_documents_table(spark, sf_dir, job):
     texts = {r[0]: (r[1] or "").lower().split() for r in spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text").collect()}
