@@ -1,27 +1,47 @@
 """Near-duplicate paragraphs inside documents, by MinHash bands.
 
-Paragraphs are windows of 25 words at content-selected places, so a passage
-yields the same paragraphs in whatever text it stands.  Paragraphs that agree in
+Paragraphs are lines and the blocks between blank lines.  For passages inside
+lines, windows of 25 words at content-selected places count as paragraphs too: a
+passage yields the same ones in whatever text it stands.  Paragraphs that agree in
 a band of MinHash values are all compared with each other; the exact Jaccard
 similarity of their five-word shingles decides; connected paragraphs form a class.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.passages import GRAM, WIDTH, merged_spans, selected, window_places
+from reelmart.llm.passages import GRAM, WIDTH, merged_spans, selected
 from reelmart.llm.text import lower_words, read_table, stored
 from reelmart.operators.graph import connected_components
 
-SHINGLES = WIDTH - GRAM + 1
+
+def paragraphs(text: str | None, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """((start, words) of each paragraph of at least ``least_words`` words, hashes of all runs of five words)."""
+    lines = [lower_words(line) for line in re.split("\r\n|\r|\n", text)] if text else []
+    found = list(chain.from_iterable(lines))
+    places, _, grams = selected(found)
+    ends = list(accumulate(map(len, lines), initial=0))
+    gaps = sorted({0, len(found), *(end for line, end in zip(lines, ends) if not line)})
+    # Without a blank line inside, the text is no block: its lines are the paragraphs.
+    blocks = zip(gaps, gaps[1:]) if len(gaps) > 2 else ()
+    spans = {(a, b - a) for a, b in chain(zip(ends, ends[1:]), blocks) if b - a >= max(GRAM, least_words)}
+    spans.update((at, WIDTH) for at in places.tolist())
+    return np.array(sorted(spans), np.int64).reshape(-1, 2), grams
+
+
+def folded(by: np.ufunc, grams: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """The shingle hashes of each span, reduced by ``by``."""
+    edges = np.c_[spans[:, 0], spans.sum(axis=1) - GRAM + 1].ravel()
+    return by.reduceat(np.r_[grams, grams[:1]], edges)[::2] if len(spans) else np.zeros(0, np.uint64)
 
 
 def tuned_bands(similarity: float, recall: float, most: int = 12) -> tuple[int, int]:
@@ -33,38 +53,37 @@ def tuned_bands(similarity: float, recall: float, most: int = 12) -> tuple[int,
     return bands, rows
 
 
-def _shingled(docs: DataFrame, id_col: str, text_col: str, bands: int, rows: int) -> DataFrame:
-    """(id, at, window, bands) of every paragraph."""
+def _shingled(docs: DataFrame, id_col: str, text_col: str, least_words: int, bands: int = 0, rows: int = 0) -> DataFrame:
+    """(id, at, size, window, bands) of every paragraph; ``window`` names its shingles, so equal paragraphs share it."""
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col(id_col).isNotNull())
     rng = np.random.default_rng(17)
     factors = rng.integers(1, 1 << 63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            taken, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            taken, places = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
             windows, keys = [np.zeros(0, np.uint64)], [np.zeros((0, bands), np.uint64)]
             for i, text in enumerate(batch.column(1)):
-                places, hashes, grams = selected(lower_words(text.as_py()))
-                if not len(places):
+                spans, grams = paragraphs(text.as_py(), least_words)
+                if not len(spans):
                     continue
-                shingles = grams[places[:, None] + np.arange(SHINGLES)]
-                least = np.stack([(shingles * f).min(axis=1) for f in factors], axis=1).reshape(len(places), bands, rows)
-                key = np.full((len(places), bands), 1, np.uint64) + np.arange(bands, dtype=np.uint64)
-                for r in range(rows):
-                    key = (key ^ least[:, :, r]) * np.uint64(0x9E3779B97F4A7C15)
-                    key ^= key >> np.uint64(29)
-                taken.append(np.full(len(places), i))
-                starts.append(places)
-                windows.append(hashes)
+                key = np.full((len(spans), bands), 1, np.uint64) + np.arange(bands, dtype=np.uint64)
+                for k, factor in enumerate(factors):
+                    band = key[:, k // rows]
+                    band[:] = (band ^ folded(np.minimum, grams * factor, spans)) * np.uint64(0x9E3779B97F4A7C15)
+                    band ^= band >> np.uint64(29)
+                taken.append(np.full(len(spans), i))
+                places.append(spans)
+                windows.append(folded(np.add, grams, spans))
                 keys.append(key)
-            flat = np.concatenate(keys).view(np.int64).ravel()
+            flat, place = np.concatenate(keys).view(np.int64).ravel(), np.concatenate(places).astype(np.int32)
+            ends = np.arange(len(place) + 1, dtype=np.int32) * np.int32(bands)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(np.concatenate(taken))), pa.array(np.concatenate(starts).astype(np.int32)),
-                 pa.array(np.concatenate(windows).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, bands, dtype=np.int32)), pa.array(flat))],
-                ["id", "at", "window", "bands"])
+                [batch.column(0).take(pa.array(np.concatenate(taken))), pa.array(place[:, 0]), pa.array(place[:, 1]),
+                 pa.array(np.concatenate(windows).view(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+                ["id", "at", "size", "window", "bands"])
 
-    return source.mapInArrow(find, f"id {source.schema['id'].dataType.simpleString()}, at int, window long, bands array<long>")
+    return source.mapInArrow(find, f"id {source.schema['id'].dataType.simpleString()}, at int, size int, window long, bands array<long>")
 
 
 def parts_of(shingles: Column) -> Column:
@@ -134,9 +153,9 @@ def _links(links: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def _contents(docs: DataFrame, places: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(window, shingles) read at one place (id, at, window) of each paragraph asked for."""
+    """(window, shingles) read at one place (id, at, size, window) of each paragraph asked for."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    wanted = stored(places.groupBy("id").agg(F.collect_list(F.struct("at", "window")).alias("places")), "candidate-places")
+    wanted = stored(places.groupBy("id").agg(F.collect_list(F.struct("at", "size", "window")).alias("places")), "candidate-places")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,34 +163,42 @@ def _contents(docs: DataFrame, places: DataFrame, id_col: str, text_col: str) ->
             for text, places in zip(batch.column("text"), batch.column("places")):
                 _, _, grams = selected(lower_words(text.as_py()))
                 for place in places.as_py():
-                    windows.append(place["window"])
-                    contents.append(np.unique(grams[place["at"]:place["at"] + SHINGLES]).tobytes())
+                    shingles = grams[place["at"]:place["at"] + place["size"] - GRAM + 1]
+                    # Another row with the same id may hold another text.
+                    if shingles.sum(dtype=np.uint64).view(np.int64) == place["window"]:
+                        windows.append(place["window"])
+                        contents.append(np.unique(shingles).tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(windows, pa.int64()), pa.array(contents, pa.binary())], ["window", "shingles"])
 
     return texts.join(wanted, "id").mapInArrow(cut, "window long, shingles binary")
 
 
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        similarity: float = 0.8, recall: float = 0.95) -> DataFrame:
+                        similarity: float = 0.8, recall: float = 0.95, least_words: int = 25) -> DataFrame:
     """One row per stretch of a document whose paragraphs other documents hold too:
     (id, start, end, class_id, first_id), places in words, ``end`` exclusive.
 
-    Any passage of 50 words or more that documents share is covered by at least one
-    paragraph.  ``class_id`` names a class of similar paragraphs, ``first_id`` is the
+    Lines and blocks of at least ``least_words`` words are compared, those of fewer than
+    five never.  Any passage of 50 words or more that documents share is covered by at
+    least one paragraph, wherever it stands.  ``class_id`` names a class of similar paragraphs, ``first_id`` is the
     smallest id that holds one of them: dropping the stretches of all other
     documents leaves one copy.  Rows with the same id are one document; rows without
-    an id, and texts of fewer than 25 words, have no paragraphs; an empty table gives no rows.
+    an id have no paragraphs; an empty table gives no rows.
     """
     bands, rows = tuned_bands(similarity, recall)
     # Exact copies of a paragraph are one row from here on, however many there are.
-    distinct = stored(_shingled(docs, id_col, text_col, bands, rows).groupBy("window").agg(
-        F.min(F.struct("id", "at")).alias("place"), F.max("id").alias("last"), F.first("bands").alias("bands"))
+    distinct = stored(_shingled(docs, id_col, text_col, least_words, bands, rows).groupBy("window").agg(
+        F.min(F.struct("id", "at", "size")).alias("place"), F.max("id").alias("last"), F.first("bands").alias("bands"))
         .withColumn("first", F.col("place.id")), "paragraphs")
-    banded = distinct.select(F.explode("bands").alias("band"), "window")
-    shared = stored(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-                    .select("band", parts_of(F.col("n") * SHINGLES).alias("parts")), "shared-bands")
-    meeting = stored(banded.join(shared, "band"), "candidates")
-    places = distinct.join(meeting.select("window").distinct(), "window").select("place.id", "place.at", "window")
+    banded = distinct.select(F.explode("bands").alias("band"), "window", "place.at", "place.size",
+                             F.hash("first").alias("a"), F.hash("last").alias("b"))
+    held = banded.groupBy("band").agg(
+        F.count("*").alias("n"), F.sum("size").alias("words"), F.max("at").alias("at"), F.min(F.col("at") + F.col("size")).alias("end"),
+        F.min(F.least("a", "b")).alias("a"), F.max(F.greatest("a", "b")).alias("b"))
+    # Stretches of one text that all overlap are one passage, not copies of each other.
+    shared = stored(held.where("n > 1 and (a <> b or at >= end)").select("band", parts_of(F.col("words")).alias("parts")), "shared-bands")
+    meeting = stored(banded.join(shared, "band").select("band", "window", "parts"), "candidates")
+    places = distinct.join(meeting.select("window").distinct(), "window").select("place.*", "window")
     contents = stored(_contents(docs, places, id_col, text_col), "candidate-contents")
     links = band_links(meeting, contents, similarity)
     members = connected_components(links).withColumnRenamed("node", "window")
@@ -181,11 +208,12 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     classed = stored(classed.where("component is not null or first <> last").select("window", "class_id", "first", "last"), "classed")
     classes = classed.groupBy("class_id").agg(F.min("first").alias("first_id"), F.max("last").alias("last_id")).where("first_id <> last_id")
     repeated = stored(classed.join(classes, "class_id").select("window", "class_id", "first_id"), "repeated")
-    spans = window_places(docs, id_col, text_col).join(repeated, "window").select(
-        "id", F.col("at").alias("start"), (F.col("at") + WIDTH).alias("end"), "class_id", "first_id")
-    return merged_spans(spans, "class_id", "first_id").withColumnRenamed("id", id_col)
+    # Only stretches with the same first holder are joined, so that what one document keeps no other loses.
+    spans = _shingled(docs, id_col, text_col, least_words).join(repeated, "window").select(
+        F.struct("id", "first_id").alias("id"), F.col("at").alias("start"), (F.col("at") + F.col("size")).alias("end"), "class_id")
+    return merged_spans(spans, "class_id").select(F.col("id.id").alias(id_col), "start", "end", "class_id", "id.first_id")
 
 
 def document_repeated_paragraphs(spark: SparkSession, root: str) -> DataFrame:
-    """Repeated paragraphs of the documents table."""
-    return repeated_paragraphs(read_table(spark, root, "documents"))
+    """Repeated paragraphs of the documents table, short lines included."""
+    return repeated_paragraphs(read_table(spark, root, "documents"), least_words=GRAM)

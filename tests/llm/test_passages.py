@@ -62,7 +62,29 @@ def test_near_copies_of_paragraphs_share_a_class(spark):
     base = prose(25)
     copy = base[:-1] + ["changed"]
     found = repeated_paragraphs(spark.createDataFrame([(1, " ".join(base)), (2, " ".join(copy))], "doc_id long, text string")).collect()
-    assert len({r["class_id"] for r in found}) <= 1
+    assert {r["doc_id"] for r in found} == {1, 2} and len({r["class_id"] for r in found}) == 1
+
+
+def test_whole_paragraphs_are_found_among_others(spark):
+    texts = {}
+    for i in range(0, 120, 2):
+        near, exact = prose(60), prose(30)
+        texts[i] = "\n".join(map(" ".join, [prose(40), near, exact, prose(10)]))
+        near = near[:30] + ["changed"] + near[31:]
+        texts[i + 1] = "\r\n\r\n".join(map(" ".join, [prose(70), near[:20], exact, prose(33)])).replace(
+            " ".join(near[:20]), "\n".join([" ".join(near[:20]), " ".join(near[20:])]))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {(r["doc_id"], r["start"], r["end"]) for r in repeated_paragraphs(docs).collect()}
+    covered = lambda doc, start, end: any(d == doc and a <= start and end <= b for d, a, b in found)
+    assert all(covered(i, 100, 130) and covered(i + 1, 130, 160) for i in range(0, 120, 2))
+    assert sum(covered(i, 40, 100) and covered(i + 1, 70, 130) for i in range(0, 120, 2)) >= 54
+
+
+def test_short_lines_repeat_when_asked_for(spark):
+    line = " ".join(prose(8))
+    docs = spark.createDataFrame([(i, f"{' '.join(prose(30))}\n{line}") for i in range(3)], "doc_id long, text string")
+    found = repeated_paragraphs(docs, least_words=5).collect()
+    assert {(r["doc_id"], r["start"], r["end"], r["first_id"]) for r in found} == {(i, 30, 38, 0) for i in range(3)}
 
 
 @pytest.mark.parametrize("parts", [1, 3])
