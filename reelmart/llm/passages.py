@@ -37,9 +37,13 @@ def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return out ^ (out >> np.uint64(32))
 
 
+def word_hashes(found: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(_hash, found), np.uint64, len(found))
+
+
 def selected(found: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(places, hashes of their windows, hashes of all runs of five words); short texts have no places."""
-    hashes = np.fromiter(map(_hash, found), np.uint64, len(found))
+    hashes = word_hashes(found)
     windows, grams = run_hashes(hashes, WIDTH), run_hashes(hashes, GRAM)
     if not len(windows):
         return np.zeros(0, np.int64), windows, grams

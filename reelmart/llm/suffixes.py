@@ -1,99 +1,53 @@
-"""Passages that repeat across documents, by a sparse suffix array.
+"""Passages that repeat across documents, with exact ends.
 
-Only the suffixes at content-selected places are kept.  They are sorted across
-the cluster, each is compared with its neighbours, and the match is extended
-word by word to the right and, through the words before it, to the left.
+Windows at content-selected places tell where documents may share a passage.
+Around those that repeat, every suffix is cut to the least length of a passage;
+suffixes that are equal up to there are a repeat, and a passage is the union of
+its repeats.  A text that many documents hold thus hides no longer match of a few.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.passages import SPAN, WIDTH, merged_spans, window_places
+from reelmart.llm.passages import SPAN, WIDTH, merged_spans, run_hashes, window_places, word_hashes
 from reelmart.llm.text import lower_words, read_table, stored
 
-#: Words carried on either side of a window.  A longer match holds another selected place.
-REACH = SPAN
 
-
-def _common(a: bytes, b: bytes) -> int:
-    """Words that two space-joined runs have in common from the start."""
-    if a == b:
-        return a.count(b" ") + 1 if a else 0
-    n = 0
-    for x, y in zip(a.split(b" "), b.split(b" ")):
-        if x != y or not x:
-            break
-        n += 1
-    return n
-
-
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Longest match of each sorted suffix with a neighbour from another document.
-
-    ``left`` and ``right`` are the words matched before and after the window.  The
-    first and the last suffixes of a task have another neighbour elsewhere; they
-    keep their words and are marked by ``edge``.
-    """
-    before: dict | None = None  # the last suffix of the document that came before
-    run: list[dict] = []  # suffixes of one window and document, next to each other
-    first = True
-
-    def matched(after: dict | None) -> list[dict]:
-        out = []
-        for row in run:
-            found = [(_common(row["before"], other["before"]), _common(row["after"], other["after"]))
-                     for other in (before, after) if other and other["window"] == row["window"]]
-            left, right = max(found, key=sum, default=(-1, -1))
-            edge = first or after is None
-            out.append(row | {"left": left, "right": right, "edge": edge} | ({} if edge else {"before": None, "after": None}))
-        return out
-
-    kinds = None
-    for batch in batches:
-        kinds, out = batch.schema, []
-        for row in batch.to_pylist():
-            if run and (row["window"], row["id"]) != (run[0]["window"], run[0]["id"]):
-                out += matched(row)
-                before, run, first = run[-1], [], False
-            run.append(row)
-        yield _batch(out, kinds)
-    if run:
-        yield _batch(matched(None), kinds)
-
-
-def _batch(rows: list[dict], kinds: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist(rows, pa.schema([*kinds, ("left", pa.int32()), ("right", pa.int32()), ("edge", pa.bool_())]))
-
-
-def _contexts(docs: DataFrame, places: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, at, window, first_id, after, before) for each place: the words that follow its
-    window and, last word first, those that stand before it."""
+def _runs(docs: DataFrame, places: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
+    """(id, start, run): place and hash of every run of ``width`` words that contains the window of a place (id, at)."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    wanted = stored(places.groupBy("id").agg(F.collect_set(F.struct("at", "window", "first_id")).alias("places")), "repeated-places")
-    kind = texts.schema["id"].dataType.simpleString()
+    wanted = stored(places.groupBy("id").agg(F.collect_set("at").alias("places")), "repeated-places")
+    back = np.arange(width - WIDTH + 1)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            key = batch.schema.field("id").type
-            schema = pa.schema([("id", key), ("at", pa.int32()), ("window", pa.int64()), ("first_id", key),
-                                ("after", pa.binary()), ("before", pa.binary())])
             for i in range(0, batch.num_rows, 256):  # long texts at many places make large batches
-                rows = []
-                for row in batch.slice(i, 256).to_pylist():
-                    found = lower_words(row["text"])
-                    for place in row["places"]:
-                        at = place["at"]
-                        rows.append({"id": row["id"], **place, "after": b" ".join(found[at + WIDTH:at + WIDTH + REACH]),
-                                     "before": b" ".join(found[max(0, at - REACH):at][::-1])})
-                yield pa.RecordBatch.from_pylist(rows, schema)
+                part = batch.slice(i, 256)
+                taken, starts, runs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+                for k, (text, at) in enumerate(zip(part.column("text"), part.column("places"))):
+                    hashes = run_hashes(word_hashes(lower_words(text.as_py())), width)
+                    found = np.unique(np.array(at.as_py(), np.int64)[:, None] - back)
+                    found = found[(found >= 0) & (found < len(hashes))]
+                    taken.append(np.full(len(found), k))
+                    starts.append(found)
+                    runs.append(hashes[found])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id").take(pa.array(np.concatenate(taken))), pa.array(np.concatenate(starts).astype(np.int32)),
+                     pa.array(np.concatenate(runs).view(np.int64))], ["id", "start", "run"])
+
+    return texts.join(wanted, "id").mapInArrow(cut, f"id {texts.schema['id'].dataType.simpleString()}, start int, run long")
+
 
-    return texts.join(wanted, "id").mapInArrow(
-        cut, f"id {kind}, at int, window long, first_id {kind}, after binary, before binary")
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """(key, first_id) of the keys that more than one document holds."""
+    return (rows.groupBy(key).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+            .where("first_id <> last_id").drop("last_id"))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50) -> DataFrame:
@@ -109,21 +63,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     if least_words < SPAN + WIDTH - 1:
         raise ValueError(f"passages under {SPAN + WIDTH - 1} words are not found reliably")
     places = stored(window_places(docs, id_col, text_col), "window-places")
-    shared = (places.groupBy("window").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-              .where("first_id <> last_id").drop("last_id"))
-    # Stored first, so that Spark can split the join at a window that very many documents hold.
-    suffixes = stored(_contexts(docs, places.join(stored(shared, "shared-windows"), "window"), id_col, text_col), "suffixes")
-
-    # Ranges of the whole sort key split even a window that a third of all documents hold.
-    order = ["window", "after", "before", "id", "at"]
-    kind = suffixes.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, at int, window long, first_id {kind}, after binary, before binary, left int, right int, edge boolean"
-    compared = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compared, schema), "compared")
-    # The suffixes at both ends of each task are few enough to compare in one.
-    edges = compared.where("edge").select(*suffixes.columns).coalesce(1).sortWithinPartitions(*order).mapInArrow(_compared, schema)
-    spans = (compared.unionByName(edges).where(F.col("left") + WIDTH + F.col("right") >= least_words)
-             .select("id", (F.col("at") - F.col("left")).alias("start"),
-                     (F.col("at") + WIDTH + F.col("right")).alias("end"), "first_id"))
+    # Stored first, here and below, so that Spark can split the join at a key that very many documents hold.
+    repeated = places.join(stored(_shared(places, "window"), "shared-windows"), "window")
+    runs = stored(_runs(docs, repeated, id_col, text_col, least_words), "runs")
+    spans = runs.join(stored(_shared(runs, "run"), "shared-runs"), "run").select(
+        "id", "start", (F.col("start") + least_words).alias("end"), "first_id")
     return merged_spans(spans, "first_id").withColumnRenamed("id", id_col)
 
 

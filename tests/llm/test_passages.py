@@ -48,6 +48,19 @@ def test_passages_have_exact_ends(spark):
         assert r["first_id"] == min(i for i in planted if i % 5 == r["doc_id"] % 5)
 
 
+def test_passages_that_end_in_a_stock_text_of_many(spark):
+    stock, texts, planted = prose(45), {}, {}
+    for i in range(0, 40, 2):
+        passage = prose(10) + stock
+        for doc in (i, i + 1):
+            before = prose(30) + [f"start{doc}"]
+            texts[doc] = " ".join(before + passage + [f"end{doc}"] + prose(30))
+            planted[doc] = (31, 86, i)
+    texts |= {i: " ".join(prose(40) + stock + prose(40)) for i in range(40, 80)}
+    found = repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["start"], r["end"], r["first_id"]) for r in found} == planted and len(found) == len(planted)
+
+
 def test_paragraphs_cover_passages_only(spark):
     texts, planted = made_up_texts()
     found = repeated_paragraphs(frame(spark, texts)).collect()
