@@ -54,6 +54,11 @@ def myers(pattern: str, text: str) -> tuple[int, int]:
     return best
 
 
+def _in_word(c: str) -> bool:
+    """Whether ``c`` belongs to a word of a script that puts gaps between words."""
+    return c.isalnum() and (c < "\u0e00" or "\u1e00" <= c < "\u2000")
+
+
 class ItemIndex:
     """Pieces of a block of benchmark items in one automaton."""
 
@@ -64,13 +69,14 @@ class ItemIndex:
         places: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
             pattern = normalised(text)
-            if len(pattern) < least_chars:
+            short = len(pattern) < least_chars
+            if not pattern or short and all(map(_in_word, pattern)):
                 continue
-            budget = int(len(pattern) * error_rate)
+            budget = 0 if short else int(len(pattern) * error_rate)
             bounds = [len(pattern) * k // (budget + 1) for k in range(budget + 2)]
             for a, b in zip(bounds, bounds[1:]):
                 places.setdefault(pattern[a:b], []).append((len(self.items), a))
-            self.items.append((item_id, pattern, budget))
+            self.items.append((item_id, pattern, budget, short))
         self.automaton = ahocorasick.Automaton()
         for piece, where in places.items():
             self.automaton.add_word(piece, (len(piece), where))
@@ -85,11 +91,14 @@ class ItemIndex:
             return []
         for last, (size, where) in self.automaton.iter(text):
             for at, offset in where:
-                item_id, pattern, budget = self.items[at]
+                _, pattern, budget, short = self.items[at]
                 start = last + 1 - size - offset
                 # The area verified around one hit holds the places that its neighbours point to.
                 if abs(start - checked.get(at, -1 << 60)) <= budget:
                     continue
+                if short and (start and _in_word(text[start - 1]) and _in_word(pattern[0])
+                              or _in_word(text[last + 1:last + 2]) and _in_word(pattern[-1])):
+                    continue
                 checked[at] = start
                 if start >= 0 and text.startswith(pattern, start):
                     place = (start, start + len(pattern), 0)
@@ -140,7 +149,7 @@ def item_search(benchmark: DataFrame, error_rate: float = 0.05, least_chars: int
     more than a block.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text")).where(
-        F.length("text") >= least_chars).distinct()
+        F.length("text") > 0).distinct()
     kind = items.schema["item"].dataType.simpleString()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(total // block_chars) + 1
@@ -166,8 +175,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     Case and white space are ignored; up to ``error_rate`` edits per character
     are allowed.  ``start`` and ``end`` are code points of the original text.
-    Items shorter than ``least_chars`` occur by chance and are not searched,
-    null items likewise.  Null and empty documents have no hits; repeated
+    Items shorter than ``least_chars`` must occur without edits and as whole words.
+    Single words occur by chance and are not searched, null items likewise.  Null and empty documents have no hits; repeated
     documents repeat them; an item that is repeated row for row counts once.
     ``options`` are those of ``item_search``.
     """

@@ -51,6 +51,16 @@ def test_leaks_are_found_where_they_are(spark):
     assert kept.columns == docs.columns and {r[0] for r in kept.collect()} == {0, 1, 5, 6}
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    # Questions and answers made up for the test.
+    texts = ["Q: Who wrote\nHamlet? A: he did", "who wrote hamlets?", "cats who wrote hamlet", "it is 2 + 2 = 4", "it is 12 + 2 = 4",
+             "问：中国的首都是哪里？北京", "who wrote hamlet who wrote hamlet", "who wrotte hamlet"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Who wrote Hamlet"), (2, "2 + 2 = 4"), (3, "中国的首都是哪里"), (4, "did")], "item_id long, text string")
+    found = sorted((r["doc_id"], r["item_id"], r["start"], r["end"], r["distance"]) for r in contamination(docs, items).collect())
+    assert found == [(0, 1, 3, 19, 0), (2, 1, 5, 21, 0), (3, 2, 6, 15, 0), (5, 3, 2, 10, 0), (6, 1, 0, 16, 0), (6, 1, 17, 33, 0)]
+
+
 def test_blocks_of_items_give_the_same_places(spark, sf_dir):
     docs, items = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "benchmark"))
     whole = sorted(map(tuple, contamination(docs, items).collect()))
