@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions import dates
+from reelmart.operators.skew import dealt_join
 from reelmart.sources import raw as r
 from reelmart.sources.storage import Warehouse, default_warehouse
 
@@ -54,14 +55,13 @@ def director_bridge_frame(raw: r.RawTables, run_date: dt.date) -> DataFrame:
 
     A director of k seed titles is looked up k times by the source, so each of
     their titles appears k times; the multiplicity is kept on purpose.  The
-    per-director counts are one row per seed director; the join lets the
-    optimizer broadcast them when their measured size allows and fall back
-    to a shuffle join otherwise, in which a director's rows stay in one task.
+    per-director counts are one row per seed director; a busy director's
+    titles are dealt over many tasks to meet them.
     """
     counts = seed_director_counts(raw, run_date)
     # Partitioned by title so that the fact's join on the title reuses it.
     directed = person_directed(raw.day(r.PERSON_CREDITS, run_date)).repartition("movie_id").distinct()
-    scoped = directed.join(counts, "director_id", "inner")
+    scoped = dealt_join(directed, counts, ["director_id"], F.col("movie_id"))
     return (scoped
             .select("movie_id", "director_id",
                     F.explode(F.array_repeat(F.lit(0), F.col("occurrences").cast("int"))).alias("_copy"))

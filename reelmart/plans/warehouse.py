@@ -19,6 +19,7 @@ from reelmart.functions import dates, literals
 from reelmart.plans import extract, marts
 from reelmart.session import fresh_dir, job_dir
 from reelmart.sources import raw as r
+from reelmart.sources.digests import FACT_SOURCES, day_digests
 from reelmart.sources.storage import Warehouse, committed, default_warehouse, row_counts
 
 # Raw tables of the warehouse, as the daily extraction writes them.
@@ -137,22 +138,6 @@ def expire_raw_partitions(spark: SparkSession, raw_root: str, today=None, keep_d
     return out
 
 
-# Tables that a day's fact is built from.
-FACT_SOURCES = [r.NOW_PLAYING, r.UPCOMING, r.MOVIE_DETAILS, r.MOVIE_CREDITS, r.PERSON_CREDITS]
-
-
-def source_digests(raw: r.RawTables) -> dict[dt.date, str]:
-    """Per landed day of the details, a digest of all rows its fact may read."""
-    found: dict[dt.date, list[str]] = {}
-    for name in FACT_SOURCES:
-        table = raw.table(name)
-        digest = F.sum(F.xxhash64(*table.columns).cast("decimal(20,0)"))
-        for day, rows, total in table.groupBy("ingest_date").agg(F.count(F.lit(1)), digest).collect():
-            found.setdefault(day, []).append(f"{name}:{rows}:{total}")
-    days = [row[0] for row in raw.table(r.MOVIE_DETAILS).select("ingest_date").distinct().collect()]
-    return {day: hashlib.sha1("|".join(found[day]).encode()).hexdigest()[:16] for day in sorted(days)}
-
-
 def backfilled_facts(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
     """The fact of every landed day with a ``run_date`` column, building days not yet written.
 
@@ -164,7 +149,7 @@ def backfilled_facts(spark: SparkSession, raw_root: str, target: str | None = No
     raw = r.RawTables(spark, raw_root)
     key = hashlib.sha1(raw.root.encode()).hexdigest()[:12]
     target = (target or job_dir(spark, "backfill_fact", key)).rstrip("/")
-    paths = {day: f"{target}/run_date={day.isoformat()}/source={digest}" for day, digest in source_digests(raw).items()}
+    paths = {day: f"{target}/run_date={day.isoformat()}/source={digest}" for day, digest in day_digests(raw, FACT_SOURCES, r.MOVIE_DETAILS).items()}
     for day, path in paths.items():
         if not committed(spark, path):
             marts.fact_frame(raw, day).write.mode("overwrite").parquet(path)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import re
 import time
 import uuid
 
@@ -46,6 +47,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def file_stamp(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of a table's files, down to two levels of partition folders."""
+    found = []
+    for depth in range(4):
+        fs, pattern = _hadoop_path(spark, path.rstrip("/") + "/*" * depth)
+        # One call returns all entries as text; reading a file changes its access time only.
+        found.append(re.sub(r"access_time=\d+", "", spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(fs.globStatus(pattern))))
+    return hashlib.sha1("".join(found).encode()).hexdigest()
+
+
 def _sql_type(data_type) -> str:
     return data_type.simpleString()
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.plans import extract, extract_sql, history, marts, marts_sql, warehouse, warehouse_sql
 from reelmart.sources import raw
+from reelmart.sources.digests import FACT_SOURCES
 from reelmart.sources.raw import LISTING_FIELDS as LISTING
 from reelmart.sources.storage import Warehouse
 from tests.compare import assert_same, spark_rows
@@ -94,7 +95,7 @@ def test_backfill_builds_reloaded_days_again_and_reports_empty_ones(spark, sf_di
     root, target = os.path.join(scratch, "raw"), os.path.join(scratch, "facts")
     tables = raw.RawTables(spark, sf_dir)
     last = tables.latest_day()
-    for name in warehouse.FACT_SOURCES:
+    for name in FACT_SOURCES:
         tables.day(name, last).write.parquet(f"{root}/{name}.parquet")
     # A day with details of a title that no listing or history leads to: it has no facts.
     stray = tables.day(raw.MOVIE_DETAILS, last).limit(1).withColumn("id", F.lit(-1).cast("long")).withColumn(
