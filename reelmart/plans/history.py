@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions import dates
 from reelmart.operators.ranking import top_k_per_group
 from reelmart.operators.versions import best_row, day_runs, nulls_last
 from reelmart.plans.extract import DIRECTOR_JOB
-from reelmart.session import ensure_checkpoint_dir, job_dir
-from reelmart.sources.storage import list_dirs
+from reelmart.session import job_dir
 from reelmart.sources import raw as r
+from reelmart.sources.digests import day_digests
+from reelmart.sources.state import DayState
 
 CURRENT_FIELDS = ["title", "original_language", "release_date", "popularity", "vote_average", "vote_count"]
 
@@ -41,13 +43,10 @@ def listing_membership_daily(spark: SparkSession, raw_root: str) -> DataFrame:
         "ingest_date", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("now_playing", "upcoming", "both", "either")])
 
 
-def current_state(rows: DataFrame) -> DataFrame:
-    """Fold listing rows into a per-id state that merges associatively.
+def current_folds() -> dict[str, Column]:
+    """Aggregates that keep a title's state: sightings, and its best row under the order of :func:`movies_current`.
 
-    The state keeps first and last sighting, the last day in each listing
-    and the best row under the ordering of :func:`movies_current`.  Folding
-    a state with more rows (or with itself) through this function again
-    gives the same state, which makes day-by-day upserts idempotent.
+    All of them are extremes, so rows may come in any order and more than once.
     """
     order = [
         nulls_last(F.unix_date(F.col("ingest_date")), descending=True),
@@ -59,13 +58,19 @@ def current_state(rows: DataFrame) -> DataFrame:
         nulls_last(F.col("title")),
         nulls_last(F.col("release_date")),
     ]
-    payload = [F.col(c).alias(c) for c in CURRENT_FIELDS]
-    return (rows.where(F.col("id").isNotNull()).groupBy("id").agg(
-        F.min("ingest_date").alias("first_seen"),
-        F.max("ingest_date").alias("last_seen"),
-        F.max(F.when(F.col("listing") == "now_playing", F.col("ingest_date"))).alias("np_last"),
-        F.max(F.when(F.col("listing") == "upcoming", F.col("ingest_date"))).alias("up_last"),
-        best_row(order, payload).alias("best")))
+    return {
+        "first_seen": F.min("ingest_date"),
+        "last_seen": F.max("ingest_date"),
+        "np_last": F.max(F.when(F.col("listing") == "now_playing", F.col("ingest_date"))),
+        "up_last": F.max(F.when(F.col("listing") == "upcoming", F.col("ingest_date"))),
+        "best": best_row(order, [F.col(c).alias(c) for c in CURRENT_FIELDS]),
+    }
+
+
+def current_state(rows: DataFrame) -> DataFrame:
+    """Listing rows folded into one state per title."""
+    return rows.where(F.col("id").isNotNull()).groupBy("id").agg(
+        *[fold.alias(name) for name, fold in current_folds().items()])
 
 
 def merge_states(*states: DataFrame) -> DataFrame:
@@ -79,54 +84,18 @@ def merge_states(*states: DataFrame) -> DataFrame:
         F.min("best").alias("best"))
 
 
-# Hash buckets of a stored current-state table; an upsert rewrites only the
-# buckets holding its ids.
-STATE_BUCKETS = 64
-
-
-def _state_bucket(buckets: int):
-    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+TITLE_STATE = ("id long, first_seen date, last_seen date, np_last date, up_last date, best struct<"
+               "k0: struct<n: boolean, v: int>, k1: struct<n: boolean, v: bigint>, k2: struct<n: boolean, v: int>, "
+               "k3: struct<n: boolean, v: double>, k4: struct<n: boolean, v: bigint>, k5: struct<n: boolean, v: double>, "
+               "k6: struct<n: boolean, v: string>, k7: struct<n: boolean, v: string>, title: string, "
+               "original_language: string, release_date: string, popularity: double, vote_average: double, "
+               "vote_count: bigint>")
 
 
-def has_state(spark: SparkSession, state_dir: str) -> bool:
-    """Whether a current-state table has been stored under ``state_dir``."""
-    return any(d.startswith("bucket=") for d in list_dirs(spark, state_dir))
-
-
-def upsert_listing_rows(rows: DataFrame, state_dir: str, buckets: int = STATE_BUCKETS) -> None:
-    """Fold listing rows into the stored current-state table under ``state_dir``.
-
-    Only the id buckets the rows touch are read, merged and rewritten
-    (dynamic partition overwrite).  The fold is associative and idempotent,
-    so days may arrive in any order, a day may be loaded twice, and a write
-    that stopped halfway is repaired by running it again.
-    """
-    spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
-    fresh = current_state(rows).withColumn("bucket", _state_bucket(buckets))
-    touched = [row[0] for row in fresh.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    merged = fresh.drop("bucket")
-    if has_state(spark, state_dir):
-        old = spark.read.parquet(state_dir).where(F.col("bucket").isin(touched)).drop("bucket")
-        merged = merge_states(old, merged)
-    # Materialise before overwriting the buckets it was read from.
-    merged = merged.withColumn("bucket", _state_bucket(buckets)).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(state_dir))
-
-
-def stored_current_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current-state title table kept under ``state_dir``."""
-    return current_table(spark.read.parquet(state_dir).drop("bucket"))
-
-
-def upsert_listing_day(spark: SparkSession, raw_root: str, day, state_dir: str) -> None:
-    """Merge one ingest day of both listings into the stored current-state table."""
-    raw = r.RawTables(spark, raw_root)
-    rows = raw.listings().where(F.col("ingest_date") == F.lit(r.as_date(day)))
-    upsert_listing_rows(rows.select("listing", "id", "ingest_date", "fetched_at", *CURRENT_FIELDS), state_dir)
+def _kept(raw: r.RawTables, name: str, schema: str, state_dir: str | None) -> DayState:
+    """The stored state ``name`` of one raw folder."""
+    key = hashlib.sha1(raw.root.encode()).hexdigest()[:12]
+    return DayState(raw.spark, state_dir or job_dir(raw.spark, "state", name, key), schema)
 
 
 def current_table(state: DataFrame) -> DataFrame:
@@ -138,11 +107,23 @@ def current_table(state: DataFrame) -> DataFrame:
                         "first_seen", "last_seen", last_listing.alias("last_listing"))
 
 
-def movies_current(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Current-state title table: latest values, first and last sighting per id."""
+def movies_current(spark: SparkSession, raw_root: str, state_dir: str | None = None) -> DataFrame:
+    """Current-state title table: latest values, first and last sighting per id.
+
+    The table is kept from run to run.  Only days that landed since the last run
+    are read and merged into it, one row per title; the order in which days
+    arrive and days landed twice make no difference.
+    """
     raw = r.RawTables(spark, raw_root)
-    rows = raw.listings().select("listing", "id", "ingest_date", "fetched_at", *CURRENT_FIELDS)
-    return current_table(current_state(rows))
+    state = _kept(raw, "movies_current", TITLE_STATE, state_dir)
+
+    def merged(titles: DataFrame, days: list[dt.date]) -> DataFrame:
+        rows = raw.listings().where(F.col("ingest_date").isin(days))
+        return merge_states(titles, current_state(
+            rows.select("listing", "id", "ingest_date", "fetched_at", *CURRENT_FIELDS)))
+
+    state.merge(day_digests(raw, [r.NOW_PLAYING, r.UPCOMING]), merged, replaces=False)
+    return current_table(state.rows())
 
 
 def listing_runs(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -267,24 +248,58 @@ VERSION_FIELDS = ["name", "also_known_as", "biography", "birthday", "deathday",
                   "imdb_id", "known_for_department", "place_of_birth", "profile_path"]
 
 
-def director_versions_frame(people: DataFrame) -> DataFrame:
-    """Versions of each person's record with their validity days."""
-    sets = record_sets(people, "id", VERSION_FIELDS)
-    by_day = Window.partitionBy("id").orderBy("ingest_date")
-    flagged = sets.withColumn("_prev", F.lag("records").over(by_day)).where(
-        F.col("_prev").isNull() | ~F.col("records").eqNullSafe(F.col("_prev")))
-    starts = flagged.withColumn("_next", F.lead("ingest_date").over(by_day))
-    versions = starts.select("id", F.col("ingest_date").alias("valid_from"),
-                             F.date_sub("_next", 1).alias("valid_to"), F.explode("records").alias("v"))
-    return versions.select("id", F.col("v.name").alias("name"), F.col("v.birthday").alias("birthday"),
-                           F.col("v.known_for_department").alias("known_for_department"),
-                           "valid_from", "valid_to")
-
-
-def director_versions(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Slowly changing director dimension: one row per record version."""
+# One row per person and run of landed days on which the person's records stay the same.
+PERSON_STATE = ("id long, days array<date>, records array<struct<name: string, also_known_as: array<string>, "
+                "biography: string, birthday: string, deathday: string, gender: bigint, homepage: string, "
+                "imdb_id: string, known_for_department: string, place_of_birth: string, profile_path: string>>")
+
+
+def merge_person_days(runs: DataFrame, people: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Runs of unchanged records after ``days`` were landed, for the first time or anew.
+
+    ``people`` holds the person records of these days.  What the runs hold of the
+    days is taken out, and runs are cut where one of the days falls inside.  Then
+    neighbours with the same records are joined again, which also mends cuts that
+    weren't needed.  Records of other days are neither read nor compared one by
+    one, and everything happens within a person, after one shuffle.
+    """
+    new_days = F.array(*[F.lit(day) for day in sorted(days)])
+    parts = F.transform(F.sequence(F.lit(0), F.lit(len(days))), lambda k: F.filter(
+        F.array_except("days", new_days),
+        lambda day: F.size(F.filter(new_days, lambda new: new < day)) == k))
+    kept = runs.select("id", F.explode(F.filter(parts, lambda part: F.size(part) > 0)).alias("days"), "records")
+    landed = record_sets(people, "id", VERSION_FIELDS).select("id", F.array("ingest_date").alias("days"), "records")
+    person = Window.partitionBy("id").orderBy(F.col("days")[0])
+    differs = ~F.col("records").eqNullSafe(F.lag("records").over(person))
+    runs = kept.unionByName(landed).repartition("id").withColumn("_new", differs)
+    return (runs.withColumn("_run", F.count_if("_new").over(person)).groupBy("id", "_run")
+            .agg(F.array_sort(F.flatten(F.collect_list("days"))).alias("days"), F.first("records").alias("records"))
+            .drop("_run"))
+
+
+def versions_of(runs: DataFrame) -> DataFrame:
+    """One row per record of every run, valid until the day before the person's next run."""
+    next_start = F.lead(F.col("days")[0]).over(Window.partitionBy("id").orderBy(F.col("days")[0]))
+    return runs.select("id", F.col("days")[0].alias("valid_from"), F.date_sub(next_start, 1).alias("valid_to"),
+                       "records").select("id", F.inline("records"), "valid_from", "valid_to").select(
+        "id", "name", "birthday", "known_for_department", "valid_from", "valid_to")
+
+
+def director_versions(spark: SparkSession, raw_root: str, state_dir: str | None = None) -> DataFrame:
+    """Slowly changing director dimension: one row per record version.
+
+    The dimension is kept from run to run, and only days landed since are merged
+    into it.  A late day may split a version, and a day landed anew takes the
+    place of what it brought before.
+    """
     raw = r.RawTables(spark, raw_root)
-    return director_versions_frame(raw.table(r.PERSON_DETAILS))
+    state = _kept(raw, "director_versions", PERSON_STATE, state_dir)
+
+    def merged(runs: DataFrame, days: list[dt.date]) -> DataFrame:
+        return merge_person_days(runs, raw.table(r.PERSON_DETAILS).where(F.col("ingest_date").isin(days)), days)
+
+    state.merge(day_digests(raw, [r.PERSON_DETAILS]), merged, replaces=True)
+    return versions_of(state.rows())
 
 
 def producer_catalogue_by_year(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -6,13 +6,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC day boundaries and runtime re-planning.
+# Settings every job relies on: UTC day boundaries, runtime re-planning, and
+# streaming state on disk with only the newest batches' files kept.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.minBatchesToRetain": "5",
 }
 
 

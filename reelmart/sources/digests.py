@@ -33,8 +33,12 @@ def table_digests(raw: r.RawTables, name: str) -> dict[dt.date, str]:
     return {row["ingest_date"]: f"{row['rows']}:{row['total']}" for row in rows}
 
 
-def day_digests(raw: r.RawTables, names: list[str], days_of: str) -> dict[dt.date, str]:
-    """Per landed day of ``days_of``, in date order, a digest of that day's rows in all the tables."""
+def day_digests(raw: r.RawTables, names: list[str], days_of: str | None = None) -> dict[dt.date, str]:
+    """Per landed day, in date order, a digest of that day's rows in all the tables.
+
+    The days are those of the table ``days_of``, by default those of any table.
+    """
     found = {name: table_digests(raw, name) for name in names}
+    days = found[days_of] if days_of else set().union(*found.values())
     return {day: hashlib.sha1("|".join(f"{name}:{found[name].get(day)}" for name in names).encode()).hexdigest()[:16]
-            for day in sorted(found[days_of] if days_of in found else table_digests(raw, days_of))}
+            for day in sorted(days)}

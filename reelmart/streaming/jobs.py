@@ -4,31 +4,28 @@ Every job reads its tables as file streams, keeps its progress in a
 checkpoint folder and runs with an ``availableNow`` trigger: it processes
 whatever has arrived, stops, and picks up from the checkpoint next time.
 
-Results leave the stream in one of two exactly-once ways:
-
-* append-only landing uses the Parquet file sink, whose commit log makes a
-  replayed micro-batch invisible;
-* aggregating jobs reduce each micro-batch by itself and write the partial
-  aggregate with ``foreachBatch`` to a folder named after the batch id,
-  overwriting it on replay; readers fold the batch folders (sums, minima).
-
-The batch folders are all the state there is, so a row counts however late
-it arrives: there is no watermark behind which rows are dropped.
+Landing appends through the Parquet file sink, whose commit log makes a replayed
+micro-batch invisible.  The other jobs fold all rows of a key into one: a count, a
+smallest value, the latest record.  Spark keeps these folds in its streaming state
+store, from which they are read back as a table.  The state has one entry per key
+and no watermark, so a row counts however late it arrives, and the store removes
+the files of past batches itself.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.plans import history
 from reelmart.session import job_dir
 from reelmart.sources import raw as r
-from reelmart.sources.storage import _hadoop_path, committed, list_dirs
+from reelmart.sources.storage import _hadoop_path
 
 
 @dataclass
@@ -64,21 +61,22 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _batch_folder_writer(output: str, reduce_batch):
-    """Writes ``reduce_batch`` of each micro-batch to the batch's own folder."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        reduce_batch(batch).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-    return write
+def folded(rows: DataFrame, keys: list[str], folds: dict[str, Column], checkpoint: str) -> DataFrame:
+    """One row per key with the folds of all its rows so far, after taking in what has arrived.
+
+    ``folds`` are aggregates whose running value is their result, such as counts,
+    sums and extremes.  The state store reads as (key, value) structs, the values
+    in the order of the folds.
+    """
+    totals = rows.groupBy(*keys).agg(*[fold.alias(name) for name, fold in folds.items()])
+    _run(totals.writeStream.outputMode("update").format("noop"), checkpoint)
+    types = {field.name: field.dataType.simpleString() for field in totals.schema}
 
+    def named(struct: str, names: Iterable[str]) -> Column:
+        return F.col(struct).cast("struct<" + ", ".join(f"{n}: {types[n]}" for n in names) + ">").alias(struct)
 
-def read_batches(spark: SparkSession, output: str, schema) -> DataFrame:
-    """Committed batch folders of a ``foreachBatch`` sink, with their ``batch_id``."""
-    folders = [f"{output}/{d}" for d in list_dirs(spark, output)
-               if d.startswith("batch_id=") and committed(spark, f"{output}/{d}")]
-    if not folders:
-        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
-    return spark.read.schema(schema).option("basePath", output).parquet(*folders).withColumn(
-        "batch_id", F.col("batch_id").cast("long"))
+    state = rows.sparkSession.read.format("statestore").load(checkpoint)
+    return state.select(named("key", keys), named("value", folds)).select("key.*", "value.*")
 
 
 def listing_streams(spark: SparkSession, sources: dict[str, str], max_files: int | None) -> DataFrame:
@@ -119,20 +117,11 @@ def stream_listing_landing(spark: SparkSession, raw_root: str) -> DataFrame:
 
 # ------------------------------------------------------------------- counts
 
-def count_listings(spark: SparkSession, sources: dict[str, str], paths: StreamPaths,
+def count_listings(spark: SparkSession, sources: dict[str, str], checkpoint: str,
                    max_files: int | None = None) -> DataFrame:
-    """Per listing and day: distinct titles and rows, updated as rows arrive.
-
-    Each batch counts its rows per (listing, day, id); the counts of all
-    batches add up.
-    """
-    def per_title(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("listing", "ingest_date", "id").agg(F.count(F.lit(1)).alias("rows"))
-
-    _run(listing_streams(spark, sources, max_files).select("listing", "ingest_date", "id")
-         .writeStream.foreachBatch(_batch_folder_writer(paths.output, per_title)), paths.checkpoint)
-    batches = read_batches(spark, paths.output, "listing string, ingest_date date, id bigint, rows bigint")
-    per_id = batches.groupBy("listing", "ingest_date", "id").agg(F.sum("rows").alias("rows"))
+    """Per listing and day: distinct titles and rows, updated as rows arrive."""
+    per_id = folded(listing_streams(spark, sources, max_files), ["listing", "ingest_date", "id"],
+                    {"rows": F.count(F.lit(1))}, checkpoint)
     return (per_id.groupBy("listing", "ingest_date")
             .agg(F.count("id").alias("titles"), F.sum("rows").cast("bigint").alias("rows")))
 
@@ -140,39 +129,26 @@ def count_listings(spark: SparkSession, sources: dict[str, str], paths: StreamPa
 def stream_listing_counts(spark: SparkSession, raw_root: str) -> DataFrame:
     """Streaming per-day listing counts that accept rows however late they come."""
     return count_listings(spark, default_listing_sources(raw_root),
-                          StreamPaths.under(spark, "listing_counts_by_batch", raw_root))
+                          StreamPaths.under(spark, "listing_counts_state", raw_root).checkpoint)
 
 
 # ------------------------------------------------------------------- upsert
 
-def _upsert_writer(state_dir: str, buckets: int):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        history.upsert_listing_rows(batch, state_dir, buckets)
-    return write
-
-
-def upsert_movies(spark: SparkSession, sources: dict[str, str], paths: StreamPaths,
-                  max_files: int | None = None, buckets: int = history.STATE_BUCKETS) -> DataFrame:
+def upsert_movies(spark: SparkSession, sources: dict[str, str], checkpoint: str,
+                  max_files: int | None = None) -> DataFrame:
     """Merge arriving listing rows into the current-state title table keyed by id.
 
-    The state is stored in hash buckets of the id; each micro-batch folds
-    its rows into the buckets it touches and rewrites only those.  The fold
-    is associative and idempotent, so batch boundaries, arrival order, a
-    replayed batch or a batch whose write stopped halfway all end in the
-    same table.
+    Each title's state is a fold that takes rows in any order, so batch
+    boundaries, arrival order and restarts all end in the same table.
     """
-    rows = listing_streams(spark, sources, max_files).select(
-        "listing", "id", "ingest_date", "fetched_at", *history.CURRENT_FIELDS)
-    _run(rows.writeStream.foreachBatch(_upsert_writer(paths.output, buckets)), paths.checkpoint)
-    if not history.has_state(spark, paths.output):
-        raise FileNotFoundError("no state written yet")
-    return history.stored_current_table(spark, paths.output)
+    rows = listing_streams(spark, sources, max_files).where(F.col("id").isNotNull())
+    return history.current_table(folded(rows, ["id"], history.current_folds(), checkpoint))
 
 
 def stream_movies_upsert(spark: SparkSession, raw_root: str) -> DataFrame:
     """Streaming upsert of listing rows into the current-state title table."""
     return upsert_movies(spark, default_listing_sources(raw_root),
-                         StreamPaths.under(spark, "movies_upsert_by_bucket", raw_root))
+                         StreamPaths.under(spark, "movies_upsert_state", raw_root).checkpoint)
 
 
 # ---------------------------------------------------------------- dedup
@@ -181,49 +157,30 @@ DETAIL_RECORD = ["id", "ingest_date", "budget", "genres", "original_title", "pro
                  "production_countries", "release_date", "revenue", "title"]
 
 
-def dedup_details(spark: SparkSession, source: str, paths: StreamPaths,
-                  max_files: int | None = None) -> DataFrame:
+def dedup_details(spark: SparkSession, source: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Distinct detail records with the earliest fetch time among their copies."""
-    def firsts(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*DETAIL_RECORD).agg(F.min("fetched_at").alias("first_fetched_at"))
-
-    _run(table_stream(spark, source, max_files).writeStream.foreachBatch(
-        _batch_folder_writer(paths.output, firsts)), paths.checkpoint)
-    batches = read_batches(spark, paths.output, _detail_batch_schema(spark, source))
-    return batches.groupBy(*DETAIL_RECORD).agg(F.min("first_fetched_at").alias("first_fetched_at"))
-
-
-def _detail_batch_schema(spark: SparkSession, source: str):
-    return spark.read.parquet(source).select(*DETAIL_RECORD,
-                         F.col("fetched_at").alias("first_fetched_at")).schema
+    return folded(table_stream(spark, source, max_files), DETAIL_RECORD,
+                  {"first_fetched_at": F.min("fetched_at")}, checkpoint)
 
 
 def stream_details_dedup(spark: SparkSession, raw_root: str) -> DataFrame:
     """Streaming removal of repeated title detail records across batches and restarts."""
     return dedup_details(spark, f"{raw_root.rstrip('/')}/{r.MOVIE_DETAILS}.parquet",
-                         StreamPaths.under(spark, "details_dedup_by_batch", raw_root))
+                         StreamPaths.under(spark, "details_dedup_state", raw_root).checkpoint)
 
 
 # ------------------------------------------------------------ company pages
 
-def clean_company_results(spark: SparkSession, source: str, paths: StreamPaths,
+def clean_company_results(spark: SparkSession, source: str, checkpoint: str,
                           max_files: int | None = None) -> DataFrame:
     """Company-to-title pairs per day with the first page showing them, as pages arrive."""
     rows = table_stream(spark, source, max_files).where(
         (F.col("page") >= 1) & (F.col("page") <= F.col("total_pages")) & F.col("id").isNotNull())
-
-    def pairs(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("ingest_date", "producer_id", F.col("id").alias("movie_id")).agg(
-            F.min("page").alias("first_page"))
-
-    _run(rows.writeStream.foreachBatch(_batch_folder_writer(paths.output, pairs)), paths.checkpoint)
-    batches = read_batches(spark, paths.output,
-                           "ingest_date date, producer_id bigint, movie_id bigint, first_page int")
-    return (batches.groupBy("ingest_date", "producer_id", "movie_id")
-            .agg(F.min("first_page").alias("first_page")))
+    return folded(rows.withColumn("movie_id", F.col("id")), ["ingest_date", "producer_id", "movie_id"],
+                  {"first_page": F.min("page")}, checkpoint)
 
 
 def stream_company_results(spark: SparkSession, raw_root: str) -> DataFrame:
     """Streaming cleanup of company result pages into company-to-title pairs per day."""
     return clean_company_results(spark, f"{raw_root.rstrip('/')}/{r.COMPANY_RESULTS}.parquet",
-                                 StreamPaths.under(spark, "company_results_by_batch", raw_root))
+                                 StreamPaths.under(spark, "company_results_state", raw_root).checkpoint)

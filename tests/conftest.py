@@ -25,6 +25,7 @@ def spark():
     session = build_session(
         "reelmart-tests", master="local[4]",
         extra={"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "4",
+               "spark.sql.streaming.stateStore.maintenanceInterval": "1s",
                "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="reelmart-tests-warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None) \

@@ -2,14 +2,13 @@
 and the final result equals the whole-table reference."""
 
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from reelmart.plans import history
 from reelmart.streaming import jobs, jobs_sql
 from tests.compare import assert_same, spark_rows
 
@@ -58,69 +57,53 @@ def test_listing_landing_survives_restart(spark, data_root, scratch, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_listing_counts_survive_restart(spark, data_root, scratch, scale):
     sf_dir = f"{data_root}/{scale}"
-    paths = jobs.StreamPaths(os.path.join(scratch, "out"), os.path.join(scratch, "cp"))
     result = _run_in_two_halves(
         {"now_playing_raw": sf_dir, "upcoming_movies_raw": sf_dir}, scratch,
         lambda f: jobs.count_listings(spark, {"now_playing": f["now_playing_raw"],
-                                              "upcoming": f["upcoming_movies_raw"]}, paths, max_files=1))
+                                              "upcoming": f["upcoming_movies_raw"]}, scratch + "/cp", max_files=1))
     assert_same(result, jobs_sql.STREAM_LISTING_COUNTS, sf_dir)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_movies_upsert_matches_current_table(spark, data_root, scratch, scale):
     sf_dir = f"{data_root}/{scale}"
-    paths = jobs.StreamPaths(os.path.join(scratch, "out"), os.path.join(scratch, "cp"))
     result = _run_in_two_halves(
         {"now_playing_raw": sf_dir, "upcoming_movies_raw": sf_dir}, scratch,
         lambda f: jobs.upsert_movies(spark, {"now_playing": f["now_playing_raw"],
-                                             "upcoming": f["upcoming_movies_raw"]}, paths, max_files=3))
+                                             "upcoming": f["upcoming_movies_raw"]}, scratch + "/cp", max_files=3))
     assert_same(result, jobs_sql.STREAM_MOVIES_UPSERT, sf_dir)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_details_dedup_survives_restart(spark, data_root, scratch, scale):
     sf_dir = f"{data_root}/{scale}"
-    paths = jobs.StreamPaths(os.path.join(scratch, "out"), os.path.join(scratch, "cp"))
     result = _run_in_two_halves(
         {"movie_details_raw": sf_dir}, scratch,
-        lambda f: jobs.dedup_details(spark, f["movie_details_raw"], paths, max_files=2))
+        lambda f: jobs.dedup_details(spark, f["movie_details_raw"], scratch + "/cp", max_files=2))
     assert_same(result, jobs_sql.STREAM_DETAILS_DEDUP, sf_dir)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_company_results_survive_restart(spark, data_root, scratch, scale):
     sf_dir = f"{data_root}/{scale}"
-    paths = jobs.StreamPaths(os.path.join(scratch, "out"), os.path.join(scratch, "cp"))
     result = _run_in_two_halves(
         {"company_results_raw": sf_dir}, scratch,
-        lambda f: jobs.clean_company_results(spark, f["company_results_raw"], paths, max_files=2))
+        lambda f: jobs.clean_company_results(spark, f["company_results_raw"], scratch + "/cp", max_files=2))
     assert_same(result, jobs_sql.STREAM_COMPANY_RESULTS, sf_dir)
 
 
-def test_upsert_state_ignores_replays_and_batch_order(spark, sf_dir, scratch):
-    raw_rows = (spark.read.parquet(f"{sf_dir}/now_playing_raw.parquet").withColumn("listing", F.lit("now_playing"))
-                .unionByName(spark.read.parquet(f"{sf_dir}/upcoming_movies_raw.parquet")
-                             .withColumn("listing", F.lit("upcoming"))))
-    rows = raw_rows.select("listing", "id", "ingest_date", "fetched_at", *history.CURRENT_FIELDS)
-    days = sorted(r[0] for r in rows.select("ingest_date").distinct().collect())
-    early, late = rows.where(F.col("ingest_date") <= days[4]), rows.where(F.col("ingest_date") > days[4])
-    in_order, reversed_dir = os.path.join(scratch, "in_order"), os.path.join(scratch, "reversed")
-    for part in (early, late, late):
-        history.upsert_listing_rows(part, in_order, 8)
-    for part in (late, early):
-        history.upsert_listing_rows(part, reversed_dir, 8)
-    expected = spark_rows(history.movies_current(spark, sf_dir))
-    assert spark_rows(history.stored_current_table(spark, in_order)) == expected
-    assert spark_rows(history.stored_current_table(spark, reversed_dir)) == expected
-
-
-def test_daily_upserts_in_any_order_match_current_table(spark, sf_dir, scratch):
-    days = sorted(r[0] for r in spark.read.parquet(f"{sf_dir}/now_playing_raw.parquet")
-                  .select("ingest_date").distinct().collect())
-    state = os.path.join(scratch, "state")
-    for day in days[::-1] + days[:1]:
-        history.upsert_listing_day(spark, sf_dir, day, state)
-    assert spark_rows(history.stored_current_table(spark, state)) == spark_rows(history.movies_current(spark, sf_dir))
+def test_many_small_batches_leave_few_files(spark, sf_dir, scratch):
+    """Fifty files, one per batch, with a restart halfway; the progress folder stops growing."""
+    rows = pq.read_table(os.path.join(sf_dir, "company_results_raw.parquet"))
+    size = -(-len(rows) // 50)
+    files = []
+    for start, stop in ((0, 25), (25, 50)):
+        _land([rows.slice(i * size, size) for i in range(50)], f"{scratch}/in", stop, start)
+        result = jobs.clean_company_results(spark, f"{scratch}/in", f"{scratch}/cp", max_files=1)
+        time.sleep(3)  # the store tidies up in the background, here every second
+        files.append(sum(len(names) for _, _, names in os.walk(f"{scratch}/cp/state")))
+    assert_same(result, jobs_sql.STREAM_COMPANY_RESULTS, sf_dir)
+    assert files[1] < files[0] * 1.2
 
 
 def test_days_that_arrive_very_late_still_count(spark, sf_dir, scratch):
@@ -138,11 +121,11 @@ def test_days_that_arrive_very_late_still_count(spark, sf_dir, scratch):
         whole = {t: pq.read_table(os.path.join(sf_dir, f"{t}.parquet")) for t in tables}
         days = sorted(set(whole[tables[0]]["ingest_date"].to_pylist()))
         order = [[days[-1]], [days[-4]], [days[0]], [d for d in days[1:-1] if d != days[-4]]]
-        paths = jobs.StreamPaths(os.path.join(scratch, job, "out"), os.path.join(scratch, job, "cp"))
+        checkpoint = os.path.join(scratch, job, "cp")
         for n, landed in enumerate(order):
             for t in tables:
                 os.makedirs(folders[t], exist_ok=True)
                 keep = pc.is_in(whole[t]["ingest_date"], value_set=pa.array(landed, pa.date32()))
                 pq.write_table(whole[t].filter(keep), os.path.join(folders[t], f"part-{n}.parquet"))
-            result = run(folders, paths)
+            result = run(folders, checkpoint)
         assert_same(result, sql, sf_dir)
