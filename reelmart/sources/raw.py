@@ -9,6 +9,7 @@ Parquet scan (partition / row-group pruning and column pruning).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,17 +133,26 @@ class RawTables:
         """Both listings, stacked, with a ``listing`` column."""
         return self.listing(NOW_PLAYING).unionByName(self.listing(UPCOMING))
 
-    def latest_day(self, *names: str) -> dt.date:
-        """Latest ingest day present in the given tables.
+    def newest(self, *names: str) -> DataFrame:
+        """The latest ingest day of the tables as one row, read from Parquet footers instead of the column."""
+        settings = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+        before = {key: self.spark.conf.get(key) for key in settings}
+        latest = F.max("ingest_date").alias("ingest_date")
+        try:
+            for key, value in settings.items():
+                self.spark.conf.set(key, value)
+            tables = [self.spark.read.schema("ingest_date DATE").parquet(self.path(name)).agg(latest) for name in names]
+            newest = reduce(DataFrame.unionByName, tables).agg(latest)
+            newest._jdf.queryExecution().executedPlan()  # planned while the settings hold
+            return newest
+        finally:
+            for key, value in before.items():
+                self.spark.conf.set(key, value)
 
-        A single scalar aggregate; Parquet statistics keep it cheap.
-        """
+    def latest_day(self, *names: str) -> dt.date:
+        """Latest ingest day present in the given tables, by default in the listings."""
         names = names or (NOW_PLAYING, UPCOMING)
-        days = None
-        for name in names:
-            part = self.table(name).select("ingest_date")
-            days = part if days is None else days.unionByName(part)
-        latest = days.agg(F.max("ingest_date")).first()[0]
+        latest = self.newest(*names).first()[0]
         if latest is None:
             raise ValueError(f"no landed rows in {', '.join(names)}")
         return latest
