@@ -65,7 +65,8 @@ def directors_frame(raw: r.RawTables, run_date: dt.date, today: dt.date | None =
     return people.withColumn("created_at", F.lit(today or run_date))
 
 
-def fact_from(details: DataFrame, bridge: DataFrame, dedupe_bridge: bool = False) -> DataFrame:
+def fact_from(details: DataFrame, bridge: DataFrame, dedupe_bridge: bool = False,
+              stored_by_title: bool = False) -> DataFrame:
     """Split each title's budget and revenue equally over producer x director rows.
 
     ``details`` holds the nine detail fields of one day; ``bridge`` holds
@@ -80,9 +81,11 @@ def fact_from(details: DataFrame, bridge: DataFrame, dedupe_bridge: bool = False
     reuse those partitionings.  The counts are taken on each input before
     the join (a title's companies, a title's bridge rows) and multiplied per
     row afterwards, so the joined producer x director rows are never
-    regrouped.
+    regrouped.  Inputs that are stored in buckets of the title
+    (``stored_by_title``) need no partitioning at all.
     """
-    records = details.select(*r.DETAIL_FIELDS).repartition("id").distinct()
+    records = details.select(*r.DETAIL_FIELDS)
+    records = (records if stored_by_title else records.repartition("id")).distinct()
     per_title = Window.partitionBy("id")
     by_company = (records
                   .select(*[c for c in r.DETAIL_FIELDS if c != "production_companies"],
@@ -187,6 +190,25 @@ def build_fact(spark: SparkSession, raw_root: str, run_date=None,
     return spark.read.parquet(_stored(raw, warehouse).publish("movies_details", fact))
 
 
+def fact_by_title(spark: SparkSession, raw_root: str, run_date=None, warehouse: Warehouse | None = None) -> DataFrame:
+    """The run day's fact from details and bridge that are stored by title.
+
+    Writes both day partitions in as many buckets of the title id as shuffles have
+    partitions.  The fact, and any later join on the title, then reads them bucket
+    by bucket and shuffles nothing.
+    """
+    raw = r.RawTables(spark, raw_root)
+    day, wh = raw.run_date(run_date), _stored(raw, warehouse)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    inputs = {"details": (raw.day(r.MOVIE_DETAILS, day), "id"), "bridge": (extract.director_bridge_frame(raw, day), "movie_id")}
+    stored = {}
+    for name, (rows, title) in inputs.items():
+        table = f"{name}_by_title_{buckets}"
+        wh.replace_day(table, rows, day, title, buckets)
+        stored[name] = spark.table(wh.raw_table_name(table)).where(F.col("ingest_date") == F.lit(day))
+    return fact_from(stored["details"], stored["bridge"], stored_by_title=True)
+
+
 def build_fact_distinct_bridge(spark: SparkSession, raw_root: str, run_date=None) -> DataFrame:
     """Fact variant weighting every director once (bridge deduplicated)."""
     raw = r.RawTables(spark, raw_root)

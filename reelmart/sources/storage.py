@@ -77,19 +77,26 @@ class Warehouse:
     def raw_table_name(self, name: str) -> str:
         return f"{self._prefix}_{name}"
 
-    def create_raw(self, name: str, schema_of: DataFrame) -> str:
-        """Create the day-partitioned table ``name`` with the columns of ``schema_of``."""
+    def create_raw(self, name: str, schema_of: DataFrame, by: str | None = None, buckets: int = 0) -> str:
+        """Create the day-partitioned table ``name`` with the columns of ``schema_of``.
+
+        With ``by``, each day is stored in ``buckets`` buckets of that column, and
+        joins and groupings by it read them as they lie, without a shuffle.
+        """
         table = self.raw_table_name(name)
         columns = ", ".join(f"`{f.name}` {_sql_type(f.dataType)}"
                             for f in schema_of.schema.fields if f.name != "ingest_date")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({columns}, ingest_date DATE) USING parquet "
-            f"PARTITIONED BY (ingest_date) LOCATION '{self.raw_path(name)}'")
+            f"PARTITIONED BY (ingest_date) {f'CLUSTERED BY ({by}) INTO {buckets} BUCKETS' if by else ''} "
+            f"LOCATION '{self.raw_path(name)}'")
         return table
 
-    def replace_day(self, name: str, batch: DataFrame, day: dt.date) -> None:
+    def replace_day(self, name: str, batch: DataFrame, day: dt.date, by: str | None = None, buckets: int = 0) -> None:
         """Make the day partition of ``name`` hold exactly ``batch`` (its other columns)."""
-        table = self.create_raw(name, batch)
+        table = self.create_raw(name, batch, by, buckets)
+        if by:
+            batch = batch.repartition(buckets, by)  # one file per bucket
         columns = [f.name for f in self.spark.table(table).schema.fields if f.name != "ingest_date"]
         view = f"{table}_batch_{uuid.uuid4().hex[:8]}"
         batch.select(*columns).createOrReplaceTempView(view)

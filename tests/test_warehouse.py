@@ -250,3 +250,15 @@ def test_daily_run_is_read_by_name(spark, data_root):
     assert first["movies_details"] == (fact.columns, fact.count())
     assert spark_rows(spark.table("daily_test.movies_details")) == spark_rows(fact)
     assert all(columns[-1] == "ingest_date" for name, (columns, _) in first.items() if name.endswith("_raw"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fact_from_tables_stored_by_title_shuffles_nothing(spark, data_root, scratch, scale):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = marts.fact_by_title(spark, f"{data_root}/{scale}", warehouse=Warehouse(spark, scratch))
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and plan.count("Bucketed: true") == 2
+        assert_same(fact, marts_sql.BUILD_FACT, f"{data_root}/{scale}")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
