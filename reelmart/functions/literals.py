@@ -52,8 +52,9 @@ _QUOTED = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+\""""
 # Python constants and their JSON spelling.
 _CONSTANTS = (("None", "null"), ("True", "true"), ("False", "false"))
 
-# \\U escapes have no JSON form; text with one does not decode.
-_WIDE_ESCAPE = r"(?<!\\)(?:\\\\)*+\\U[0-9a-fA-F]{8}"
+# \\U escapes, for characters beyond U+FFFF: JSON has no such form, so they become the characters.
+_WIDE_CODE = r"00(?:0[1-9a-fA-F]|10)[0-9a-fA-F]{4}"
+_WIDE_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\U"
 
 _JSON_OPTIONS = {
     "allowSingleQuotes": "true",
@@ -77,6 +78,14 @@ def literal_to_json(text: Column) -> Column:
     return F.regexp_replace(out, r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
 
 
+def _wide_characters(text: Column) -> Column:
+    """Text with its ``\\UNNNNNNNN`` escapes replaced, one distinct escape after another."""
+    codes = F.array_distinct(F.regexp_extract_all(text, F.lit(rf"\\U({_WIDE_CODE})"), F.lit(1)))
+    replaced = F.aggregate(codes, text, lambda out, code: F.regexp_replace(
+        out, F.concat(F.lit(_WIDE_ESCAPE), code), F.concat(F.lit("$1"), F.decode(F.unhex(code), "UTF-32"))))
+    return F.when(text.contains("\\U"), replaced).otherwise(text)
+
+
 def _looks_like_list(text: Column) -> Column:
     trimmed = F.trim(text)
     return trimmed.startswith("[") & trimmed.endswith("]")
@@ -85,9 +94,11 @@ def _looks_like_list(text: Column) -> Column:
 def decode_list(text: Column, data_type: T.ArrayType) -> Column:
     """Parse a Python-literal list into a typed array; null if it does not parse."""
     # Inside an object, text that goes on after the list makes the whole fail.
-    wrapped = F.concat(F.lit('{"v":'), literal_to_json(text), F.lit("}"))
+    readable = _wide_characters(text)
+    wrapped = F.concat(F.lit('{"v":'), literal_to_json(readable), F.lit("}"))
     parsed = F.from_json(wrapped, f"struct<v:{data_type.simpleString()}>", _JSON_OPTIONS)["v"]
-    return F.when(_looks_like_list(text) & ~text.rlike(_WIDE_ESCAPE), parsed)
+    # An escape that is still there names no character.
+    return F.when(_looks_like_list(text) & ~readable.rlike(_WIDE_ESCAPE), parsed)
 
 
 def undecodable(text: Column, decoded: Column) -> Column:

@@ -148,7 +148,9 @@ def history_details_lookup(spark: SparkSession, raw_root: str, run_date=None,
     raw = r.RawTables(spark, raw_root)
     day = raw.run_date(run_date)
     wh = warehouse or default_warehouse(spark, raw_root)
-    lookup = history_lookup_frame(raw, day)
+    # Stored once, as the two partitions below and the result all read it.
+    wh.replace_day("history_lookups", history_lookup_frame(raw, day), day)
+    lookup = wh.raw("history_lookups").where(F.col("ingest_date") == F.lit(day)).select("movie_id", "found")
     found = (raw.day(r.MOVIE_DETAILS, day).select(*r.DETAIL_FIELDS)
              .join(lookup.where("found").select(F.col("movie_id").alias("id")), "id", "left_semi"))
     wh.replace_day("movies_details_raw", found, day)

@@ -139,9 +139,11 @@ def genre_profit(spark: SparkSession, raw_root: str, run_date=None) -> DataFrame
     """Fact shares per genre; a title counts fully in each of its genres."""
     raw = r.RawTables(spark, raw_root)
     fact = marts.fact_frame(raw, raw.run_date(run_date))
+    # A title's rows are summed before its genres are decoded: the fact is keyed by title already.
+    splits = ["budget_split", "revenue_split", "profit_split"]
+    titles = fact.groupBy("id", "genres").agg(*[F.sum(c).alias(c) for c in splits])
     genre_ids = F.array_distinct(F.transform(literals.genres(F.col("genres")), lambda g: g["id"]))
-    per_genre = (fact.select("id", "budget_split", "revenue_split", "profit_split",
-                             F.explode(genre_ids).alias("genre_id"))
+    per_genre = (titles.select("id", *splits, F.explode(genre_ids).alias("genre_id"))
                  .where(F.col("genre_id").isNotNull()))
     return marts.shares_by(per_genre, "genre_id")
 
@@ -176,22 +178,19 @@ def unmatched_fact_keys(spark: SparkSession, raw_root: str, run_date=None) -> Da
     """Fact rows whose producer or director has no row in its dimension."""
     raw = r.RawTables(spark, raw_root)
     day = raw.run_date(run_date)
-    fact = marts.fact_frame(raw, day)
-    dims = {
-        "producer": ("producer_id", marts.producers_frame(raw, day).select("id")),
-        "director": ("director_id", raw.day(r.PERSON_DETAILS, day).select("id")),
-    }
-    parts = []
-    for name, (key, dim) in dims.items():
-        known = dim.distinct().withColumnRenamed("id", key).withColumn("_known", F.lit(True))
-        rows = fact.where(F.col(key).isNotNull()).select(key).join(known, key, "left")
-        missing = F.col("_known").isNull()
-        parts.append(rows.agg(
-            F.count(F.lit(1)).alias("fact_rows"),
-            F.count(F.when(missing, 1)).alias("unmatched_rows"),
-            F.count_distinct(F.when(missing, F.col(key))).alias("unmatched_keys"))
-            .select(F.lit(name).alias("dimension"), "fact_rows", "unmatched_rows", "unmatched_keys"))
-    return parts[0].unionByName(parts[1])
+    keys = F.inline(F.array(F.struct(F.lit("producer").alias("dimension"), F.col("producer_id").alias("key")),
+                            F.struct(F.lit("director").alias("dimension"), F.col("director_id").alias("key"))))
+    used = (marts.fact_frame(raw, day).select(keys).where(F.col("key").isNotNull())
+            .groupBy("dimension", "key").agg(F.count(F.lit(1)).alias("rows")))
+    known = [rows.select(F.lit(name).alias("dimension"), F.col("id").alias("key")) for name, rows in (
+        ("producer", marts.producers_frame(raw, day)), ("director", raw.day(r.PERSON_DETAILS, day)))]
+    known = known[0].unionByName(known[1]).distinct().withColumn("known", F.lit(True))
+    missing = F.col("known").isNull()
+    counts = used.join(known, ["dimension", "key"], "left").groupBy("dimension").agg(
+        F.sum("rows").alias("fact_rows"), F.sum(F.when(missing, F.col("rows"))).alias("unmatched_rows"),
+        F.count_if(missing).alias("unmatched_keys"))
+    both = spark.createDataFrame([("producer",), ("director",)], "dimension string")
+    return both.join(counts, "dimension", "left").na.fill(0)
 
 
 def genre_count_gap(spark: SparkSession, raw_root: str, run_date=None) -> DataFrame:

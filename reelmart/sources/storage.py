@@ -166,11 +166,11 @@ class Warehouse:
     def curated_path(self, name: str) -> str:
         return f"{self.root}/curated/{name}"
 
-    def publish(self, name: str, df: DataFrame) -> str:
+    def publish(self, name: str, df: DataFrame, *partition_by: str) -> str:
         """Write a new version of curated table ``name``; returns its folder."""
         version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.curated_path(name)}/{version}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return path
 
     def current_version(self, name: str) -> str | None:

@@ -17,7 +17,7 @@ TABLES = ["now_playing_raw", "upcoming_movies_raw", "movie_credits_raw", "person
 def load(folder: str) -> dict[str, list[dict]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    return {name: con.execute(f"SELECT * FROM read_parquet('{folder}/{name}.parquet')").to_arrow_table().to_pylist()
+    return {name: con.sql(f"SELECT * FROM read_parquet('{folder}/{name}.parquet')").to_arrow_table().to_pylist()
             for name in TABLES}
 
 
