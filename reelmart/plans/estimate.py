@@ -22,9 +22,9 @@ from reelmart.functions import dates, literals
 from reelmart.operators.versions import best_row, nulls_last
 from reelmart.sources import raw as r
 
-# Companies credited on fewer titles than this are left out of the features.
+# Companies credited on fewer titles than this have no feature of their own; they count among a title's companies.
 MIN_COMPANY_TITLES = 3
-FEATURE_COLUMNS = ["log_budget", "release_year", "release_month", "genre_vec", "company_vec", "language_vec"]
+FEATURE_COLUMNS = ["log_budget", "release_year", "release_month", "company_count", "genre_vec", "company_vec", "language_vec"]
 
 
 def latest_details(raw: r.RawTables, until: dt.date | None = None) -> DataFrame:
@@ -63,6 +63,7 @@ def features(details: DataFrame, languages: DataFrame) -> DataFrame:
         F.coalesce(F.month(released), F.lit(0)).cast("double").alias("release_month"),
         F.coalesce(F.filter(genre_ids, lambda x: x.isNotNull()), F.array().cast("array<string>")).alias("genre_ids"),
         F.coalesce(F.filter(company_ids, lambda x: x.isNotNull()), F.array().cast("array<string>")).alias("company_ids"),
+        F.coalesce(F.size(F.array_distinct(company_ids)), F.lit(0)).cast("double").alias("company_count"),
         F.coalesce("original_language", F.lit("unknown")).alias("original_language"),
         F.when(F.col("revenue") > 0, F.log1p(F.col("revenue").cast("double"))).alias("label")))
 

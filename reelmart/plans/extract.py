@@ -50,19 +50,24 @@ def seed_director_counts(raw: r.RawTables, run_date: dt.date) -> DataFrame:
     return pairs.groupBy("director_id").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
+def seed_director_titles(raw: r.RawTables, run_date: dt.date) -> DataFrame:
+    """Distinct (movie_id, director_id) of the seed directors' titles, with how many seed titles each directs.
+
+    The counts are one row per seed director; a busy director's titles are dealt
+    over many tasks to meet them.
+    """
+    # Partitioned by title so that joins on the title can reuse it.
+    directed = person_directed(raw.day(r.PERSON_CREDITS, run_date)).repartition("movie_id").distinct()
+    return dealt_join(directed, seed_director_counts(raw, run_date), ["director_id"], F.col("movie_id"))
+
+
 def director_bridge_frame(raw: r.RawTables, run_date: dt.date) -> DataFrame:
     """Title-to-director bridge of the run day, one copy per seed title directed.
 
     A director of k seed titles is looked up k times by the source, so each of
-    their titles appears k times; the multiplicity is kept on purpose.  The
-    per-director counts are one row per seed director; a busy director's
-    titles are dealt over many tasks to meet them.
+    their titles appears k times; the multiplicity is kept on purpose.
     """
-    counts = seed_director_counts(raw, run_date)
-    # Partitioned by title so that the fact's join on the title reuses it.
-    directed = person_directed(raw.day(r.PERSON_CREDITS, run_date)).repartition("movie_id").distinct()
-    scoped = dealt_join(directed, counts, ["director_id"], F.col("movie_id"))
-    return (scoped
+    return (seed_director_titles(raw, run_date)
             .select("movie_id", "director_id",
                     F.explode(F.array_repeat(F.lit(0), F.col("occurrences").cast("int"))).alias("_copy"))
             .drop("_copy"))

@@ -5,21 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmart.functions import literals
 from reelmart.operators.graph import bipartite_hops, connected_components
 from reelmart.plans import decode, extract, marts
 from reelmart.sources import raw as r
 
 
+def collaborations(raw: r.RawTables, run_date) -> DataFrame:
+    """Edges that connect the producers and directors of each title of the run day's fact.
+
+    All of a title's people and companies link to its smallest producer, which
+    connects them as linking every producer with every director would.
+    """
+    records = decode.distinct_texts(raw.day(r.MOVIE_DETAILS, run_date), ["id"], "production_companies")
+    producers = records.select("id", F.lit(0).alias("kind"), F.explode(
+        literals.companies(F.col("production_companies"))["id"]).alias("node"))
+    directors = extract.seed_director_titles(raw, run_date).select(
+        F.col("movie_id").alias("id"), F.lit(1).alias("kind"), F.col("director_id").alias("node"))
+    members = producers.where(F.col("node").isNotNull()).unionByName(directors)
+    node, title = F.struct("kind", F.col("node").alias("id")), Window.partitionBy("id")
+    # Producers sort before directors; titles with only one kind connect nobody.
+    linked = members.select(node.alias("src"), F.min(node).over(title).alias("dst"), F.max("kind").over(title).alias("last"))
+    return linked.where((F.col("dst.kind") == 0) & (F.col("last") == 1)).select("src", "dst")
+
+
 def collaboration_components(spark: SparkSession, raw_root: str, run_date=None) -> DataFrame:
     """Producers and directors connected through shared titles of the run day's fact."""
     raw = r.RawTables(spark, raw_root)
-    fact = marts.fact_frame(raw, raw.run_date(run_date))
-    # Producers sort before directors, so a component's smallest node is its
-    # smallest producer.
-    edges = fact.where(F.col("producer_id").isNotNull() & F.col("director_id").isNotNull()).select(
-        F.struct(F.lit(0).alias("kind"), F.col("producer_id").alias("id")).alias("src"),
-        F.struct(F.lit(1).alias("kind"), F.col("director_id").alias("id")).alias("dst"))
-    labels = connected_components(edges)
+    # A component's smallest node is its smallest producer.
+    labels = connected_components(collaborations(raw, raw.run_date(run_date)))
     return labels.select(
         F.when(F.col("node.kind") == 0, "producer").otherwise("director").alias("node_type"),
         F.col("node.id").alias("node_id"), F.col("component.id").alias("component_id"))

@@ -45,10 +45,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     ``spark.checkpoint.dir``, or else a folder of the warehouse.  Both stay the
     same from session to session, so streams and backfills go on where they
-    stopped, and every executor sees what the others wrote.
+    stopped, and every executor sees what the others wrote.  On a cluster, a
+    warehouse on the machine's own disk is refused.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    return (configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_jobs").rstrip("/")
+    if configured:
+        return configured.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not spark.sparkContext.master.startswith("local") and (":" not in warehouse or warehouse.startswith("file:")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return warehouse + "/_jobs"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -156,6 +156,13 @@ def test_decoding_round_trips_python_repr(spark, lists):
         assert [(e.id, e.logo_path, e.name) for e in row.c] == expected, texts[row.i]
 
 
+def test_decoding_characters_beyond_16_bits(spark):
+    names = ["\U0001f3ac Films \U0001f3ac\U000e0001", "x\\U0001F3AC", "it's \U0010ffff \"9\""]
+    texts = [(ascii([{"id": 1, "name": name}]),) for name in names] + [(r"[{'id': 1, 'name': '\U99999999'}]",)]
+    got = spark.createDataFrame(texts, "t string").select(literals.companies(F.col("t"))["name"]).collect()
+    assert [row[0] for row in got] == [[name] for name in names] + [None]
+
+
 @pytest.mark.parametrize("scale", ["sf0.1", "odd"])
 @pytest.mark.parametrize("column,decoder,fields", [
     ("production_companies", literals.companies, ("id", "logo_path", "name", "origin_country")),
