@@ -63,6 +63,26 @@ def word_ids(tokenizer_file: str) -> WordCache:
     return cache
 
 
+@lru_cache(maxsize=1)
+def whole_text_ids(tokenizer_file: str):
+    """Function that gives the ids of texts with the tokenizer's special tokens in them, null for others.
+
+    Special tokens are found in the text as it is, before it is lower-cased and
+    cut into words, so these few texts are encoded whole.
+    """
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def ids(text: str) -> bytes | None:
+        if any(token in text for token in special):
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return None
+
+    return ids
+
+
 class _Pool:
     """Documents, or what is left of them, waiting to be packed by one task."""
 
@@ -168,7 +188,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, window
               ("sequence_id", pa.int64()), ("offset", pa.int64()), ("sequence_length", pa.int64()), ("step_group", pa.int64())]
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = word_ids(tokenizer_file)
+        cache, special = word_ids(tokenizer_file), whole_text_ids(tokenizer_file)
         pool = _Pool(window, smallest, group, TaskContext.get().partitionId() << 40)
         arrow = None
 
@@ -178,9 +198,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, window
         for part in batches:
             arrow = part.schema.field("id").type
             names = part.column(0)
-            for at, text in enumerate(part.column(1)):
-                found = (text.as_py() or "").encode("utf-8").lower().split()
-                pool.add(names[at].as_py(), b"".join(map(cache.__getitem__, found)) + end)
+            for at, value in enumerate(part.column(1)):
+                text = value.as_py() or ""
+                ids = special(text)
+                if ids is None:
+                    ids = b"".join(map(cache.__getitem__, text.encode("utf-8").lower().split()))
+                pool.add(names[at].as_py(), ids + end)
                 if pool.tokens >= pool_tokens:
                     yield batch(list(pool.pack(False)))
         if arrow is not None:

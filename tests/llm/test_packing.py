@@ -11,7 +11,6 @@ from reelmart.llm.packing import default_tokenizer, pack_documents, packed_docum
 
 def expected(texts):
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return [e.ids + [1] for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
@@ -35,6 +34,7 @@ def check(frame, texts):
 
 def test_round_trip_of_odd_texts(spark):
     texts = [None, "", " ", "a", "It's, they'll. 'Tis... U.S.A., 3.14,", "É́é İ ΣΑΣ", "a b\x85c d\x1ce", "<|endoftext|>",
+             "Hello <|endoftext|> world, <|ENDOFTEXT|>", "a<|startoftext|>b", "<|EndOfText|>",
              "😀,😀.", "x" * 5000, "one two, three. " * 9000, "word " * 2047, "word " * 2048, "ok,.ok.,", "\x00 \x0b \x0c"]
     docs = spark.createDataFrame([(i, t, 1, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids int, start string")
     check(pack_documents(docs.coalesce(1), default_tokenizer(), pool_tokens=5000), dict(enumerate(expected(texts))))
