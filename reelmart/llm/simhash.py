@@ -173,9 +173,13 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` without near-duplicates: of each group the row with the smallest doc_id stays.
 
-    ``docs`` must read the same rows in the same order each time (a stored table does).
+    Of rows that share the smallest id, repeated ones included, one stays.  Null
+    ids come first.  Null and blank texts are near-duplicates of each other.  All
+    columns are kept, whatever their names, and an empty table gives no rows.
     """
-    numbered = docs.withColumn("_row", F.struct("doc_id", F.monotonically_increasing_id().alias("n")))
-    groups = near_duplicates(numbered, "_row", "text", shingle, max_bits)
-    firsts = groups.select(F.col("component").alias("_row")).distinct()
-    return numbered.join(firsts, "_row", "left_semi").select(*[numbered[c] for c in docs.columns])
+    # Row numbers depend on how Spark cuts the input, so they are stored with the rows.
+    number = F.struct(F.col("doc_id"), F.monotonically_increasing_id().alias("n"))
+    numbered = stored(docs.select(number.alias("number"), F.struct("*").alias("doc")), "numbered")
+    groups = near_duplicates(numbered.select("number", "doc.text"), "number", "text", shingle, max_bits)
+    firsts = groups.select(F.col("component").alias("number")).distinct()
+    return numbered.join(firsts, "number", "left_semi").select("doc.*")

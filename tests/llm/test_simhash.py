@@ -83,6 +83,24 @@ def test_one_of_each_group_stays(spark, scratch):
         (1, "alpha beta gamma delta"), (3, "something else altogether here"), (None, "a row without an id"), (4, None)], key=str)
 
 
+def test_kept_rows_do_not_depend_on_how_the_input_is_cut(spark, scratch):
+    texts = [f"text number {i // 2} of many with words like w{i // 2} and v{i // 2 * 7}" for i in range(400)]
+    rows = [(i, t, i, "x") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, _row long, number string").repartition(6).write.parquet(
+        scratch + "/docs")
+    docs = spark.read.parquet(scratch + "/docs")
+    kept = keep_one_of_each_group(docs)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")  # the result is read in other parts than the input
+    try:
+        found = kept.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    groups = components([(i, fingerprint(t)) for i, t in enumerate(texts)])
+    assert sorted(r["doc_id"] for r in found) == sorted(set(groups.values()))
+    assert kept.columns == docs.columns and all(r["_row"] == r["doc_id"] for r in found)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).count() == 0
