@@ -9,39 +9,41 @@ similarity of their five-word shingles decides; connected paragraphs form a clas
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.passages import GRAM, WIDTH, merged_spans, selected
-from reelmart.llm.text import lower_words, read_table, stored
+from reelmart.llm.passages import GRAM, WIDTH, Words, merged_spans, parts_of_batches, read_words, run_hashes, selected
+from reelmart.llm.text import read_table, stored
 from reelmart.operators.graph import connected_components
 
 
-def paragraphs(text: str | None, least_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """((start, words) of each paragraph of at least ``least_words`` words, hashes of all runs of five words)."""
-    lines = [lower_words(line) for line in re.split("\r\n|\r|\n", text)] if text else []
-    found = list(chain.from_iterable(lines))
-    places, _, grams = selected(found)
-    ends = list(accumulate(map(len, lines), initial=0))
-    gaps = sorted({0, len(found), *(end for line, end in zip(lines, ends) if not line)})
-    # Without a blank line inside, the text is no block: its lines are the paragraphs.
-    blocks = zip(gaps, gaps[1:]) if len(gaps) > 2 else ()
-    spans = {(a, b - a) for a, b in chain(zip(ends, ends[1:]), blocks) if b - a >= max(GRAM, least_words)}
-    spans.update((at, WIDTH) for at in places.tolist())
-    return np.array(sorted(spans), np.int64).reshape(-1, 2), grams
+def paragraphs(words: Words, grams: np.ndarray, least_words: int) -> np.ndarray:
+    """(place, words) of each paragraph of at least ``least_words`` words; ``grams`` are the hashes of all runs of five words."""
+    jumps, left, least = np.diff(words.lines, prepend=-2), words.left(), max(GRAM, least_words)
+    spans = [np.c_[at := selected(words, grams), np.full(len(at), WIDTH)]]
+    for apart in (1, 2):  # lines, then the blocks between blank lines
+        starts = np.flatnonzero(jumps >= apart)
+        sizes = np.diff(starts, append=len(jumps))
+        fits = (left[starts] > 0) & (sizes >= least)
+        if apart == 2:
+            # Without a blank line inside, the text is no block: its lines are the paragraphs.
+            fits &= ~(np.isin(starts, words.first) & (sizes == left[starts]))
+        spans.append(np.c_[starts[fits], sizes[fits]])
+    keys = np.unique(np.concatenate(spans) @ np.array([1 << 32, 1]))
+    return np.c_[keys >> 32, keys & 0xFFFFFFFF]
 
 
 def folded(by: np.ufunc, grams: np.ndarray, spans: np.ndarray) -> np.ndarray:
     """The shingle hashes of each span, reduced by ``by``."""
     edges = np.c_[spans[:, 0], spans.sum(axis=1) - GRAM + 1].ravel()
-    return by.reduceat(np.r_[grams, grams[:1]], edges)[::2] if len(spans) else np.zeros(0, np.uint64)
+    return by.reduceat(grams, edges)[::2] if len(spans) else np.zeros(0, np.uint64)
 
 
 def tuned_bands(similarity: float, recall: float, most: int = 12) -> tuple[int, int]:
@@ -60,27 +62,21 @@ def _shingled(docs: DataFrame, id_col: str, text_col: str, least_words: int, ban
     factors = rng.integers(1, 1 << 63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            taken, places = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
-            windows, keys = [np.zeros(0, np.uint64)], [np.zeros((0, bands), np.uint64)]
-            for i, text in enumerate(batch.column(1)):
-                spans, grams = paragraphs(text.as_py(), least_words)
-                if not len(spans):
-                    continue
-                key = np.full((len(spans), bands), 1, np.uint64) + np.arange(bands, dtype=np.uint64)
-                for k, factor in enumerate(factors):
-                    band = key[:, k // rows]
-                    band[:] = (band ^ folded(np.minimum, grams * factor, spans)) * np.uint64(0x9E3779B97F4A7C15)
-                    band ^= band >> np.uint64(29)
-                taken.append(np.full(len(spans), i))
-                places.append(spans)
-                windows.append(folded(np.add, grams, spans))
-                keys.append(key)
-            flat, place = np.concatenate(keys).view(np.int64).ravel(), np.concatenate(places).astype(np.int32)
-            ends = np.arange(len(place) + 1, dtype=np.int32) * np.int32(bands)
+        for part in parts_of_batches(batches, "text"):
+            words = read_words(part.column("text"))
+            grams = run_hashes(words.hashes, GRAM)
+            spans = paragraphs(words, grams, least_words)
+            keys = np.full((bands, len(spans)), 1, np.uint64) + np.arange(bands, dtype=np.uint64)[:, None]
+            for k, factor in enumerate(factors):
+                band = keys[k // rows]
+                band[:] = (band ^ folded(np.minimum, grams * factor, spans)) * np.uint64(0x9E3779B97F4A7C15)
+                band ^= band >> np.uint64(29)
+            owner = words.owner(spans[:, 0])
+            ends = np.arange(len(spans) + 1, dtype=np.int32) * np.int32(bands)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(np.concatenate(taken))), pa.array(place[:, 0]), pa.array(place[:, 1]),
-                 pa.array(np.concatenate(windows).view(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+                [part.column("id").take(pa.array(owner)), pa.array((spans[:, 0] - words.first[owner]).astype(np.int32)),
+                 pa.array(spans[:, 1].astype(np.int32)), pa.array(folded(np.add, grams, spans).view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.T.ravel().view(np.int64)))],
                 ["id", "at", "size", "window", "bands"])
 
     return source.mapInArrow(find, f"id {source.schema['id'].dataType.simpleString()}, at int, size int, window long, bands array<long>")
@@ -155,20 +151,21 @@ def _links(links: list[tuple[int, int]]) -> pa.RecordBatch:
 def _contents(docs: DataFrame, places: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(window, shingles) read at one place (id, at, size, window) of each paragraph asked for."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    wanted = stored(places.groupBy("id").agg(F.collect_list(F.struct("at", "size", "window")).alias("places")), "candidate-places")
+    wanted = stored(places.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("at", "size", "window"))).alias("places")), "candidate-places")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            windows, contents = [], []
-            for text, places in zip(batch.column("text"), batch.column("places")):
-                _, _, grams = selected(lower_words(text.as_py()))
-                for place in places.as_py():
-                    shingles = grams[place["at"]:place["at"] + place["size"] - GRAM + 1]
-                    # Another row with the same id may hold another text.
-                    if shingles.sum(dtype=np.uint64).view(np.int64) == place["window"]:
-                        windows.append(place["window"])
-                        contents.append(np.unique(shingles).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(windows, pa.int64()), pa.array(contents, pa.binary())], ["window", "shingles"])
+        for part in parts_of_batches(batches, "text"):
+            words = read_words(part.column("text"))
+            grams = run_hashes(words.hashes, GRAM)
+            asked = part.column("places")
+            owner, asked = pc.list_parent_indices(asked).to_numpy(), asked.flatten()
+            at, size, window = (asked.field(name).to_numpy() for name in ("at", "size", "window"))
+            # Another row with the same id may hold another text.
+            inside = at + size <= (words.end - words.first)[owner]
+            spans = np.c_[words.first[owner] + at, size][inside].astype(np.int64)
+            same = folded(np.add, grams, spans).view(np.int64) == window[inside]
+            contents = [np.unique(grams[a:a + n - GRAM + 1]).tobytes() for a, n in spans[same].tolist()]
+            yield pa.RecordBatch.from_arrays([pa.array(window[inside][same]), pa.array(contents, pa.binary())], ["window", "shingles"])
 
     return texts.join(wanted, "id").mapInArrow(cut, "window long, shingles binary")
 

@@ -12,11 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.passages import SPAN, WIDTH, merged_spans, run_hashes, window_places, word_hashes
-from reelmart.llm.text import lower_words, read_table, stored
+from reelmart.llm.passages import SPAN, WIDTH, merged_spans, parts_of_batches, read_words, run_hashes, window_places
+from reelmart.llm.text import read_table, stored
 
 
 def _runs(docs: DataFrame, places: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
@@ -26,20 +27,17 @@ def _runs(docs: DataFrame, places: DataFrame, id_col: str, text_col: str, width:
     back = np.arange(width - WIDTH + 1)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, batch.num_rows, 256):  # long texts at many places make large batches
-                part = batch.slice(i, 256)
-                taken, starts, runs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-                for k, (text, at) in enumerate(zip(part.column("text"), part.column("places"))):
-                    hashes = run_hashes(word_hashes(lower_words(text.as_py())), width)
-                    found = np.unique(np.array(at.as_py(), np.int64)[:, None] - back)
-                    found = found[(found >= 0) & (found < len(hashes))]
-                    taken.append(np.full(len(found), k))
-                    starts.append(found)
-                    runs.append(hashes[found])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(np.concatenate(taken))), pa.array(np.concatenate(starts).astype(np.int32)),
-                     pa.array(np.concatenate(runs).view(np.int64))], ["id", "start", "run"])
+        for part in parts_of_batches(batches, "text"):
+            words = read_words(part.column("text"))
+            owner, at = pc.list_parent_indices(part.column("places")).to_numpy(), part.column("places").flatten().to_numpy()
+            found = np.unique((words.first[owner] + at)[:, None] - back)
+            found = found[found >= 0]
+            # Runs that reach over the start of a text start in the one before it and pass its end.
+            found = found[words.left()[found] >= width]
+            owner = words.owner(found)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id").take(pa.array(owner)), pa.array((found - words.first[owner]).astype(np.int32)),
+                 pa.array(run_hashes(words.hashes, width, found).view(np.int64))], ["id", "start", "run"])
 
     return texts.join(wanted, "id").mapInArrow(cut, f"id {texts.schema['id'].dataType.simpleString()}, start int, run long")
 
