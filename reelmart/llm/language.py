@@ -48,7 +48,9 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         if not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0
-        p = softmax(self.table[subwords(text)].mean(axis=0, dtype=np.float64) + self.bias)
+        found = subwords(text)
+        shares = (np.bincount(found, minlength=BUCKETS) / len(found)).astype(np.float32)
+        p = softmax((shares @ self.table).astype(np.float64) + self.bias)
         return self.languages[int(p.argmax())], float(p.max())
 
 

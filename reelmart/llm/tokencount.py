@@ -43,32 +43,35 @@ class PieceCounter:
         for piece, score in pieces.items():
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
+        self.longest = max(map(len, pieces))
         self.unknown = min(pieces.values()) - UNKNOWN_PENALTY
         # Pieces hold a space only at their start or hold nothing else, so words are counted one by one.
         self.by_word = all(SPACE not in p[1:] or not p.strip(SPACE) for p in pieces)
         self.words = WordCache(self.pieces_of)
 
     def pieces_of(self, text: str) -> int:
-        """The Viterbi pass over one stretch of text."""
-        best: list[float | None] = [0.0] + [None] * len(text)
-        count = [0] * (len(text) + 1)
-        single = [False] * (len(text) + 1)
-        ends: list[list[tuple[int, float]]] = [[] for _ in range(len(text) + 1)]
-        for last, found in self.automaton.iter(text):
-            ends[last + 1].append(found)
-            single[last + 1] |= found[0] == 1
+        """The Viterbi pass over one stretch of text; it keeps only as many places as the longest piece is long."""
+        kept = self.longest + 1
+        best, count = [0.0] * kept, [0] * kept
+        matches = self.automaton.iter(text)
+        last, piece = next(matches, (len(text), None))
         for end in range(1, len(text) + 1):
-            top = None
-            for size, score in sorted(ends[end], reverse=True):
-                total = best[end - size] + score
+            found = []
+            while last == end - 1:
+                found.append(piece)
+                last, piece = next(matches, (len(text), None))
+            found.sort(reverse=True)
+            top, tokens = None, 0
+            for size, score in found:
+                total = best[(end - size) % kept] + score
                 if top is None or total > top:
-                    top, count[end] = total, count[end - size] + 1
-            if not single[end]:
-                total = best[end - 1] + self.unknown
+                    top, tokens = total, count[(end - size) % kept] + 1
+            if not found or found[-1][0] > 1:
+                total = best[(end - 1) % kept] + self.unknown
                 if top is None or total > top:
-                    top, count[end] = total, count[end - 1] + len(text[end - 1].encode("utf-8", "replace"))
-            best[end] = top
-        return count[-1]
+                    top, tokens = total, count[(end - 1) % kept] + len(text[end - 1].encode("utf-8", "replace"))
+            best[end % kept], count[end % kept] = top, tokens
+        return count[len(text) % kept]
 
     def __call__(self, text: str | None) -> int:
         if not text:

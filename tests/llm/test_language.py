@@ -1,8 +1,9 @@
 """Held-out accuracy and odd texts of language identification."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from reelmart.llm.language import document_languages, predicted, train
+from reelmart.llm.language import BUCKETS, LanguageModel, document_languages, predicted, softmax, subwords, train
 
 
 def test_held_out_accuracy(spark, sf_dir):
@@ -29,3 +30,12 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([("some text",)], "text string")
     assert docs.select(predicted(docs["text"], train(empty))["lang"]).first()[0] == "und"
     assert empty.select(predicted(empty["text"], train(empty))).count() == 0
+
+
+def test_a_text_is_the_average_of_its_sequences():
+    rng = np.random.default_rng(3)
+    model = LanguageModel(["de", "en", "fr"], rng.normal(0, 5, (BUCKETS, 3)).astype(np.float32), rng.normal(0, 1, 3), 0.0)
+    for text in ("a", "the cat", "katze und hund " * 3000):
+        expected = softmax(np.mean([model.table[s].astype(float) for s in subwords(text)], axis=0) + model.bias)
+        language, score = model.predict(text)
+        assert language == model.languages[expected.argmax()] and abs(score - expected.max()) < 1e-4

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -44,6 +45,18 @@ def test_ties_go_to_the_longer_last_piece():
                 assert counter.pieces_of(text) == len(encoded.ids)
 
 
+def test_long_stretches_take_little_memory():
+    counter = PieceCounter({"a": -1.0, "ab": -1.5, "bab": -1.0})
+    text = "ab" * 200_000
+    tracemalloc.start()
+    try:
+        assert counter.pieces_of(text) == 200_000
+        # The automaton copies the text at four bytes a character; nothing else grows with it.
+        assert tracemalloc.get_traced_memory()[1] < 4 * len(text) + 100_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_column_and_table(spark, sf_dir):
     docs = spark.createDataFrame([(1, None), (1, ""), (None, "one two")], "n_tokens long, text string")
     assert [r[0] for r in docs.select(token_count(docs["text"], MODEL)).collect()] == [0, 0, word_counter(MODEL)("one two")]
